@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # White space as the reports use it: ASCII space, tab, line breaks and the
 # non-breaking space.
-_WS = r"[\s ]"
+_WS = r"[\s\u00A0]"
 
 
 def _col(c: Column | str) -> Column:

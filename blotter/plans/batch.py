@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators import clean as clean_ops
-from blotter.operators import districts, features, summaries
+from blotter.operators import approx, corrections, districts, features, quality, sampling, spatial, summaries, trends
 from blotter.plans.inputs import clean_reports, feature_rows, raw_reports
 from blotter.session import work_path
 from blotter.sources import csv as csv_io
@@ -163,3 +163,116 @@ def area_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.area_risk_profile(
         feature_rows(spark, data_dir), tables.community_areas(spark, data_dir)
     )
+
+
+# --- data quality -----------------------------------------------------------
+
+
+def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.null_profile(raw_reports(spark, data_dir))
+
+
+def validate_reference_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.validate_reference_keys(
+        clean_reports(spark, data_dir),
+        tables.offense_codes(spark, data_dir),
+        tables.police_districts(spark, data_dir),
+        tables.community_areas(spark, data_dir),
+    )
+
+
+def category_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.category_variants(clean_reports(spark, data_dir))
+
+
+def offense_code_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.offense_code_usage(clean_reports(spark, data_dir), tables.offense_codes(spark, data_dir))
+
+
+# --- trends and places ------------------------------------------------------
+
+
+def reporting_delay_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.reporting_delay_by_year(clean_reports(spark, data_dir))
+
+
+def arrest_rate_by_category_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.arrest_rate_by_category_year(clean_reports(spark, data_dir))
+
+
+def category_share_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.category_share_by_district(clean_reports(spark, data_dir))
+
+
+def monthly_area_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.monthly_area_trend(clean_reports(spark, data_dir))
+
+
+def rolling_28day_district_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.rolling_district_counts(clean_reports(spark, data_dir), 28)
+
+
+def repeat_block_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.repeat_block_incidents(clean_reports(spark, data_dir), 7)
+
+
+def area_incident_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.area_incident_rates(clean_reports(spark, data_dir), tables.community_areas(spark, data_dir))
+
+
+def hot_grid_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spatial.hot_grid_cells(clean_reports(spark, data_dir))
+
+
+# --- samples for maps -------------------------------------------------------
+
+
+def sample_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sampling.sample_points(clean_reports(spark, data_dir))
+
+
+def yearly_point_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sampling.yearly_point_frames(clean_reports(spark, data_dir))
+
+
+# --- approximate ------------------------------------------------------------
+
+
+def approx_distinct_blocks_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_blocks_by_district(clean_reports(spark, data_dir))
+
+
+def approx_reporting_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_reporting_delay_quantiles(clean_reports(spark, data_dir))
+
+
+def approx_top_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_top_blocks(clean_reports(spark, data_dir))
+
+
+# --- current incidents and corrections --------------------------------------
+
+
+def dedupe_incident_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return corrections.latest_reports(raw_reports(spark, data_dir))
+
+
+def correction_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return corrections.correction_feed_audit(
+        tables.report_corrections(spark, data_dir), raw_reports(spark, data_dir)
+    )
+
+
+def apply_report_corrections(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
+    """Store the current incident table, merge the corrections feed into it
+    and return the merged table as stored.
+
+    Each merge writes a new version of the table; the merge is idempotent, so
+    replaying the same feed on the result gives the same rows.
+    """
+    root = table_root or work_path(spark, "incidents")
+    current = corrections.latest_reports(raw_reports(spark, data_dir))
+    pq.write_parquet(current, f"{root}/v0")
+    merged = corrections.apply_corrections(spark.read.parquet(f"{root}/v0"), tables.report_corrections(spark, data_dir))
+    pq.write_parquet(merged, f"{root}/v1")
+    return spark.read.parquet(f"{root}/v1")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from blotter.operators import clean, districts, features, summaries
+from blotter.operators import clean, corrections, districts, features, quality, spatial, summaries, trends
 from blotter.plans import batch
 from tests.oracle import assert_same, duck
 
@@ -41,3 +41,27 @@ def con(sf001):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, sf001, con, job, sql):
     assert_same(job(spark, sf001), con, sql)
+
+
+MORE_CASES = [
+    (batch.null_profile, quality.NULL_PROFILE_SQL),
+    (batch.validate_reference_keys, quality.VALIDATE_REFERENCE_KEYS_SQL),
+    (batch.category_variants, quality.CATEGORY_VARIANTS_SQL),
+    (batch.offense_code_usage, quality.OFFENSE_CODE_USAGE_SQL),
+    (batch.reporting_delay_by_year, trends.REPORTING_DELAY_BY_YEAR_SQL),
+    (batch.arrest_rate_by_category_year, trends.ARREST_RATE_BY_CATEGORY_YEAR_SQL),
+    (batch.category_share_by_district, trends.CATEGORY_SHARE_BY_DISTRICT_SQL),
+    (batch.monthly_area_trend, trends.MONTHLY_AREA_TREND_SQL),
+    (batch.rolling_28day_district_counts, trends.ROLLING_28DAY_DISTRICT_COUNTS_SQL),
+    (batch.repeat_block_incidents, trends.REPEAT_BLOCK_INCIDENTS_SQL),
+    (batch.area_incident_rates, trends.AREA_INCIDENT_RATES_SQL),
+    (batch.hot_grid_cells, spatial.HOT_GRID_CELLS_SQL),
+    (batch.dedupe_incident_reports, corrections.DEDUPE_INCIDENT_REPORTS_SQL),
+    (batch.correction_feed_audit, corrections.CORRECTION_FEED_AUDIT_SQL),
+    (batch.apply_report_corrections, corrections.APPLY_REPORT_CORRECTIONS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", MORE_CASES, ids=[c[0].__name__ for c in MORE_CASES])
+def test_more_match_sql(spark, sf001, con, job, sql):
+    assert_same(job(spark, sf001), con, sql)
