@@ -2,7 +2,7 @@
 corrections feed.
 
 Corrections are folded per incident with order-insensitive aggregates
-(``max_by`` over (changed_at, correction_id)), so re-deliveries and arrival
+(maxima over (changed_at, correction_id)), so re-deliveries and arrival
 order cannot change the outcome and applying a feed twice changes nothing.
 """
 
@@ -33,60 +33,69 @@ def normalized_op(op: Column | str = "op") -> Column:
     return F.lower(F.trim(c))
 
 
-def distinct_corrections(corrections: DataFrame) -> DataFrame:
-    """One row per correction_id (re-deliveries are identical copies), with
-    the operation normalised and unknown operations dropped."""
-    return (
-        corrections.dropDuplicates(["correction_id"])
-        .withColumn("op", normalized_op("op"))
-        .where(F.col("op").isin("update", "delete"))
-    )
-
-
 def fold_corrections(corrections: DataFrame) -> DataFrame:
-    """Per incident, the net effect of its corrections.
-
-    ``_deleted`` is true when the last correction (by changed_at, then
-    correction_id) is a delete. Each field holds the value of the last update
-    carrying it non-null, null when none does; the point comes from the last
-    update with a latitude.
+    """Per incident, the net effect of its corrections, in a mergeable form.
+
+    Each column is the largest (key, value) pair, key = (changed_at,
+    correction_id): ``_last`` holds the last operation, ``_<field>`` the last
+    update carrying that field non-null and ``_point`` the last update with a
+    latitude (latitude and longitude together). Maxima ignore re-delivered
+    copies and arrival order, and two folds combine by taking maxima again
+    (:func:`merge_folds`), so the fold needs no de-duplication and can be
+    kept up to date batch by batch.
     """
-    c = distinct_corrections(corrections)
-    order = F.struct("changed_at", "correction_id")
+    c = corrections.withColumn("op", normalized_op("op")).where(F.col("op").isin("update", "delete"))
+    key = F.struct("changed_at", "correction_id").alias("k")
     is_update = F.col("op") == "update"
-    aggs = [F.max_by(F.col("op"), order).alias("_last_op")]
+    aggs = [F.max(F.struct(key, F.col("op").alias("v"))).alias("_last")]
     for f in CORRECTED_FIELDS:
-        aggs.append(F.max_by(F.col(f), F.when(is_update & F.col(f).isNotNull(), order)).alias(f"_{f}"))
+        aggs.append(
+            F.max(F.when(is_update & F.col(f).isNotNull(), F.struct(key, F.col(f).alias("v")))).alias(f"_{f}")
+        )
+    point = F.struct(F.col("latitude"), F.col("longitude")).alias("v")
     aggs.append(
-        F.max_by(
-            F.struct("latitude", "longitude"),
-            F.when(is_update & F.col("latitude").isNotNull(), order),
-        ).alias("_point")
+        F.max(F.when(is_update & F.col("latitude").isNotNull(), F.struct(key, point))).alias("_point")
     )
-    return c.groupBy("incident_id").agg(*aggs).withColumn("_deleted", F.col("_last_op") == "delete")
+    return c.groupBy("incident_id").agg(*aggs)
 
 
-def apply_corrections(current: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Merge the corrections feed into the current incident table.
+NET_COLUMNS = ("_last", *[f"_{f}" for f in CORRECTED_FIELDS], "_point")
 
-    Incidents whose last correction is a delete are removed; corrected fields
-    take the latest value; corrections for unknown incidents insert nothing.
-    Both sides are partitioned by incident_id, so the merge is one shuffle
-    join and a table already partitioned by the key is not shuffled again.
+
+def merge_folds(folds: DataFrame, keys: tuple[str, ...] = ("incident_id",)) -> DataFrame:
+    """Combine several folds of the same incidents (stacked rows) into one."""
+    return folds.groupBy(*keys).agg(*[F.max(c).alias(c) for c in NET_COLUMNS])
+
+
+def apply_net_effects(current: DataFrame, net: DataFrame) -> DataFrame:
+    """Apply folded corrections to incident rows.
+
+    An incident whose last correction is a delete is removed; corrected fields
+    take the latest value; net effects for unknown incidents insert nothing.
     """
-    net = fold_corrections(corrections)
-    joined = current.join(net, "incident_id", "left")
+    joined = current.join(net.select("incident_id", *NET_COLUMNS), "incident_id", "left")
     out = []
     for col in current.columns:
         if col in CORRECTED_FIELDS:
-            out.append(F.coalesce(F.col(f"_{col}"), F.col(col)).alias(col))
-        elif col == "latitude":
-            out.append(F.when(F.col("_point").isNotNull(), F.col("_point.latitude")).otherwise(F.col(col)).alias(col))
-        elif col == "longitude":
-            out.append(F.when(F.col("_point").isNotNull(), F.col("_point.longitude")).otherwise(F.col(col)).alias(col))
+            out.append(F.coalesce(F.col(f"_{col}.v"), F.col(col)).alias(col))
+        elif col in ("latitude", "longitude"):
+            out.append(
+                F.when(F.col("_point").isNotNull(), F.col(f"_point.v.{col}")).otherwise(F.col(col)).alias(col)
+            )
         else:
             out.append(F.col(col))
-    return joined.where(~F.coalesce(F.col("_deleted"), F.lit(False))).select(*out)
+    deleted = F.coalesce(F.col("_last.v") == F.lit("delete"), F.lit(False))
+    return joined.where(~deleted).select(*out)
+
+
+def apply_corrections(current: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Merge the corrections feed into the current incident table.
+
+    Both sides are partitioned by incident_id, so the merge is one shuffle
+    join, and a current table already partitioned by the key is not shuffled
+    again. Applying the same feed twice gives the same rows.
+    """
+    return apply_net_effects(current, fold_corrections(corrections))
 
 
 def correction_feed_audit(corrections: DataFrame, reports: DataFrame) -> DataFrame:
