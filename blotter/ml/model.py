@@ -26,7 +26,7 @@ from blotter.config import ForestParams
 from blotter.functions.hashing import uniform01
 from blotter.functions.risk import final_risk_score, positive_probability
 from blotter.operators.common import materialize
-from blotter.session import checkpoint_root
+from blotter.session import checkpoint_root, path_exists
 
 
 def risk_pipeline(params: ForestParams = ForestParams()) -> Pipeline:
@@ -172,9 +172,8 @@ def fitted_model(
     again, so scoring, evaluation and importances describe the same forest.
     """
     path = model_dir(spark, data_path, params, tag)
-    try:
+    if path_exists(spark, f"{path}/metadata"):
         return PipelineModel.load(path)
-    except Exception:
-        model = fit_risk_model(features, params)
-        model.write().overwrite().save(path)
-        return model
+    model = fit_risk_model(features, params)
+    model.write().overwrite().save(path)
+    return model

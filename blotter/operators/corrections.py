@@ -67,15 +67,19 @@ def merge_folds(folds: DataFrame, keys: tuple[str, ...] = ("incident_id",)) -> D
     return folds.groupBy(*keys).agg(*[F.max(c).alias(c) for c in NET_COLUMNS])
 
 
-def apply_net_effects(current: DataFrame, net: DataFrame) -> DataFrame:
+def apply_net_effects(current: DataFrame, net: DataFrame, keep_deleted: bool = False) -> DataFrame:
     """Apply folded corrections to incident rows.
 
-    An incident whose last correction is a delete is removed; corrected fields
-    take the latest value; net effects for unknown incidents insert nothing.
+    An incident whose last correction is a delete is removed (or, with
+    ``keep_deleted``, kept with ``_deleted`` true as a tombstone); corrected
+    fields take the latest value; net effects for unknown incidents insert
+    nothing.
     """
     joined = current.join(net.select("incident_id", *NET_COLUMNS), "incident_id", "left")
     out = []
     for col in current.columns:
+        if col == "_deleted":
+            continue
         if col in CORRECTED_FIELDS:
             out.append(F.coalesce(F.col(f"_{col}.v"), F.col(col)).alias(col))
         elif col in ("latitude", "longitude"):
@@ -85,6 +89,8 @@ def apply_net_effects(current: DataFrame, net: DataFrame) -> DataFrame:
         else:
             out.append(F.col(col))
     deleted = F.coalesce(F.col("_last.v") == F.lit("delete"), F.lit(False))
+    if keep_deleted:
+        return joined.select(*out, deleted.alias("_deleted"))
     return joined.where(~deleted).select(*out)
 
 

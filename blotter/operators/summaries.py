@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.clean import CLEAN_INCIDENTS_CTE
+from blotter.operators.common import materialize
 
 HOURS = tuple(range(24))
 
@@ -79,7 +80,7 @@ def analytics_report(clean: DataFrame, k: int = 10) -> DataFrame:
     are re-aggregations of that much smaller table.
     """
     base = count_by(clean, "district", "hour", "year", "category")
-    base = base.checkpoint(eager=True) if _reliable(clean) else base.cache()
+    base = materialize(base)
 
     def part(name: str, keys: list[str], top: bool) -> DataFrame:
         agg = base.groupBy(*keys).agg(F.sum("incident_count").cast("bigint").alias("incident_count"))
@@ -111,10 +112,6 @@ def analytics_report(clean: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def _reliable(df: DataFrame) -> bool:
-    return bool(df.sparkSession.sparkContext.getCheckpointDir())
-
-
 COUNTS_BY_HOUR_SQL = CLEAN_INCIDENTS_CTE + """
 SELECT hour, count(*) AS incident_count FROM clean GROUP BY hour ORDER BY hour
 """

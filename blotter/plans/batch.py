@@ -22,25 +22,19 @@ from blotter.sources import tables
 
 
 def ingest_clean_incidents(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Clean the raw reports, write the clean Parquet table, report both counts.
+    """Clean the raw reports, write the clean Parquet table (replacing any
+    earlier version) and report the raw and clean row counts.
 
-    The raw and clean counts are gathered with ``observe`` during the write,
-    so the input is scanned once. Returns the clean table read back.
+    Cleaning is one narrow pass from the raw scan to the Parquet writer. The
+    counts come from row-count-only scans of the raw input and of the written
+    table, which read Parquet metadata rather than the data.
     """
-    from pyspark.sql import Observation
-    from pyspark.sql import functions as F
-
     raw = raw_reports(spark, data_dir)
-    obs_raw = Observation("raw")
-    obs_clean = Observation("clean")
-    counted = raw.observe(obs_raw, F.count(F.lit(1)).alias("raw_count"))
-    clean = clean_ops.clean_incidents(counted).observe(obs_clean, F.count(F.lit(1)).alias("clean_count"))
     path = out_path or work_path(spark, "clean-incidents")
-    pq.write_parquet(clean, path)
-    print(
-        f"ingest: raw_count={obs_raw.get.get('raw_count')} clean_count={obs_clean.get.get('clean_count')}"
-    )
-    return spark.read.parquet(path)
+    pq.write_parquet(clean_ops.clean_incidents(raw), path)
+    clean = spark.read.parquet(path)
+    print(f"ingest: raw_count={raw.count()} clean_count={clean.count()}")
+    return clean
 
 
 def parse_incident_time(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,11 +42,11 @@ def stream_hourly_district_counts(
 ) -> DataFrame:
     root = work_path(spark, "hourly-counts")
     feed = _report_feed(spark, data_dir, root)
-    table, ckpt = f"{root}/counts", f"{root}/checkpoint"
+    log, ckpt = f"{root}/counts-log", f"{root}/checkpoint"
     if stop_after_batches is not None:
-        jobs.hourly_district_counts_stream(spark, feed, table, ckpt, stop_after_batches=stop_after_batches)
-    jobs.hourly_district_counts_stream(spark, feed, table, ckpt)
-    return spark.read.parquet(table).select("district", "window_start", "incident_count", "late_count")
+        jobs.hourly_district_counts_stream(spark, feed, log, ckpt, stop_after_batches=stop_after_batches)
+    jobs.hourly_district_counts_stream(spark, feed, log, ckpt)
+    return jobs.hourly_district_counts(spark, log)
 
 
 def stream_arrival_lateness(
@@ -54,30 +54,33 @@ def stream_arrival_lateness(
 ) -> DataFrame:
     root = work_path(spark, "arrival-lateness")
     feed = _report_feed(spark, data_dir, root)
-    table, ckpt = f"{root}/lateness", f"{root}/checkpoint"
+    log, ckpt = f"{root}/lateness-log", f"{root}/checkpoint"
     if stop_after_batches is not None:
-        jobs.arrival_lateness_stream(spark, feed, table, ckpt, stop_after_batches=stop_after_batches)
-    jobs.arrival_lateness_stream(spark, feed, table, ckpt)
-    t = spark.read.parquet(table)
-    return t.select(
-        "arrival_day",
-        "arrived",
-        "clean",
-        "late",
-        F.when(F.col("clean") > 0, F.col("late") / F.col("clean")).alias("late_share"),
-    )
+        jobs.arrival_lateness_stream(spark, feed, log, ckpt, stop_after_batches=stop_after_batches)
+    jobs.arrival_lateness_stream(spark, feed, log, ckpt)
+    return jobs.arrival_lateness(spark, log)
 
 
 def stream_corrections_upsert(
-    spark: SparkSession, data_dir: str, stop_after_batches: int | None = None
+    spark: SparkSession, data_dir: str, stop_after_batches: int | None = None, block_size: int | None = None
 ) -> DataFrame:
     """Start from the newest delivery of each incident and merge the
-    corrections feed into it as a stream."""
+    corrections feed into it as a stream.
+
+    The id block size defaults to about a sixty-fourth of the id range, so
+    the table has a few dozen blocks whatever its size.
+    """
     root = work_path(spark, "corrections-upsert")
-    base, net, table, ckpt = f"{root}/base", f"{root}/net", f"{root}/incidents", f"{root}/checkpoint"
-    jobs.store_incident_table(latest_reports(raw_reports(spark, data_dir)), base, table)
+    base, net, table, ckpt = f"{root}/base", f"{root}/net-log", f"{root}/incidents", f"{root}/checkpoint"
+    current = latest_reports(raw_reports(spark, data_dir))
+    if block_size is None:
+        lo, hi = raw_reports(spark, data_dir).agg(F.min("incident_id"), F.max("incident_id")).collect()[0]
+        block_size = max(1, ((hi or 0) - (lo or 0)) // 64 + 1)
+    jobs.store_incident_table(current, base, table, block_size)
     feed = stage_feed(tables.report_corrections(spark, data_dir), "received_at", f"{root}/feed")
     if stop_after_batches is not None:
-        jobs.corrections_upsert_stream(spark, feed, base, net, table, ckpt, stop_after_batches=stop_after_batches)
-    jobs.corrections_upsert_stream(spark, feed, base, net, table, ckpt)
-    return spark.read.parquet(table).select(*RAW_COLUMNS)
+        jobs.corrections_upsert_stream(
+            spark, feed, base, net, table, ckpt, block_size, stop_after_batches=stop_after_batches
+        )
+    jobs.corrections_upsert_stream(spark, feed, base, net, table, ckpt, block_size)
+    return jobs.current_incidents(spark, table).select(*RAW_COLUMNS)

@@ -20,13 +20,9 @@ from blotter.functions.time import delay_days, parse_incident_time
 from blotter.operators import corrections as corr
 from blotter.operators.clean import CLEAN_COLUMNS, CLEAN_INCIDENTS_CTE, clean_incidents, has_point
 from blotter.schema import INCIDENT_REPORTS, REPORT_CORRECTIONS
+from blotter.session import path_exists
 from blotter.streaming.feed import read_feed
-from blotter.streaming.sinks import _exists, replace_partitions, upsert_partitions
-
-# Buckets of incident_id that the stored incident and correction tables are
-# partitioned by; a micro-batch rewrites only the buckets it touches.
-INCIDENT_BUCKETS = 16
-
+from blotter.streaming.sinks import read_log, replace_partitions, sum_log, write_batch
 
 def run_stream(query: StreamingQuery, stop_after_batches: int | None = None, timeout_s: float = 3600) -> None:
     """Wait for an available-now query to finish, or stop it once
@@ -56,7 +52,7 @@ def ingest_stream(
     feed_glob: str,
     table_path: str,
     checkpoint: str,
-    files_per_batch: int = 24,
+    files_per_batch: int = 48,
     stop_after_batches: int | None = None,
 ) -> None:
     """Clean each arrival batch and append it to the clean table.
@@ -71,120 +67,143 @@ def ingest_stream(
     run_stream(_start(writer, checkpoint), stop_after_batches)
 
 
+def _clean_on_time(stream: DataFrame, late_days: int) -> DataFrame:
+    return clean_incidents(stream).select(
+        "district",
+        F.date_trunc("hour", "occurred_at").alias("window_start"),
+        (delay_days("ingested_at", "occurred_at") <= F.lit(float(late_days))).alias("_on_time"),
+    )
+
+
 def hourly_district_counts_stream(
     spark: SparkSession,
     feed_glob: str,
-    table_path: str,
+    log_path: str,
     checkpoint: str,
-    files_per_batch: int = 24,
+    files_per_batch: int = 48,
     late_days: int = LATE_AFTER_DAYS,
     stop_after_batches: int | None = None,
 ) -> None:
     """Keep on-time and late counts per (district, hour window) current.
 
     A clean row is on time when it arrives within ``late_days`` of its
-    occurrence. The running totals live in the aggregation state; every batch
-    upserts the windows it changed into the stored table, partitioned by
-    window month.
+    occurrence, so the split is a property of the row and no watermark or
+    aggregation state is needed: each batch's partial counts go to the batch
+    log, and :func:`hourly_district_counts` sums them.
     """
     stream = read_feed(spark, feed_glob, INCIDENT_REPORTS, files_per_batch)
-    rows = clean_incidents(stream).select(
-        "district",
-        F.date_trunc("hour", "occurred_at").alias("window_start"),
-        (delay_days("ingested_at", "occurred_at") <= F.lit(float(late_days))).alias("_on_time"),
-    )
-    totals = rows.groupBy("district", "window_start").agg(
-        F.count_if("_on_time").cast("bigint").alias("incident_count"),
-        F.count_if(~F.col("_on_time")).cast("bigint").alias("late_count"),
-    )
+    rows = _clean_on_time(stream, late_days)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        keyed = batch.withColumn("window_month", F.date_format("window_start", "yyyy-MM"))
-        upsert_partitions(keyed, table_path, ("district", "window_start"), "window_month")
+    def store(batch: DataFrame, batch_id: int) -> None:
+        partial = batch.groupBy("district", "window_start").agg(
+            F.count_if("_on_time").cast("bigint").alias("incident_count"),
+            F.count_if(~F.col("_on_time")).cast("bigint").alias("late_count"),
+        )
+        write_batch(partial, log_path, batch_id)
 
-    writer = totals.writeStream.outputMode("update").foreachBatch(merge)
+    writer = rows.writeStream.foreachBatch(store)
     run_stream(_start(writer, checkpoint), stop_after_batches)
 
 
+def hourly_district_counts(spark: SparkSession, log_path: str) -> DataFrame:
+    """Current hourly counts per district from the stream's batch log."""
+    return sum_log(spark, log_path, ("district", "window_start"), ("incident_count", "late_count"))
+
+
 def arrival_lateness_stream(
     spark: SparkSession,
     feed_glob: str,
-    table_path: str,
+    log_path: str,
     checkpoint: str,
-    files_per_batch: int = 24,
+    files_per_batch: int = 48,
     late_days: int = LATE_AFTER_DAYS,
     stop_after_batches: int | None = None,
 ) -> None:
-    """Per arrival day: rows arrived, rows kept by cleaning, and late clean rows."""
+    """Per arrival day: rows arrived, rows kept by cleaning, late clean rows;
+    each batch's partial counts go to the batch log."""
     stream = read_feed(spark, feed_glob, INCIDENT_REPORTS, files_per_batch)
     occurred = parse_incident_time("occurred_at")
     is_clean = has_point() & occurred.isNotNull()
     late = is_clean & (delay_days(F.col("ingested_at"), occurred) > F.lit(float(late_days)))
-    totals = stream.select(
+    rows = stream.select(
         F.to_date("ingested_at").alias("arrival_day"), is_clean.alias("_clean"), late.alias("_late")
-    ).groupBy("arrival_day").agg(
-        F.count(F.lit(1)).alias("arrived"),
-        F.count_if("_clean").cast("bigint").alias("clean"),
-        F.count_if("_late").cast("bigint").alias("late"),
     )
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        keyed = batch.withColumn("arrival_month", F.date_format("arrival_day", "yyyy-MM"))
-        upsert_partitions(keyed, table_path, ("arrival_day",), "arrival_month")
+    def store(batch: DataFrame, batch_id: int) -> None:
+        partial = batch.groupBy("arrival_day").agg(
+            F.count(F.lit(1)).alias("arrived"),
+            F.count_if("_clean").cast("bigint").alias("clean"),
+            F.count_if("_late").cast("bigint").alias("late"),
+        )
+        write_batch(partial, log_path, batch_id)
 
-    writer = totals.writeStream.outputMode("update").foreachBatch(merge)
+    writer = rows.writeStream.foreachBatch(store)
     run_stream(_start(writer, checkpoint), stop_after_batches)
 
 
-def incident_bucket(col: str = "incident_id", buckets: int = INCIDENT_BUCKETS) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+def arrival_lateness(spark: SparkSession, log_path: str) -> DataFrame:
+    """Current per-day arrival counts from the stream's batch log."""
+    t = sum_log(spark, log_path, ("arrival_day",), ("arrived", "clean", "late"))
+    return t.withColumn("late_share", F.when(F.col("clean") > 0, F.col("late") / F.col("clean")))
+
+
+def id_block(block_size: int, col: str = "incident_id") -> F.Column:
+    """Range block of an incident id; corrections cluster on recent ids, so a
+    batch touches few blocks."""
+    return F.floor(F.col(col) / F.lit(int(block_size))).cast("bigint")
+
+
+def store_incident_table(current: DataFrame, base_path: str, table_path: str, block_size: int) -> None:
+    """Store the starting incident rows, partitioned by id block: once as the
+    base that corrections apply to and once as the live incident table, in
+    which deleted incidents are kept as tombstones (``_deleted``)."""
+    blocked = current.withColumn("id_block", id_block(block_size))
+    blocked.repartition("id_block").write.mode("overwrite").partitionBy("id_block").parquet(base_path)
+    spark = current.sparkSession
+    if not path_exists(spark, table_path):
+        live = spark.read.parquet(base_path).withColumn("_deleted", F.lit(False))
+        live.repartition("id_block").write.partitionBy("id_block").parquet(table_path)
 
 
-def store_incident_table(current: DataFrame, base_path: str, table_path: str, buckets: int = INCIDENT_BUCKETS) -> None:
-    """Store the starting incident rows twice, bucketed by incident_id: as the
-    base that corrections are applied to, and as the live incident table."""
-    bucketed = current.withColumn("bucket", incident_bucket(buckets=buckets))
-    bucketed.write.mode("overwrite").partitionBy("bucket").parquet(base_path)
-    if not _exists(current.sparkSession, table_path):
-        current.sparkSession.read.parquet(base_path).write.partitionBy("bucket").parquet(table_path)
+def current_incidents(spark: SparkSession, table_path: str) -> DataFrame:
+    """The live incident table without tombstones."""
+    return spark.read.parquet(table_path).where(~F.col("_deleted")).drop("_deleted", "id_block")
 
 
 def corrections_upsert_stream(
     spark: SparkSession,
     feed_glob: str,
     base_path: str,
-    net_path: str,
+    net_log: str,
     table_path: str,
     checkpoint: str,
-    files_per_batch: int = 12,
-    buckets: int = INCIDENT_BUCKETS,
+    block_size: int,
+    files_per_batch: int = 48,
     stop_after_batches: int | None = None,
 ) -> None:
     """Merge the corrections feed into the stored incident table batch by batch.
 
-    Each batch is folded per incident and merged into the stored net effects
-    (maxima, so a re-delivered or late correction cannot undo a later one);
-    then every touched bucket of the incident table is rebuilt from the base
-    rows and the net effects of that bucket. Both steps are idempotent.
+    Each batch is folded per incident and stored in the net-effect log; then
+    every id block the batch touches is rebuilt from its base rows and the
+    merged net effects of that block (maxima over (changed_at,
+    correction_id), so a re-delivered or late correction cannot undo a later
+    one). Both steps are idempotent, so a replayed batch changes nothing.
     """
     stream = read_feed(spark, feed_glob, REPORT_CORRECTIONS, files_per_batch)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        fold = corr.fold_corrections(batch).withColumn("bucket", incident_bucket(buckets=buckets))
+        fold = corr.fold_corrections(batch).withColumn("id_block", id_block(block_size))
         fold = fold.checkpoint(eager=True)
-        touched = [r["bucket"] for r in fold.select("bucket").distinct().collect()]
+        touched = [r["id_block"] for r in fold.select("id_block").distinct().collect()]
         if not touched:
             return
-        in_touched = F.col("bucket").isin(touched)
-        if _exists(session, net_path):
-            old = session.read.parquet(net_path).where(in_touched)
-            fold = corr.merge_folds(old.unionByName(fold), ("incident_id", "bucket"))
-        replace_partitions(fold, net_path, "bucket")
-        net = session.read.parquet(net_path).where(in_touched)
+        write_batch(fold, net_log, batch_id)
+        in_touched = F.col("id_block").isin(touched)
+        net = corr.merge_folds(read_log(session, net_log).where(in_touched).drop("batch"))
         base = session.read.parquet(base_path).where(in_touched)
-        rebuilt = corr.apply_net_effects(base, net.drop("bucket"))
-        replace_partitions(rebuilt, table_path, "bucket")
+        rebuilt = corr.apply_net_effects(base, net, keep_deleted=True)
+        replace_partitions(rebuilt, table_path, "id_block")
 
     writer = stream.writeStream.foreachBatch(merge)
     run_stream(_start(writer, checkpoint), stop_after_batches)

@@ -1,10 +1,14 @@
-"""Idempotent merges of micro-batch results into stored Parquet tables.
+"""Idempotent stores for micro-batch results.
 
-Each stored table is partitioned; a batch rewrites only the partitions it
-touches (dynamic partition overwrite). The new content of a partition is a
-pure function of the batch and the committed table, and the batch output is
-checkpointed before the overwrite, so a batch replayed after a failure writes
-the same partitions again.
+Two layouts keep the work of a batch proportional to the batch, not to the
+table:
+
+* a batch log: each batch writes its own folder ``batch=<id>``, replaced as a
+  whole when the batch is replayed after a failure; readers combine the
+  folders (for counts, by summing them);
+* id-block partitions: a table partitioned by a block of its key is rewritten
+  only in the blocks a batch touches (dynamic partition overwrite), from
+  inputs that do not depend on the table's previous content.
 """
 
 from __future__ import annotations
@@ -15,45 +19,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
-
-
-def upsert_partitions(
-    batch: DataFrame,
-    table_path: str,
-    keys: Sequence[str],
-    partition_col: str,
-) -> None:
-    """Replace rows of ``table_path`` whose ``keys`` appear in ``batch`` by the
-    batch rows, rewriting only the partitions the batch touches. Keys match
-    null-safely, so a null key is a key of its own."""
-    spark = batch.sparkSession
-    batch = batch.checkpoint(eager=True)
-    if batch.isEmpty():
-        return
-    merged = batch
-    if _exists(spark, table_path):
-        touched = batch.select(partition_col).distinct()
-        old = spark.read.parquet(table_path).join(F.broadcast(touched), partition_col, "left_semi").alias("o")
-        new_keys = batch.select(*keys).alias("n")
-        cond = None
-        for k in keys:
-            c = F.col(f"o.{k}").eqNullSafe(F.col(f"n.{k}"))
-            cond = c if cond is None else cond & c
-        kept = old.join(new_keys, cond, "left_anti")
-        merged = kept.select(*batch.columns).unionByName(batch)
-    replace_partitions(merged, table_path, partition_col)
+def write_batch(batch: DataFrame, log_path: str, batch_id: int) -> None:
+    """Store one batch's rows as ``<log_path>/batch=<batch_id>``, replacing an
+    earlier attempt of the same batch."""
+    batch.write.mode("overwrite").parquet(f"{log_path.rstrip('/')}/batch={int(batch_id)}")
+
+
+def read_log(spark: SparkSession, log_path: str) -> DataFrame:
+    """All stored batches, with their ``batch`` number as a column."""
+    return spark.read.parquet(log_path)
+
+
+def sum_log(spark: SparkSession, log_path: str, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """The current totals of an additive batch log: measures summed per key
+    (null keys form groups of their own)."""
+    return read_log(spark, log_path).groupBy(*keys).agg(
+        *[F.sum(m).cast("bigint").alias(m) for m in measures]
+    )
 
 
 def replace_partitions(rows: DataFrame, table_path: str, partition_col: str) -> None:
-    """Overwrite the partitions present in ``rows`` with exactly ``rows``."""
+    """Overwrite exactly the partitions present in ``rows`` with ``rows``.
+
+    The rows are checkpointed first, so a table that is read to compute them
+    is not read while it is being replaced, and each partition is written by
+    one task as one file.
+    """
     rows = rows.checkpoint(eager=True)
     (
-        rows.write.mode("overwrite")
+        rows.repartition(partition_col)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(table_path)
