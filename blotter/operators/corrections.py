@@ -24,7 +24,9 @@ def latest_reports(raw: DataFrame, key: str = "incident_id", order: str = "inges
     collapse and ties between different rows keep any one of them.
     """
     cols = [c for c in raw.columns if c != key]
-    newest = raw.groupBy(key).agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(order)).alias("_r"))
+    # Rows lacking the arrival time rank below every dated row but still count.
+    rank = F.struct(F.col(order).isNotNull(), F.col(order))
+    newest = raw.groupBy(key).agg(F.max_by(F.struct(*[F.col(c) for c in cols]), rank).alias("_r"))
     return newest.select(key, *[F.col(f"_r.{c}").alias(c) for c in cols]).select(*raw.columns)
 
 

@@ -221,12 +221,18 @@ def hot_grid_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- samples for maps -------------------------------------------------------
 
 
+def _positioned_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean rows carrying their source position, so exact copies of a report
+    are sampled independently."""
+    return clean_ops.clean_incidents(tables.with_source_position(raw_reports(spark, data_dir)))
+
+
 def sample_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sampling.sample_points(clean_reports(spark, data_dir))
+    return sampling.sample_points(_positioned_clean(spark, data_dir))
 
 
 def yearly_point_frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sampling.yearly_point_frames(clean_reports(spark, data_dir))
+    return sampling.yearly_point_frames(_positioned_clean(spark, data_dir))
 
 
 # --- approximate ------------------------------------------------------------
