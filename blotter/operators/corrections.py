@@ -21,11 +21,12 @@ def latest_reports(raw: DataFrame, key: str = "incident_id", order: str = "inges
     """One row per incident: the most recently delivered version, unchanged.
 
     A single grouped ``max_by`` keeps the newest row of each key; exact repeats
-    collapse and ties between different rows keep any one of them.
+    collapse. Ties between different rows are broken by the row's values
+    (the largest, column by column, nulls lowest), so the choice is repeatable.
     """
     cols = [c for c in raw.columns if c != key]
     # Rows lacking the arrival time rank below every dated row but still count.
-    rank = F.struct(F.col(order).isNotNull(), F.col(order))
+    rank = F.struct(F.col(order).isNotNull(), F.col(order), F.struct(*[F.col(c) for c in cols]))
     newest = raw.groupBy(key).agg(F.max_by(F.struct(*[F.col(c) for c in cols]), rank).alias("_r"))
     return newest.select(key, *[F.col(f"_r.{c}").alias(c) for c in cols]).select(*raw.columns)
 
@@ -154,10 +155,13 @@ _RAW_SELECT = ", ".join(
     "timezone('UTC', ingested_at) AS ingested_at" if c == "ingested_at" else c for c in RAW_COLUMNS
 )
 
-# Newest delivery per incident (ties between different rows broken arbitrarily).
+_TIE_BREAK = ", ".join(f"{c} DESC NULLS LAST" for c in RAW_COLUMNS if c != "incident_id")
+
+# Newest delivery per incident; ties broken by the largest row values.
 DEDUPE_INCIDENT_REPORTS_SQL = f"""
 SELECT {_RAW_SELECT} FROM (
-    SELECT *, row_number() OVER (PARTITION BY incident_id ORDER BY ingested_at DESC) AS rn
+    SELECT *, row_number() OVER (
+        PARTITION BY incident_id ORDER BY ingested_at DESC NULLS LAST, {_TIE_BREAK}) AS rn
     FROM incident_reports)
 WHERE rn = 1
 """
