@@ -87,6 +87,11 @@ class ForestParams:
     seed: int = 42
     label: str = "high_risk"
     features: tuple[str, ...] = field(default=FEATURE_COLUMNS)
+    # Memory for split statistics per pass over the data: more nodes are
+    # grown per pass, so a deep forest needs fewer passes.
+    max_memory_mb: int = 1024
+    # Keep each row's node ids between passes instead of re-walking the trees.
+    cache_node_ids: bool = True
 
 
 # Grid cell edge, in degrees, for density maps (about 8 screen pixels at zoom 10).

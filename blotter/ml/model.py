@@ -43,14 +43,25 @@ def risk_pipeline(params: ForestParams = ForestParams()) -> Pipeline:
         numTrees=params.num_trees,
         maxDepth=params.max_depth,
         seed=params.seed,
+        maxMemoryInMB=params.max_memory_mb,
+        cacheNodeIds=params.cache_node_ids,
+        checkpointInterval=10,
     )
     return Pipeline(stages=[assembler, forest])
 
 
 def model_input(features: DataFrame, params: ForestParams = ForestParams()) -> DataFrame:
-    """The columns the model reads, cast to double, checkpointed."""
+    """The columns the model reads, cast to double, checkpointed.
+
+    The forest's passes run one task per partition, so a narrow table with
+    fewer partitions than the cluster has cores is spread out first.
+    """
     cols = [F.col(c).cast("double").alias(c) for c in params.features]
-    return materialize(features.select(*cols, F.col(params.label).cast("double").alias(params.label)))
+    narrow = features.select(*cols, F.col(params.label).cast("double").alias(params.label))
+    cores = narrow.sparkSession.sparkContext.defaultParallelism
+    if narrow.rdd.getNumPartitions() < cores:
+        narrow = narrow.repartition(cores)
+    return materialize(narrow)
 
 
 def fit_risk_model(features: DataFrame, params: ForestParams = ForestParams()) -> PipelineModel:

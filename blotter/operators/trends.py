@@ -109,27 +109,24 @@ def repeat_block_incidents(clean: DataFrame, days: int = 7) -> DataFrame:
     least one row within ``days`` days, strictly earlier.
 
     Rows are partitioned by (block, time bucket of ``days`` days). Each row is
-    also sent, as a look-back copy, to the next bucket, so the range window in
-    a bucket sees every row of the previous ``days`` days while a busy block's
-    history is spread over many tasks.
+    also emitted, as a look-back copy, into the next bucket, so the range
+    window in a bucket sees every row of the previous ``days`` days while a
+    busy block's history is spread over many tasks. Both copies come from one
+    scan (an explode of two offsets).
     """
     span = days * _DAY_MICROS
+    t = F.unix_micros("occurred_at")
     rows = clean.where(F.col("block").isNotNull()).select(
         "incident_id",
         block_key("block").alias("block_key"),
         "occurred_at",
-        F.unix_micros("occurred_at").alias("_t"),
+        t.alias("_t"),
+        F.explode(F.array(F.lit(0), F.lit(1))).alias("_shift"),
     )
-    rows = rows.withColumn("_bucket", F.floor(F.col("_t") / F.lit(span)))
-    own = rows.withColumn("_own", F.lit(True))
-    lookback = rows.withColumn("_bucket", F.col("_bucket") + F.lit(1)).withColumn("_own", F.lit(False))
-    w = (
-        Window.partitionBy("block_key", "_bucket")
-        .orderBy("_t")
-        .rangeBetween(-span, -1)
-    )
-    counted = own.unionByName(lookback).withColumn("prior_7d", F.count(F.lit(1)).over(w))
-    return counted.where(F.col("_own") & (F.col("prior_7d") >= 1)).select(
+    rows = rows.withColumn("_bucket", F.floor(F.col("_t") / F.lit(span)) + F.col("_shift"))
+    w = Window.partitionBy("block_key", "_bucket").orderBy("_t").rangeBetween(-span, -1)
+    counted = rows.withColumn("prior_7d", F.count(F.lit(1)).over(w))
+    return counted.where((F.col("_shift") == 0) & (F.col("prior_7d") >= 1)).select(
         "incident_id", "block_key", "occurred_at", F.col("prior_7d").cast("bigint")
     )
 
