@@ -111,43 +111,41 @@ def correction_feed_audit(corrections: DataFrame, reports: DataFrame) -> DataFra
     """Per corrected incident: corrections, re-deliveries, first and last
     change, out-of-order arrivals, deletes, and whether the incident exists.
 
-    A correction is out of order when a correction of the same incident with a
-    later change arrived before it: a window per incident, ordered by change
-    time, carries the earliest arrival among strictly later changes, so no
-    pairs are formed.
+    Re-deliveries are exact copies, so one hash aggregation over all columns
+    yields each distinct correction with its number of copies. A correction
+    is out of order when a correction of the same incident with a later
+    change arrived before it: a window per incident, ordered by change time,
+    carries the earliest arrival among strictly later changes, so no pairs
+    are formed.
     """
-    per_row = corrections.groupBy("incident_id").agg(F.count(F.lit(1)).alias("_rows"))
-    distinct = corrections.dropDuplicates(["correction_id"]).withColumn("_t", F.unix_micros("changed_at"))
+    distinct = corrections.groupBy(*corrections.columns).agg(F.count(F.lit(1)).alias("_copies"))
     later = (
         Window.partitionBy("incident_id")
         .orderBy(F.desc("_t"))
         .rangeBetween(Window.unboundedPreceding, -1)
     )
-    flagged = distinct.withColumn(
+    flagged = distinct.withColumn("_t", F.unix_micros("changed_at")).withColumn(
         "_ooo",
         F.coalesce(F.min("received_at").over(later) < F.col("received_at"), F.lit(False)),
     )
     per_incident = flagged.groupBy("incident_id").agg(
         F.count(F.lit(1)).alias("corrections"),
+        F.sum("_copies").alias("_rows"),
         F.min("changed_at").alias("first_changed_at"),
         F.max("changed_at").alias("last_changed_at"),
         F.count_if("_ooo").cast("bigint").alias("out_of_order"),
         F.count_if(normalized_op("op") == "delete").cast("bigint").alias("deletes"),
     )
     known = reports.select("incident_id").distinct().withColumn("_known", F.lit(True))
-    return (
-        per_incident.join(per_row, "incident_id")
-        .join(known, "incident_id", "left")
-        .select(
-            "incident_id",
-            "corrections",
-            (F.col("_rows") - F.col("corrections")).alias("redeliveries"),
-            "first_changed_at",
-            "last_changed_at",
-            "out_of_order",
-            "deletes",
-            F.col("_known").isNotNull().alias("known"),
-        )
+    return per_incident.join(known, "incident_id", "left").select(
+        "incident_id",
+        "corrections",
+        (F.col("_rows") - F.col("corrections")).cast("bigint").alias("redeliveries"),
+        "first_changed_at",
+        "last_changed_at",
+        "out_of_order",
+        "deletes",
+        F.col("_known").isNotNull().alias("known"),
     )
 
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.config import GRID_CELL_DEG
 from blotter.operators.clean import CLEAN_INCIDENTS_CTE
+from blotter.operators.common import broadcast_if_small
 
 
 def grid_cells(df: DataFrame, cell_deg: float = GRID_CELL_DEG) -> dict[str, F.Column]:
@@ -56,3 +57,73 @@ def risk_density_grid(predictions: DataFrame, cell_deg: float = GRID_CELL_DEG) -
         .groupBy("cell_y", "cell_x")
         .agg(F.count(F.lit(1)).alias("incident_count"), F.sum("risk_score").alias("risk_sum"))
     )
+
+
+# Mean Earth radius in kilometres, for great-circle distances.
+EARTH_RADIUS_KM = 6371.0088
+# Upper edges (km) of the distance bands around a district station; the last
+# band is open.
+STATION_BANDS_KM = (1.0, 2.0, 5.0, 10.0)
+
+
+def haversine_km(lat1: F.Column, lon1: F.Column, lat2: F.Column, lon2: F.Column) -> F.Column:
+    """Great-circle distance in kilometres between two points in degrees."""
+    p1, p2 = F.radians(lat1), F.radians(lat2)
+    dlat = p2 - p1
+    dlon = F.radians(lon2) - F.radians(lon1)
+    a = F.pow(F.sin(dlat / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlon / 2), 2)
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(a))
+
+
+def distance_band(km: F.Column, edges: tuple[float, ...] = STATION_BANDS_KM) -> F.Column:
+    """Label of the band holding ``km``: '0-1 km', ..., '10+ km'."""
+    expr = None
+    lo = 0.0
+    for hi in edges:
+        label = F.lit(f"{lo:g}-{hi:g} km")
+        expr = F.when(km < hi, label) if expr is None else expr.when(km < hi, label)
+        lo = hi
+    return expr.otherwise(F.lit(f"{lo:g}+ km"))
+
+
+def district_station_distance(clean: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per district and distance band from the district's station: rows, their
+    share of the district's rows and the mean distance.
+
+    The station table is a fixed list of districts and is broadcast after a
+    size check; rows whose district has no station are left out.
+    """
+    st = broadcast_if_small(
+        stations.select(F.col("district").cast("int").alias("district"), "station_lat", "station_lon")
+    )
+    rows = clean.select("district", "latitude", "longitude").join(st, "district", "inner")
+    km = haversine_km(F.col("latitude"), F.col("longitude"), F.col("station_lat"), F.col("station_lon"))
+    banded = rows.select("district", km.alias("_km")).withColumn("distance_band", distance_band(F.col("_km")))
+    counts = banded.groupBy("district", "distance_band").agg(
+        F.count(F.lit(1)).alias("incident_count"), F.avg("_km").alias("mean_distance_km")
+    )
+    share = F.col("incident_count") / F.sum("incident_count").over(Window.partitionBy("district"))
+    return counts.select(
+        "district", "distance_band", "incident_count", share.alias("share"), "mean_distance_km"
+    )
+
+
+DISTRICT_STATION_DISTANCE_SQL = CLEAN_INCIDENTS_CTE + """,
+d AS (
+    SELECT c.district,
+        2 * 6371.0088e0 * asin(sqrt(
+            pow(sin((radians(s.station_lat) - radians(c.latitude)) / 2), 2)
+            + cos(radians(c.latitude)) * cos(radians(s.station_lat))
+              * pow(sin((radians(s.station_lon) - radians(c.longitude)) / 2), 2))) AS km
+    FROM clean c JOIN police_districts s ON s.district = c.district
+),
+b AS (
+    SELECT district, km,
+        CASE WHEN km < 1 THEN '0-1 km' WHEN km < 2 THEN '1-2 km' WHEN km < 5 THEN '2-5 km'
+             WHEN km < 10 THEN '5-10 km' ELSE '10+ km' END AS distance_band
+    FROM d
+)
+SELECT district, distance_band, count(*) AS incident_count,
+    count(*) / sum(count(*)) OVER (PARTITION BY district) AS share, avg(km) AS mean_distance_km
+FROM b GROUP BY district, distance_band
+"""

@@ -214,3 +214,32 @@ SELECT CAST(a.area AS INTEGER) AS area, a.area_name, coalesce(n.c, 0) AS inciden
     CASE WHEN a.land_sq_km <> 0 THEN coalesce(n.c, 0) / a.land_sq_km END AS per_sq_km
 FROM community_areas a LEFT JOIN n ON n.area = a.area
 """
+
+
+def index_offense_share(clean: DataFrame, codes: DataFrame) -> DataFrame:
+    """Per (district, year): rows under index offense codes (index_code I),
+    non-index codes (N) and codes the reference lacks, and the index share of
+    the rows with a known code."""
+    ref = broadcast_if_small(codes.select("iucr", "index_code").dropDuplicates(["iucr"]))
+    rows = clean.select("district", "year", "iucr").join(ref, "iucr", "left")
+    agg = rows.groupBy("district", "year").agg(
+        F.count(F.lit(1)).alias("incident_count"),
+        F.count_if(F.col("index_code") == "I").cast("bigint").alias("index_count"),
+        F.count_if(F.col("index_code") == "N").cast("bigint").alias("non_index_count"),
+        F.count_if(F.col("index_code").isNull()).cast("bigint").alias("unknown_code_count"),
+    )
+    known = F.col("index_count") + F.col("non_index_count")
+    return agg.withColumn("index_share", F.when(known > 0, F.col("index_count") / known))
+
+
+INDEX_OFFENSE_SHARE_SQL = CLEAN_INCIDENTS_CTE + """
+SELECT *, CASE WHEN index_count + non_index_count > 0
+               THEN index_count / (index_count + non_index_count) END AS index_share
+FROM (
+    SELECT c.district, c.year, count(*) AS incident_count,
+        count(*) FILTER (WHERE o.index_code = 'I') AS index_count,
+        count(*) FILTER (WHERE o.index_code = 'N') AS non_index_count,
+        count(*) FILTER (WHERE o.index_code IS NULL) AS unknown_code_count
+    FROM clean c LEFT JOIN offense_codes o ON o.iucr = c.iucr
+    GROUP BY c.district, c.year)
+"""

@@ -153,6 +153,10 @@ def high_risk_label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.high_risk_label_balance(feature_rows(spark, data_dir))
 
 
+def area_side_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.area_side_summary(feature_rows(spark, data_dir), tables.community_areas(spark, data_dir))
+
+
 def area_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.area_risk_profile(
         feature_rows(spark, data_dir), tables.community_areas(spark, data_dir)
@@ -218,6 +222,16 @@ def hot_grid_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return spatial.hot_grid_cells(clean_reports(spark, data_dir))
 
 
+def district_station_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spatial.district_station_distance(
+        clean_reports(spark, data_dir), tables.police_districts(spark, data_dir)
+    )
+
+
+def index_offense_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.index_offense_share(clean_reports(spark, data_dir), tables.offense_codes(spark, data_dir))
+
+
 # --- samples for maps -------------------------------------------------------
 
 

@@ -59,6 +59,9 @@ MORE_CASES = [
     (batch.dedupe_incident_reports, corrections.DEDUPE_INCIDENT_REPORTS_SQL),
     (batch.correction_feed_audit, corrections.CORRECTION_FEED_AUDIT_SQL),
     (batch.apply_report_corrections, corrections.APPLY_REPORT_CORRECTIONS_SQL),
+    (batch.district_station_distance, spatial.DISTRICT_STATION_DISTANCE_SQL),
+    (batch.area_side_summary, features.AREA_SIDE_SUMMARY_SQL),
+    (batch.index_offense_share, trends.INDEX_OFFENSE_SHARE_SQL),
 ]
 
 
