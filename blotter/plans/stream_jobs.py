@@ -61,21 +61,29 @@ def stream_arrival_lateness(
     return jobs.arrival_lateness(spark, log)
 
 
+def default_block_size(reports: DataFrame, rows_per_block: int = 1_000_000, min_blocks: int = 64) -> int:
+    """Id range per block so that blocks hold about ``rows_per_block`` rows."""
+    lo, hi, n = reports.agg(F.min("incident_id"), F.max("incident_id"), F.count(F.lit(1))).collect()[0]
+    span = max(1, (hi or 0) - (lo or 0) + 1)
+    blocks = max(min_blocks, -(-int(n or 0) // rows_per_block))
+    return max(1, -(-span // blocks))
+
+
 def stream_corrections_upsert(
     spark: SparkSession, data_dir: str, stop_after_batches: int | None = None, block_size: int | None = None
 ) -> DataFrame:
     """Start from the newest delivery of each incident and merge the
     corrections feed into it as a stream.
 
-    The id block size defaults to about a sixty-fourth of the id range, so
-    the table has a few dozen blocks whatever its size.
+    By default an id block holds about a million incidents (and the table at
+    least 64 blocks), so a batch rebuilds a bounded amount of data per
+    touched block and each block is one task's work.
     """
     root = work_path(spark, "corrections-upsert")
     base, net, table, ckpt = f"{root}/base", f"{root}/net-log", f"{root}/incidents", f"{root}/checkpoint"
     current = latest_reports(raw_reports(spark, data_dir))
     if block_size is None:
-        lo, hi = raw_reports(spark, data_dir).agg(F.min("incident_id"), F.max("incident_id")).collect()[0]
-        block_size = max(1, ((hi or 0) - (lo or 0)) // 64 + 1)
+        block_size = default_block_size(raw_reports(spark, data_dir))
     jobs.store_incident_table(current, base, table, block_size)
     feed = stage_feed(tables.report_corrections(spark, data_dir), "received_at", f"{root}/feed")
     if stop_after_batches is not None:

@@ -13,13 +13,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def stage_feed(df: DataFrame, arrival_col: str, landing_dir: str) -> str:
+def stage_feed(df: DataFrame, arrival_col: str, landing_dir: str, files: int | None = None) -> str:
     """Write ``df`` under ``landing_dir`` as one folder of Parquet files per
-    arrival month; returns the glob a file stream reads."""
+    arrival month; returns the glob a file stream reads.
+
+    Rows are range-partitioned on the arrival time into ``files`` tasks (by
+    default the shuffle partition count), so each task writes a contiguous
+    stretch of arrivals, and no month, however busy, lands in a single task.
+    """
+    n = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     month = F.date_format(F.col(arrival_col), "yyyy-MM")
     (
-        df.withColumn("arrival_month", month)
-        .repartition("arrival_month")
+        df.repartitionByRange(n, F.col(arrival_col))
+        .withColumn("arrival_month", month)
         .write.mode("overwrite")
         .partitionBy("arrival_month")
         .parquet(landing_dir)
