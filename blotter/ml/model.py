@@ -11,9 +11,6 @@ makes several passes over it.
 
 from __future__ import annotations
 
-import hashlib
-import os
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -26,7 +23,7 @@ from blotter.config import ForestParams
 from blotter.functions.hashing import uniform01
 from blotter.functions.risk import final_risk_score, positive_probability
 from blotter.operators.common import materialize
-from blotter.session import checkpoint_root, path_exists
+from blotter.session import checkpoint_root, input_fingerprint, path_exists
 
 
 def risk_pipeline(params: ForestParams = ForestParams()) -> Pipeline:
@@ -155,19 +152,9 @@ def evaluate(
     return spark.createDataFrame(rows, schema)
 
 
-def _fingerprint(data_path: str, params: ForestParams, tag: str) -> str:
-    parts = [os.path.abspath(data_path), repr(params), tag]
-    try:
-        st = os.stat(data_path)
-        parts += [str(st.st_size), str(st.st_mtime_ns)]
-    except OSError:
-        pass
-    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
-
-
 def model_dir(spark: SparkSession, data_path: str, params: ForestParams, tag: str = "all") -> str:
     """Where the model fitted on ``data_path`` with ``params`` is kept."""
-    return f"{checkpoint_root(spark)}/blotter-models/{_fingerprint(data_path, params, tag)}"
+    return f"{checkpoint_root(spark)}/blotter-models/{input_fingerprint(spark, data_path, repr(params), tag)}"
 
 
 def fitted_model(

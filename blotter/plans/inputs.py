@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.operators.clean import clean_incidents
+from blotter.operators.clean import CLEAN_COLUMNS, clean_incidents
 from blotter.operators.features import incident_features
-from blotter.session import checkpoint_root, ensure_utc
+from blotter.session import checkpoint_root, ensure_utc, input_fingerprint, path_exists
+from blotter.sources.parquet import write_parquet
 from blotter.sources import tables
 
 
@@ -22,8 +23,19 @@ def raw_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean incident table, derived lazily from the raw reports (narrow steps only)."""
-    return clean_incidents(raw_reports(spark, data_dir))
+    """The clean incident table for the raw reports under ``data_dir``.
+
+    Cleaning runs once per version of the raw input: the result is written as
+    Parquet under the checkpoint directory, partitioned by year, and later
+    jobs scan that table (with filter pushdown and year pruning) instead of
+    parsing the raw text again.
+    """
+    prepare(spark)
+    raw_path = tables.table_path(data_dir, "incident_reports")
+    path = f"{checkpoint_root(spark)}/blotter-clean/{input_fingerprint(spark, raw_path)}"
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        write_parquet(clean_incidents(raw_reports(spark, data_dir)), path, partition_by=("year",))
+    return spark.read.parquet(path).select(*CLEAN_COLUMNS)
 
 
 def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -65,3 +66,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
     return bool(p.getFileSystem(conf).exists(p))
+
+
+def input_fingerprint(spark: SparkSession, path: str, *extra: str) -> str:
+    """A short key for the current version of the data at ``path``: its
+    location, total size, file count and modification time."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(conf)
+    parts = [str(fs.makeQualified(p).toString()), *extra]
+    if fs.exists(p):
+        summary = fs.getContentSummary(p)
+        parts += [str(summary.getLength()), str(summary.getFileCount()), str(fs.getFileStatus(p).getModificationTime())]
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]

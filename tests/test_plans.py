@@ -2,7 +2,9 @@
 
 import pytest
 
+from blotter.operators import clean
 from blotter.plans import batch
+from blotter.sources import tables
 
 JOBS = [
     batch.counts_by_hour,
@@ -29,10 +31,19 @@ def test_no_python_udf(spark, sf0001, job):
 
 
 def test_clean_filters_reach_the_scan(spark, sf0001):
-    plan = _plan(batch.counts_by_hour(spark, sf0001))
+    plan = _plan(clean.clean_incidents(tables.incident_reports(spark, sf0001)))
     assert "PushedFilters: [IsNotNull(latitude), IsNotNull(longitude)" in plan
 
 
+def test_year_filter_prunes_clean_partitions(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from blotter.plans.inputs import clean_reports
+
+    plan = _plan(clean_reports(spark, sf0001).where(F.col("year") <= 2005))
+    assert "PartitionFilters: [isnotnull(year" in plan
+
+
 def test_density_join_is_broadcast(spark, sf0001):
     plan = _plan(batch.incident_features(spark, sf0001))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
