@@ -104,3 +104,13 @@ def round_half_even(x: Column | str, digits: int = 3) -> Column:
     """Round to ``digits`` decimals with halves to even, as rint(x * 10^d) / 10^d."""
     scale = float(10**digits)
     return F.rint(_col(x) * F.lit(scale)) / F.lit(scale)
+
+
+def density_norm(area_count: Column | str, max_count: Column | str) -> Column:
+    """Area count over the largest area count, in (0, 1]; max scaling, not min-max."""
+    return _col(area_count) / _col(max_count)
+
+
+def district_label(district: Column | str) -> Column:
+    """District number as a text label for charts; null stays null."""
+    return _col(district).cast("string")

@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from blotter.config import FEATURE_COLUMNS, RiskWeights, Severity, TimeBands
-from blotter.functions.risk import composite_risk, high_risk_label, severity, time_risk
+from blotter.functions.risk import composite_risk, density_norm, high_risk_label, severity, time_risk
 from blotter.operators.clean import CLEAN_INCIDENTS_CTE
 from blotter.operators.common import broadcast_if_small, materialize
 
@@ -82,7 +82,7 @@ def density_table(rows: DataFrame) -> DataFrame:
     """
     dens = area_density(rows)
     dens = dens.withColumn(
-        "density_norm", F.col("area_count") / F.max("area_count").over(Window.partitionBy())
+        "density_norm", density_norm("area_count", F.max("area_count").over(Window.partitionBy()))
     )
     return materialize(dens)
 

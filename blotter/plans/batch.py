@@ -11,7 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators import clean as clean_ops
 from blotter.operators import approx, corrections, districts, features, quality, sampling, spatial, summaries, trends
-from blotter.plans.inputs import clean_reports, feature_rows, raw_reports
+from blotter.plans.inputs import (
+    clean_reports,
+    clean_table_path,
+    feature_rows,
+    raw_reports,
+    read_clean_table,
+    write_clean_table,
+)
 from blotter.session import work_path
 from blotter.sources import csv as csv_io
 from blotter.sources import parquet as pq
@@ -22,18 +29,19 @@ from blotter.sources import tables
 
 
 def ingest_clean_incidents(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Clean the raw reports, write the clean Parquet table (replacing any
-    earlier version) and report the raw and clean row counts.
+    """Clean the raw reports, write the clean Parquet table (partitioned by
+    year, replacing any earlier version) and report the raw and clean row
+    counts.
 
     Cleaning is one narrow pass from the raw scan to the Parquet writer. The
     counts come from row-count-only scans of the raw input and of the written
-    table, which read Parquet metadata rather than the data.
+    table, which read Parquet metadata rather than the data. Without
+    ``out_path`` the table is the one later jobs over the same raw input read.
     """
-    raw = raw_reports(spark, data_dir)
-    path = out_path or work_path(spark, "clean-incidents")
-    pq.write_parquet(clean_ops.clean_incidents(raw), path)
-    clean = spark.read.parquet(path)
-    print(f"ingest: raw_count={raw.count()} clean_count={clean.count()}")
+    path = out_path or clean_table_path(spark, data_dir)
+    write_clean_table(spark, data_dir, path)
+    clean = read_clean_table(spark, path)
+    print(f"ingest: raw_count={raw_reports(spark, data_dir).count()} clean_count={clean.count()}")
     return clean
 
 

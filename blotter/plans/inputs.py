@@ -30,11 +30,26 @@ def clean_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs scan that table (with filter pushdown and year pruning) instead of
     parsing the raw text again.
     """
+    path = clean_table_path(spark, data_dir)
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        write_clean_table(spark, data_dir, path)
+    return read_clean_table(spark, path)
+
+
+def clean_table_path(spark: SparkSession, data_dir: str) -> str:
+    """Where the clean table of the current raw input version is kept."""
     prepare(spark)
     raw_path = tables.table_path(data_dir, "incident_reports")
-    path = f"{checkpoint_root(spark)}/blotter-clean/{input_fingerprint(spark, raw_path)}"
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        write_parquet(clean_incidents(raw_reports(spark, data_dir)), path, partition_by=("year",))
+    return f"{checkpoint_root(spark)}/blotter-clean/{input_fingerprint(spark, raw_path)}"
+
+
+def write_clean_table(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Clean the raw reports and write them as Parquet partitioned by year,
+    replacing any earlier version at ``path``."""
+    write_parquet(clean_incidents(raw_reports(spark, data_dir)), path, partition_by=("year",))
+
+
+def read_clean_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*CLEAN_COLUMNS)
 
 
