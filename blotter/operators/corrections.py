@@ -107,27 +107,46 @@ def apply_corrections(current: DataFrame, corrections: DataFrame) -> DataFrame:
     return apply_net_effects(current, fold_corrections(corrections))
 
 
+def out_of_order_flags(distinct: DataFrame) -> DataFrame:
+    """Flag each correction that a later-changed correction of the same
+    incident arrived before (``_ooo``).
+
+    The earliest arrival among strictly later changes is found in two levels,
+    so that no incident's whole history has to sit in one task: per
+    (incident, change day) the earliest arrival, carried across later days by
+    a window over those day rows; and inside each (incident, day) a window
+    over its own corrections.
+    """
+    day = F.floor(F.unix_micros("changed_at") / F.lit(86_400_000_000)).alias("_day")
+    d = distinct.withColumn("_day", day).withColumn("_t", F.unix_micros("changed_at"))
+    per_day = d.groupBy("incident_id", "_day").agg(F.min("received_at").alias("_day_min"))
+    later_days = Window.partitionBy("incident_id").orderBy(F.desc("_day")).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    per_day = per_day.withColumn("_later_days_min", F.min("_day_min").over(later_days)).drop("_day_min")
+    later_same_day = (
+        Window.partitionBy("incident_id", "_day")
+        .orderBy(F.desc("_t"))
+        .rangeBetween(Window.unboundedPreceding, -1)
+    )
+    d = d.withColumn("_same_day_min", F.min("received_at").over(later_same_day))
+    joined = d.join(per_day, ["incident_id", "_day"], "left")
+    earliest_later = F.least(F.col("_later_days_min"), F.col("_same_day_min"))
+    return joined.withColumn(
+        "_ooo", F.coalesce(earliest_later < F.col("received_at"), F.lit(False))
+    ).drop("_day", "_t", "_later_days_min", "_same_day_min")
+
+
 def correction_feed_audit(corrections: DataFrame, reports: DataFrame) -> DataFrame:
     """Per corrected incident: corrections, re-deliveries, first and last
     change, out-of-order arrivals, deletes, and whether the incident exists.
 
     Re-deliveries are exact copies, so one hash aggregation over all columns
-    yields each distinct correction with its number of copies. A correction
-    is out of order when a correction of the same incident with a later
-    change arrived before it: a window per incident, ordered by change time,
-    carries the earliest arrival among strictly later changes, so no pairs
-    are formed.
+    yields each distinct correction with its number of copies; out-of-order
+    arrivals come from :func:`out_of_order_flags`, which forms no pairs.
     """
     distinct = corrections.groupBy(*corrections.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    later = (
-        Window.partitionBy("incident_id")
-        .orderBy(F.desc("_t"))
-        .rangeBetween(Window.unboundedPreceding, -1)
-    )
-    flagged = distinct.withColumn("_t", F.unix_micros("changed_at")).withColumn(
-        "_ooo",
-        F.coalesce(F.min("received_at").over(later) < F.col("received_at"), F.lit(False)),
-    )
+    flagged = out_of_order_flags(distinct)
     per_incident = flagged.groupBy("incident_id").agg(
         F.count(F.lit(1)).alias("corrections"),
         F.sum("_copies").alias("_rows"),

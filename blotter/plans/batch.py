@@ -98,8 +98,12 @@ def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.top_categories(clean_reports(spark, data_dir))
 
 
-def analytics_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.analytics_report(clean_reports(spark, data_dir))
+def analytics_report(spark: SparkSession, data_dir: str, points_path: str | None = None) -> DataFrame:
+    """The five chart tables as one long table; the same run also draws the
+    2% map point sample and stores it as Parquet for the map."""
+    report = summaries.analytics_report(clean_reports(spark, data_dir))
+    pq.write_parquet(sample_points(spark, data_dir), points_path or work_path(spark, "map-points"))
+    return report
 
 
 # --- districts --------------------------------------------------------------

@@ -96,3 +96,21 @@ def test_latest_delivery_wins(spark):
     rows = {r.incident_id: r for r in got.collect()}
     assert len(rows) == 16 and got.count() == 16
     assert rows[1].category == "NEWER"
+
+
+def test_out_of_order_matches_brute_force(spark):
+    import random
+
+    rng = random.Random(11)
+    rows = []
+    # Made up for the test: random change and arrival times for a few incidents.
+    for cid in range(400):
+        inc = rng.choice([1, 2, 3, 4])
+        changed = dt.datetime(2023, 1, 1) + dt.timedelta(hours=rng.randrange(0, 24 * 6))
+        received = changed + dt.timedelta(hours=rng.randrange(0, 24 * 4))
+        rows.append((cid, inc, "update", changed, received, None, None, None, None, None, None))
+    df = spark.createDataFrame(rows, REPORT_CORRECTIONS)
+    got = {r.correction_id: r._ooo for r in corr.out_of_order_flags(df).collect()}
+    for cid, inc, _, ch, rc, *_ in rows:
+        want = any(o[1] == inc and o[3] > ch and o[4] < rc for o in rows)
+        assert got[cid] == want, cid
