@@ -13,7 +13,6 @@ from blotter.operators import clean as clean_ops
 from blotter.operators import approx, corrections, districts, features, quality, sampling, spatial, summaries, trends
 from blotter.plans.inputs import (
     clean_reports,
-    clean_table_path,
     feature_rows,
     raw_reports,
     read_clean_table,
@@ -36,9 +35,9 @@ def ingest_clean_incidents(spark: SparkSession, data_dir: str, out_path: str | N
     Cleaning is one narrow pass from the raw scan to the Parquet writer. The
     counts come from row-count-only scans of the raw input and of the written
     table, which read Parquet metadata rather than the data. Without
-    ``out_path`` the table is the one later jobs over the same raw input read.
+    ``out_path`` the table goes to a fresh folder of this run.
     """
-    path = out_path or clean_table_path(spark, data_dir)
+    path = out_path or work_path(spark, "clean-incidents")
     write_clean_table(spark, data_dir, path)
     clean = read_clean_table(spark, path)
     print(f"ingest: raw_count={raw_reports(spark, data_dir).count()} clean_count={clean.count()}")

@@ -11,7 +11,7 @@ from blotter.operators import features as feature_ops
 from blotter.operators.common import materialize
 from blotter.plans.inputs import clean_reports, feature_rows
 from blotter.schema import PREDICTIONS
-from blotter.session import work_path
+from blotter.session import path_exists, work_path
 from blotter.sources import csv as csv_io
 from blotter.sources.tables import table_path
 
@@ -77,7 +77,8 @@ def score_new_incidents(
         spark, feats_train, table_path(data_dir, "incident_reports"), PARAMS, tag
     )
     density_path = risk_model.model_dir(spark, table_path(data_dir, "incident_reports"), PARAMS, tag) + "-area-density"
-    density.write.mode("overwrite").parquet(density_path)
+    if not path_exists(spark, f"{density_path}/_SUCCESS"):
+        density.write.mode("overwrite").parquet(density_path)
     stored = spark.read.parquet(density_path)
     train_max = stored.agg(F.max("area_count")).collect()[0][0] or 0
     new_rows = feature_ops.drop_incomplete_features(clean.where(F.col("year") >= F.lit(first_new_year)))
