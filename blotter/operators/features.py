@@ -192,6 +192,23 @@ def hour_histogram(rows: DataFrame, bins: int = 24, col: str = "hour") -> DataFr
     )
 
 
+def area_side_summary(features: DataFrame, areas: DataFrame) -> DataFrame:
+    """Per side of the city: feature rows, areas holding them, mean composite
+    score and high-risk share. Rows whose area is not listed fall under a
+    null side."""
+    sides = broadcast_if_small(areas.select(F.col("area").cast("int").alias("area"), "side"))
+    return (
+        features.join(sides, "area", "left")
+        .groupBy("side")
+        .agg(
+            F.count(F.lit(1)).alias("incident_count"),
+            F.count_distinct("area").alias("areas"),
+            F.avg("risk_score_raw").alias("mean_risk_raw"),
+            F.avg("high_risk").alias("high_risk_share"),
+        )
+    )
+
+
 # DuckDB statement of the feature rows, on top of the clean table; ``features``
 # is the model-ready table and ``density`` the per-area counts.
 INCIDENT_FEATURES_CTE = CLEAN_INCIDENTS_CTE + """,
@@ -266,23 +283,6 @@ ORDER BY mean_risk_raw DESC
 """
 
 
-def area_side_summary(features: DataFrame, areas: DataFrame) -> DataFrame:
-    """Per side of the city: feature rows, areas holding them, mean composite
-    score and high-risk share. Rows whose area is not listed fall under a
-    null side."""
-    sides = broadcast_if_small(areas.select(F.col("area").cast("int").alias("area"), "side"))
-    return (
-        features.join(sides, "area", "left")
-        .groupBy("side")
-        .agg(
-            F.count(F.lit(1)).alias("incident_count"),
-            F.count_distinct("area").alias("areas"),
-            F.avg("risk_score_raw").alias("mean_risk_raw"),
-            F.avg("high_risk").alias("high_risk_share"),
-        )
-    )
-
-
 AREA_SIDE_SUMMARY_SQL = INCIDENT_FEATURES_CTE + """
 SELECT a.side, count(*) AS incident_count, count(DISTINCT f.area) AS areas,
     avg(f.risk_score_raw) AS mean_risk_raw, avg(f.high_risk) AS high_risk_share

@@ -10,18 +10,18 @@ from blotter.operators.clean import CLEAN_INCIDENTS_CTE
 from blotter.operators.common import broadcast_if_small
 
 
-def grid_cells(df: DataFrame, cell_deg: float = GRID_CELL_DEG) -> dict[str, F.Column]:
+def grid_cells(cell_deg: float = GRID_CELL_DEG, lat: str = "latitude", lon: str = "longitude") -> dict[str, F.Column]:
     """Grid cell of each point: floor(lat / c) and floor(lon / c), in doubles."""
     return {
-        "cell_y": F.floor(F.col("latitude") / F.lit(cell_deg)).cast("bigint"),
-        "cell_x": F.floor(F.col("longitude") / F.lit(cell_deg)).cast("bigint"),
+        "cell_y": F.floor(F.col(lat) / F.lit(cell_deg)).cast("bigint"),
+        "cell_x": F.floor(F.col(lon) / F.lit(cell_deg)).cast("bigint"),
     }
 
 
 def hot_grid_cells(clean: DataFrame, k: int = 25, cell_deg: float = GRID_CELL_DEG) -> DataFrame:
     """The k grid cells holding the most rows, with their lower corners."""
     counts = (
-        clean.select(*[v.alias(n) for n, v in grid_cells(clean, cell_deg).items()])
+        clean.select(*[v.alias(n) for n, v in grid_cells(cell_deg).items()])
         .groupBy("cell_y", "cell_x")
         .agg(F.count(F.lit(1)).alias("incident_count"))
     )
@@ -38,20 +38,9 @@ def hot_grid_cells(clean: DataFrame, k: int = 25, cell_deg: float = GRID_CELL_DE
     )
 
 
-
-HOT_GRID_CELLS_SQL = CLEAN_INCIDENTS_CTE + """
-SELECT cell_y, cell_x, cell_y * 0.005e0 AS lat_lo, cell_x * 0.005e0 AS lon_lo,
-    count(*) AS incident_count
-FROM (SELECT CAST(floor(latitude / 0.005e0) AS BIGINT) AS cell_y,
-             CAST(floor(longitude / 0.005e0) AS BIGINT) AS cell_x FROM clean)
-GROUP BY cell_y, cell_x
-ORDER BY incident_count DESC, cell_y, cell_x LIMIT 25
-"""
-
-
 def risk_density_grid(predictions: DataFrame, cell_deg: float = GRID_CELL_DEG) -> DataFrame:
     """Per non-empty grid cell: rows and summed risk, over all rows (no sample)."""
-    cells = grid_cells(predictions, cell_deg)
+    cells = grid_cells(cell_deg)
     return (
         predictions.select(cells["cell_y"].alias("cell_y"), cells["cell_x"].alias("cell_x"), "risk_score")
         .groupBy("cell_y", "cell_x")
@@ -108,6 +97,16 @@ def district_station_distance(clean: DataFrame, stations: DataFrame) -> DataFram
     )
 
 
+HOT_GRID_CELLS_SQL = CLEAN_INCIDENTS_CTE + """
+SELECT cell_y, cell_x, cell_y * 0.005e0 AS lat_lo, cell_x * 0.005e0 AS lon_lo,
+    count(*) AS incident_count
+FROM (SELECT CAST(floor(latitude / 0.005e0) AS BIGINT) AS cell_y,
+             CAST(floor(longitude / 0.005e0) AS BIGINT) AS cell_x FROM clean)
+GROUP BY cell_y, cell_x
+ORDER BY incident_count DESC, cell_y, cell_x LIMIT 25
+"""
+
+
 DISTRICT_STATION_DISTANCE_SQL = CLEAN_INCIDENTS_CTE + """,
 d AS (
     SELECT c.district,
