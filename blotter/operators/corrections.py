@@ -20,15 +20,20 @@ CORRECTED_FIELDS = ("arrest", "domestic", "category", "district")
 def latest_reports(raw: DataFrame, key: str = "incident_id", order: str = "ingested_at") -> DataFrame:
     """One row per incident: the most recently delivered version, unchanged.
 
-    A single grouped ``max_by`` keeps the newest row of each key; exact repeats
-    collapse. Ties between different rows are broken by the row's values
-    (the largest, column by column, nulls lowest), so the choice is repeatable.
+    A single grouped maximum over (arrival present, arrival time, row values)
+    keeps the newest row of each key; exact repeats collapse, rows lacking
+    the arrival time rank below every dated row, and ties between different
+    rows are broken by their values (largest first, column by column, nulls
+    lowest), so the choice is repeatable.
     """
     cols = [c for c in raw.columns if c != key]
-    # Rows lacking the arrival time rank below every dated row but still count.
-    rank = F.struct(F.col(order).isNotNull(), F.col(order), F.struct(*[F.col(c) for c in cols]))
-    newest = raw.groupBy(key).agg(F.max_by(F.struct(*[F.col(c) for c in cols]), rank).alias("_r"))
-    return newest.select(key, *[F.col(f"_r.{c}").alias(c) for c in cols]).select(*raw.columns)
+    ranked = F.struct(
+        F.col(order).isNotNull().alias("_dated"),
+        F.col(order).alias("_at"),
+        F.struct(*[F.col(c) for c in cols]).alias("_row"),
+    )
+    newest = raw.groupBy(key).agg(F.max(ranked).alias("_m"))
+    return newest.select(key, *[F.col(f"_m._row.{c}").alias(c) for c in cols]).select(*raw.columns)
 
 
 def normalized_op(op: Column | str = "op") -> Column:
