@@ -58,3 +58,23 @@ def test_capped_sample_sizes(clean_rows):
 def test_yearly_frames_sorted(spark, sf001):
     years = [r.year for r in batch.yearly_point_frames(spark, sf001).collect()]
     assert years == sorted(years)
+
+
+def _mean_and_se(df, col, n_sample):
+    stats = df.agg(F.avg(col).alias("m"), F.stddev_pop(col).alias("s"), F.count(F.lit(1)).alias("n")).collect()[0]
+    n = stats.n
+    fpc = ((n - n_sample) / max(n - 1, 1)) ** 0.5
+    return stats.m, stats.s / n_sample**0.5 * fpc
+
+
+@pytest.mark.parametrize("kind", ["fraction", "capped"])
+def test_sample_mean_within_four_standard_errors(clean_rows, kind):
+    rows = clean_rows.select("incident_id", "latitude", "longitude", F.col("hour").cast("double").alias("risk_score"))
+    if kind == "fraction":
+        sample = sampling.risk_map_sample(rows)
+    else:
+        sample = sampling.sample_capped(rows, 2000)
+    k = sample.count()
+    mean, se = _mean_and_se(rows, "risk_score", k)
+    got = sample.agg(F.avg("risk_score")).collect()[0][0]
+    assert abs(got - mean) <= 4 * se
