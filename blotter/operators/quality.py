@@ -132,6 +132,40 @@ def offense_code_usage(clean: DataFrame, codes: DataFrame) -> DataFrame:
     )
 
 
+def inactive_code_usage(clean: DataFrame, codes: DataFrame) -> DataFrame:
+    """Per (offense code, year): clean rows still filed under a code the
+    reference marks inactive, with the code's category and description."""
+    inactive = broadcast_if_small(
+        codes.where(~F.col("active")).select(
+            "iucr", F.col("category").alias("code_category"), F.col("description").alias("code_description")
+        ).dropDuplicates(["iucr"])
+    )
+    return (
+        clean.select("iucr", "year")
+        .join(inactive, "iucr", "inner")
+        .groupBy("iucr", "year", "code_category", "code_description")
+        .agg(F.count(F.lit(1)).alias("incident_count"))
+        .select("iucr", "year", "code_category", "code_description", "incident_count")
+    )
+
+
+def district_boundary_mismatch(clean: DataFrame, areas: DataFrame) -> DataFrame:
+    """Per (reported district, district covering the incident's area) pair
+    that differ: rows, and their share of the reported district's rows whose
+    area is listed. Rows with a null district or an unlisted area are left out."""
+    covering = broadcast_if_small(
+        areas.select(F.col("area").cast("int").alias("area"), F.col("district").alias("area_district"))
+    )
+    rows = clean.where(F.col("district").isNotNull()).select("district", "area").join(covering, "area", "inner")
+    pairs = rows.groupBy("district", "area_district").agg(F.count(F.lit(1)).alias("incident_count"))
+    share = F.col("incident_count") / F.sum("incident_count").over(Window.partitionBy("district"))
+    return (
+        pairs.withColumn("share", share)
+        .where(F.col("district") != F.col("area_district"))
+        .select("district", "area_district", "incident_count", "share")
+    )
+
+
 def _null_profile_sql() -> str:
     parts = []
     for f in INCIDENT_REPORTS.fields:
@@ -187,3 +221,21 @@ SELECT c.iucr, count(*) AS incident_count, bool_or(o.iucr IS NOT NULL) AS known,
 FROM clean c LEFT JOIN offense_codes o ON o.iucr = c.iucr
 GROUP BY c.iucr
 """
+
+INACTIVE_CODE_USAGE_SQL = CLEAN_INCIDENTS_CTE + """
+SELECT c.iucr, c.year, o.category AS code_category, o.description AS code_description,
+    count(*) AS incident_count
+FROM clean c JOIN offense_codes o ON o.iucr = c.iucr
+WHERE NOT o.active
+GROUP BY c.iucr, c.year, o.category, o.description
+"""
+
+DISTRICT_BOUNDARY_MISMATCH_SQL = CLEAN_INCIDENTS_CTE + """
+SELECT district, area_district, incident_count, share FROM (
+    SELECT c.district, a.district AS area_district, count(*) AS incident_count,
+        count(*) / sum(count(*)) OVER (PARTITION BY c.district) AS share
+    FROM clean c JOIN community_areas a ON a.area = c.area
+    WHERE c.district IS NOT NULL
+    GROUP BY c.district, a.district)
+WHERE district <> area_district
+"""

@@ -194,6 +194,16 @@ def category_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.category_variants(clean_reports(spark, data_dir))
 
 
+def inactive_code_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.inactive_code_usage(clean_reports(spark, data_dir), tables.offense_codes(spark, data_dir))
+
+
+def district_boundary_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.district_boundary_mismatch(
+        clean_reports(spark, data_dir), tables.community_areas(spark, data_dir)
+    )
+
+
 def offense_code_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.offense_code_usage(clean_reports(spark, data_dir), tables.offense_codes(spark, data_dir))
 

@@ -62,6 +62,8 @@ MORE_CASES = [
     (batch.district_station_distance, spatial.DISTRICT_STATION_DISTANCE_SQL),
     (batch.area_side_summary, features.AREA_SIDE_SUMMARY_SQL),
     (batch.index_offense_share, trends.INDEX_OFFENSE_SHARE_SQL),
+    (batch.inactive_code_usage, quality.INACTIVE_CODE_USAGE_SQL),
+    (batch.district_boundary_mismatch, quality.DISTRICT_BOUNDARY_MISMATCH_SQL),
 ]
 
 
