@@ -171,6 +171,45 @@ def index_offense_share(clean: DataFrame, codes: DataFrame) -> DataFrame:
     return agg.withColumn("index_share", F.when(known > 0, F.col("index_count") / known))
 
 
+def beat_shift_load(clean: DataFrame) -> DataFrame:
+    """Per (beat, eight-hour shift): rows, arrests and the shift's share of
+    the beat's rows. Shifts start at hours 0, 8 and 16; a null beat is a
+    beat of its own."""
+    rows = clean.select("beat", (F.floor(F.col("hour") / 8) * 8).cast("int").alias("shift_start"), "arrest")
+    agg = rows.groupBy("beat", "shift_start").agg(
+        F.count(F.lit(1)).alias("incident_count"),
+        F.count_if(F.col("arrest") == 1).cast("bigint").alias("arrests"),
+    )
+    share = F.col("incident_count") / F.sum("incident_count").over(Window.partitionBy("beat"))
+    return agg.withColumn("share", share)
+
+
+def ward_year_trend(clean: DataFrame) -> DataFrame:
+    """Per (ward, year) holding rows: rows, rows the year before (0 when
+    none) and the relative change (null when the year before had none)."""
+    counts = (
+        clean.where(F.col("ward").isNotNull())
+        .groupBy("ward", "year")
+        .agg(F.count(F.lit(1)).alias("incident_count"))
+    )
+    prev = counts.select(
+        "ward", (F.col("year") + F.lit(1)).alias("year"), F.col("incident_count").alias("prev_year_count")
+    )
+    joined = counts.join(prev, ["ward", "year"], "left").withColumn(
+        "prev_year_count", F.coalesce(F.col("prev_year_count"), F.lit(0).cast("bigint"))
+    )
+    return joined.select(
+        "ward",
+        "year",
+        "incident_count",
+        "prev_year_count",
+        F.when(
+            F.col("prev_year_count") > 0,
+            (F.col("incident_count") - F.col("prev_year_count")) / F.col("prev_year_count"),
+        ).alias("yoy_change"),
+    )
+
+
 REPORTING_DELAY_BY_YEAR_SQL = CLEAN_INCIDENTS_CTE + """
 SELECT year, count(*) AS incident_count, avg(d) AS mean_delay_days, max(d) AS max_delay_days,
     count(*) FILTER (WHERE d > 30) AS late_count
@@ -243,3 +282,19 @@ FROM (
     FROM clean c LEFT JOIN offense_codes o ON o.iucr = c.iucr
     GROUP BY c.district, c.year)
 """
+
+BEAT_SHIFT_LOAD_SQL = CLEAN_INCIDENTS_CTE + """
+SELECT beat, shift_start, count(*) AS incident_count,
+    count(*) FILTER (WHERE arrest = 1) AS arrests,
+    count(*) / sum(count(*)) OVER (PARTITION BY beat) AS share
+FROM (SELECT beat, CAST(floor(hour / 8) * 8 AS INTEGER) AS shift_start, arrest FROM clean)
+GROUP BY beat, shift_start
+"""
+
+WARD_YEAR_TREND_SQL = CLEAN_INCIDENTS_CTE + """,
+w AS (SELECT ward, year, count(*) AS incident_count FROM clean WHERE ward IS NOT NULL GROUP BY ward, year)
+SELECT a.ward, a.year, a.incident_count, coalesce(p.incident_count, 0) AS prev_year_count,
+    CASE WHEN coalesce(p.incident_count, 0) > 0
+         THEN (a.incident_count - p.incident_count) / p.incident_count END AS yoy_change
+FROM w a LEFT JOIN w p ON p.ward = a.ward AND p.year = a.year - 1
+"""

@@ -239,6 +239,14 @@ def area_incident_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.area_incident_rates(clean_reports(spark, data_dir), tables.community_areas(spark, data_dir))
 
 
+def beat_shift_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.beat_shift_load(clean_reports(spark, data_dir))
+
+
+def ward_year_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.ward_year_trend(clean_reports(spark, data_dir))
+
+
 def hot_grid_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return spatial.hot_grid_cells(clean_reports(spark, data_dir))
 

@@ -64,6 +64,8 @@ MORE_CASES = [
     (batch.index_offense_share, trends.INDEX_OFFENSE_SHARE_SQL),
     (batch.inactive_code_usage, quality.INACTIVE_CODE_USAGE_SQL),
     (batch.district_boundary_mismatch, quality.DISTRICT_BOUNDARY_MISMATCH_SQL),
+    (batch.beat_shift_load, trends.BEAT_SHIFT_LOAD_SQL),
+    (batch.ward_year_trend, trends.WARD_YEAR_TREND_SQL),
 ]
 
 
