@@ -166,6 +166,32 @@ def district_boundary_mismatch(clean: DataFrame, areas: DataFrame) -> DataFrame:
     )
 
 
+def repeat_case_numbers(raw: DataFrame) -> DataFrame:
+    """Case numbers carried by more than one incident id: per case number,
+    the distinct incident ids, the rows and the first and last arrival.
+
+    Distinct ids are counted in two aggregation steps, (case, id) then case,
+    each with a map-side partial step, so no case's ids are gathered in one
+    place.
+    """
+    per_id = (
+        raw.where(F.col("case_number").isNotNull())
+        .groupBy("case_number", "incident_id")
+        .agg(
+            F.count(F.lit(1)).alias("_rows"),
+            F.min("ingested_at").alias("_first"),
+            F.max("ingested_at").alias("_last"),
+        )
+    )
+    per_case = per_id.groupBy("case_number").agg(
+        F.count(F.lit(1)).alias("incident_ids"),
+        F.sum("_rows").cast("bigint").alias("row_count"),
+        F.min("_first").alias("first_ingested_at"),
+        F.max("_last").alias("last_ingested_at"),
+    )
+    return per_case.where(F.col("incident_ids") >= 2)
+
+
 def _null_profile_sql() -> str:
     parts = []
     for f in INCIDENT_REPORTS.fields:
@@ -239,3 +265,11 @@ SELECT district, area_district, incident_count, share FROM (
     GROUP BY c.district, a.district)
 WHERE district <> area_district
 """
+
+REPEAT_CASE_NUMBERS_SQL = """
+SELECT case_number, count(DISTINCT incident_id) AS incident_ids, count(*) AS row_count,
+    timezone('UTC', min(ingested_at)) AS first_ingested_at,
+    timezone('UTC', max(ingested_at)) AS last_ingested_at
+FROM incident_reports WHERE case_number IS NOT NULL
+GROUP BY case_number HAVING count(DISTINCT incident_id) >= 2
+"""

@@ -194,6 +194,10 @@ def category_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.category_variants(clean_reports(spark, data_dir))
 
 
+def repeat_case_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.repeat_case_numbers(raw_reports(spark, data_dir))
+
+
 def inactive_code_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.inactive_code_usage(clean_reports(spark, data_dir), tables.offense_codes(spark, data_dir))
 

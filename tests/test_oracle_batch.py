@@ -66,6 +66,7 @@ MORE_CASES = [
     (batch.district_boundary_mismatch, quality.DISTRICT_BOUNDARY_MISMATCH_SQL),
     (batch.beat_shift_load, trends.BEAT_SHIFT_LOAD_SQL),
     (batch.ward_year_trend, trends.WARD_YEAR_TREND_SQL),
+    (batch.repeat_case_numbers, quality.REPEAT_CASE_NUMBERS_SQL),
 ]
 
 
