@@ -1,7 +1,6 @@
 """Streams survive a stop and restart and end where a batch job ends."""
 
 import math
-import os
 
 from pyspark.sql import functions as F
 
