@@ -271,7 +271,7 @@ def index_offense_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def _positioned_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean rows carrying their source position, so exact copies of a report
     are sampled independently."""
-    return clean_ops.clean_incidents(tables.with_source_position(raw_reports(spark, data_dir)))
+    return clean_reports(spark, data_dir, with_position=True)
 
 
 def sample_points(spark: SparkSession, data_dir: str) -> DataFrame:
