@@ -42,7 +42,7 @@ def stream_hourly_district_counts(
 ) -> DataFrame:
     root = work_path(spark, "hourly-counts")
     feed = _report_feed(spark, data_dir, root)
-    log, ckpt = f"{root}/counts-log", f"{root}/checkpoint"
+    log, ckpt = f"{root}/counts", f"{root}/checkpoint"
     if stop_after_batches is not None:
         jobs.hourly_district_counts_stream(spark, feed, log, ckpt, stop_after_batches=stop_after_batches)
     jobs.hourly_district_counts_stream(spark, feed, log, ckpt)
@@ -54,7 +54,7 @@ def stream_arrival_lateness(
 ) -> DataFrame:
     root = work_path(spark, "arrival-lateness")
     feed = _report_feed(spark, data_dir, root)
-    log, ckpt = f"{root}/lateness-log", f"{root}/checkpoint"
+    log, ckpt = f"{root}/lateness", f"{root}/checkpoint"
     if stop_after_batches is not None:
         jobs.arrival_lateness_stream(spark, feed, log, ckpt, stop_after_batches=stop_after_batches)
     jobs.arrival_lateness_stream(spark, feed, log, ckpt)

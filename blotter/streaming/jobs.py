@@ -22,7 +22,7 @@ from blotter.operators.clean import CLEAN_COLUMNS, CLEAN_INCIDENTS_CTE, clean_in
 from blotter.schema import INCIDENT_REPORTS, REPORT_CORRECTIONS
 from blotter.session import path_exists
 from blotter.streaming.feed import read_feed
-from blotter.streaming.sinks import read_log, replace_partitions, sum_log, write_batch
+from blotter.streaming.sinks import compact_totals, read_log, read_totals, replace_partitions, write_batch
 
 def run_stream(query: StreamingQuery, stop_after_batches: int | None = None, timeout_s: float = 3600) -> None:
     """Wait for an available-now query to finish, or stop it once
@@ -67,6 +67,15 @@ def ingest_stream(
     run_stream(_start(writer, checkpoint), stop_after_batches)
 
 
+# Batches between snapshots of a count stream's totals.
+COMPACT_EVERY = 4
+
+HOURLY_KEYS = ("district", "window_start")
+HOURLY_MEASURES = ("incident_count", "late_count")
+ARRIVAL_KEYS = ("arrival_day",)
+ARRIVAL_MEASURES = ("arrived", "clean", "late")
+
+
 def _clean_on_time(stream: DataFrame, late_days: int) -> DataFrame:
     return clean_incidents(stream).select(
         "district",
@@ -78,49 +87,54 @@ def _clean_on_time(stream: DataFrame, late_days: int) -> DataFrame:
 def hourly_district_counts_stream(
     spark: SparkSession,
     feed_glob: str,
-    log_path: str,
+    table_root: str,
     checkpoint: str,
     files_per_batch: int = 48,
     late_days: int = LATE_AFTER_DAYS,
     stop_after_batches: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> None:
     """Keep on-time and late counts per (district, hour window) current.
 
     A clean row is on time when it arrives within ``late_days`` of its
     occurrence, so the split is a property of the row and no watermark or
     aggregation state is needed: each batch's partial counts go to the batch
-    log, and :func:`hourly_district_counts` sums them.
+    log, every ``compact_every`` batches the totals are snapshotted, and
+    :func:`hourly_district_counts` reads snapshot plus later batches.
     """
     stream = read_feed(spark, feed_glob, INCIDENT_REPORTS, files_per_batch)
     rows = _clean_on_time(stream, late_days)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        partial = batch.groupBy("district", "window_start").agg(
+        partial = batch.groupBy(*HOURLY_KEYS).agg(
             F.count_if("_on_time").cast("bigint").alias("incident_count"),
             F.count_if(~F.col("_on_time")).cast("bigint").alias("late_count"),
         )
-        write_batch(partial, log_path, batch_id)
+        write_batch(partial, f"{table_root}/log", batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            compact_totals(batch.sparkSession, table_root, HOURLY_KEYS, HOURLY_MEASURES, batch_id)
 
     writer = rows.writeStream.foreachBatch(store)
     run_stream(_start(writer, checkpoint), stop_after_batches)
 
 
-def hourly_district_counts(spark: SparkSession, log_path: str) -> DataFrame:
-    """Current hourly counts per district from the stream's batch log."""
-    return sum_log(spark, log_path, ("district", "window_start"), ("incident_count", "late_count"))
+def hourly_district_counts(spark: SparkSession, table_root: str) -> DataFrame:
+    """Current hourly counts per district from the stream's stored totals."""
+    return read_totals(spark, table_root, HOURLY_KEYS, HOURLY_MEASURES)
 
 
 def arrival_lateness_stream(
     spark: SparkSession,
     feed_glob: str,
-    log_path: str,
+    table_root: str,
     checkpoint: str,
     files_per_batch: int = 48,
     late_days: int = LATE_AFTER_DAYS,
     stop_after_batches: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> None:
     """Per arrival day: rows arrived, rows kept by cleaning, late clean rows;
-    each batch's partial counts go to the batch log."""
+    each batch's partial counts go to the batch log, with periodic snapshots."""
     stream = read_feed(spark, feed_glob, INCIDENT_REPORTS, files_per_batch)
     occurred = parse_incident_time("occurred_at")
     is_clean = has_point() & occurred.isNotNull()
@@ -130,20 +144,22 @@ def arrival_lateness_stream(
     )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        partial = batch.groupBy("arrival_day").agg(
+        partial = batch.groupBy(*ARRIVAL_KEYS).agg(
             F.count(F.lit(1)).alias("arrived"),
             F.count_if("_clean").cast("bigint").alias("clean"),
             F.count_if("_late").cast("bigint").alias("late"),
         )
-        write_batch(partial, log_path, batch_id)
+        write_batch(partial, f"{table_root}/log", batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            compact_totals(batch.sparkSession, table_root, ARRIVAL_KEYS, ARRIVAL_MEASURES, batch_id)
 
     writer = rows.writeStream.foreachBatch(store)
     run_stream(_start(writer, checkpoint), stop_after_batches)
 
 
-def arrival_lateness(spark: SparkSession, log_path: str) -> DataFrame:
-    """Current per-day arrival counts from the stream's batch log."""
-    t = sum_log(spark, log_path, ("arrival_day",), ("arrived", "clean", "late"))
+def arrival_lateness(spark: SparkSession, table_root: str) -> DataFrame:
+    """Current per-day arrival counts from the stream's stored totals."""
+    t = read_totals(spark, table_root, ARRIVAL_KEYS, ARRIVAL_MEASURES)
     return t.withColumn("late_share", F.when(F.col("clean") > 0, F.col("late") / F.col("clean")))
 
 

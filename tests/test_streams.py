@@ -44,3 +44,25 @@ def test_corrections_stream_equals_batch(spark, sf0001):
     current = corrections.latest_reports(raw_reports(spark, sf0001))
     want = corrections.apply_corrections(current, tables.report_corrections(spark, sf0001))
     assert _rows(got) == _rows(want.select(*got.columns))
+
+
+def test_snapshot_plus_later_batches_equals_plain_sum(spark, scratch):
+    from blotter.streaming import sinks
+
+    root = f"{scratch}/totals"
+    # Made up for the test: small partial counts per batch, with a null key.
+    batches = [
+        [("a", 1), ("b", 2)],
+        [("a", 3), (None, 1)],
+        [("c", 5)],
+        [("a", 1), ("c", 1)],
+        [(None, 2)],
+    ]
+    for i, rows in enumerate(batches):
+        sinks.write_batch(spark.createDataFrame(rows, "k string, n bigint"), f"{root}/log", i)
+        if i in (1, 3):
+            sinks.compact_totals(spark, root, ("k",), ("n",), i)
+    sinks.compact_totals(spark, root, ("k",), ("n",), 1)  # a replayed compaction changes nothing
+    got = {r.k: r.n for r in sinks.read_totals(spark, root, ("k",), ("n",)).collect()}
+    plain = {r.k: r.n for r in sinks.sum_log(spark, f"{root}/log", ("k",), ("n",)).collect()}
+    assert got == plain == {"a": 5, "b": 2, "c": 6, None: 3}
