@@ -199,9 +199,10 @@ def corrections_upsert_stream(
 ) -> None:
     """Merge the corrections feed into the stored incident table batch by batch.
 
-    Each batch is folded per incident and stored in the net-effect log; then
-    every id block the batch touches is rebuilt from its base rows and the
-    merged net effects of that block (maxima over (changed_at,
+    Each batch is folded per incident and stored in the net-effect log,
+    partitioned by id block so later batches read only the blocks they
+    touch; then every id block the batch touches is rebuilt from its base
+    rows and the merged net effects of that block (maxima over (changed_at,
     correction_id), so a re-delivered or late correction cannot undo a later
     one). Both steps are idempotent, so a replayed batch changes nothing.
     """
@@ -214,7 +215,7 @@ def corrections_upsert_stream(
         touched = [r["id_block"] for r in fold.select("id_block").distinct().collect()]
         if not touched:
             return
-        write_batch(fold, net_log, batch_id)
+        write_batch(fold, net_log, batch_id, partition_by=("id_block",))
         in_touched = F.col("id_block").isin(touched)
         net = corr.merge_folds(read_log(session, net_log).where(in_touched).drop("batch"))
         base = session.read.parquet(base_path).where(in_touched)

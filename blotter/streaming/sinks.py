@@ -20,10 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_batch(batch: DataFrame, log_path: str, batch_id: int) -> None:
+def write_batch(batch: DataFrame, log_path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
     """Store one batch's rows as ``<log_path>/batch=<batch_id>``, replacing an
-    earlier attempt of the same batch."""
-    batch.write.mode("overwrite").parquet(f"{log_path.rstrip('/')}/batch={int(batch_id)}")
+    earlier attempt of the same batch; ``partition_by`` splits the folder
+    further, so readers can prune by those columns across all batches."""
+    writer = batch.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{log_path.rstrip('/')}/batch={int(batch_id)}")
 
 
 def read_log(spark: SparkSession, log_path: str) -> DataFrame:
