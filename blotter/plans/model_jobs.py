@@ -31,6 +31,7 @@ def train_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every feature row: probability of high risk, predicted label, final risk."""
     feats, model = _features_and_model(spark, data_dir)
     return risk_model.score(model, feats, PARAMS).select(
         "incident_id", "high_risk", "risk_score_raw", "probability", "prediction", "risk_score"
@@ -49,11 +50,13 @@ def train_score_incidents(spark: SparkSession, data_dir: str, out_path: str | No
 
 
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean decrease in impurity of each of the eight inputs, normalised."""
     _, model = _features_and_model(spark, data_dir)
     return risk_model.feature_importances(spark, model, PARAMS)
 
 
 def evaluate_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy and ROC AUC on training rows and on held-out rows (by incident)."""
     feats = materialize(feature_rows(spark, data_dir))
     return risk_model.evaluate(spark, feats, 0.2, PARAMS)
 

@@ -40,6 +40,7 @@ def incremental_ingest_restart(
 def stream_hourly_district_counts(
     spark: SparkSession, data_dir: str, stop_after_batches: int | None = None
 ) -> DataFrame:
+    """Stream the reports and keep on-time and late counts per district and hour."""
     root = work_path(spark, "hourly-counts")
     feed = _report_feed(spark, data_dir, root)
     log, ckpt = f"{root}/counts", f"{root}/checkpoint"
@@ -52,6 +53,7 @@ def stream_hourly_district_counts(
 def stream_arrival_lateness(
     spark: SparkSession, data_dir: str, stop_after_batches: int | None = None
 ) -> DataFrame:
+    """Stream the reports and keep arrivals, clean and late rows per arrival day."""
     root = work_path(spark, "arrival-lateness")
     feed = _report_feed(spark, data_dir, root)
     log, ckpt = f"{root}/lateness", f"{root}/checkpoint"
