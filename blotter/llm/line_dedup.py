@@ -102,10 +102,11 @@ def _document_units(break_hash: int):
 
 
 def repeated_units(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Units that occur more than once: ``id, start, size, kept``, in words.
+    """Units that occur more than once: ``id, start, size, again, earlier``.
 
-    The smallest id that holds a unit keeps its first occurrence there, and
-    ``kept`` is false for all others. Rows without an id keep what they have.
+    ``start`` and ``size`` count words. ``earlier`` tells that a smaller id
+    holds the unit too, ``again`` that this document does further up. Rows
+    without an id take no part.
     """
     marked = F.replace(F.col(text_col), F.lit("\n"), F.lit(f" {BREAK} "))
     rows = docs.select(F.col(id_col).cast("long").alias("id"), word_hashes(F.replace(marked, F.lit(BREAK), F.lit(f" {BREAK} "))).alias("hashes"))
@@ -114,7 +115,7 @@ def repeated_units(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     found = found.select("id", F.explode(F.arrays_zip("units", "starts", "sizes", "again")).alias("u"))
     found = found.select("id", F.col("u.units").alias("unit"), F.col("u.starts").alias("start"), F.col("u.sizes").alias("size"), F.col("u.again").alias("again"))
     first = found.groupBy("unit").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return found.join(first, "unit").select("id", "start", "size", (~F.col("again") & (F.col("id") == F.col("first"))).alias("kept"))
+    return found.join(first, "unit").select("id", "start", "size", "again", (F.col("id") > F.col("first")).alias("earlier"))
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -123,14 +124,14 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Adds ``removed``, the ranges of code points (end exclusive) that went, in
     terms of the original text. Words are compared after lower-casing A-Z and
     without regard to white space. Lines need ``LINE_WORDS`` words, and every
-    shared passage of ``WINDOW + SPACING - 1`` words or more is found. A word
-    goes if it is in a repeated unit and not in one that this document keeps.
-    All rows stay, also those left empty; null and empty texts don't change.
+    shared passage of ``WINDOW + SPACING - 1`` words or more is found. Words of
+    units that a smaller id holds go; those of units that only this document
+    repeats go but for their first occurrence. All rows stay, also those left empty; null and empty texts don't change.
     Rows that repeat an id are one document. An existing column ``removed`` is
     replaced.
     """
-    spans = repeated_units(docs, id_col, text_col).select("id", F.struct("start", "size", "kept").alias("unit"))
-    touched = spans.groupBy("id").agg(F.collect_set("unit").alias("units")).where(F.exists("units", lambda u: ~u["kept"]))
+    spans = repeated_units(docs, id_col, text_col).select("id", F.struct("start", "size", "again", "earlier").alias("unit"))
+    touched = spans.groupBy("id").agg(F.collect_set("unit").alias("units")).where(F.exists("units", lambda u: u["again"] | u["earlier"]))
     touched = stored(touched.withColumnRenamed("id", "unit_owner"), "repeats")
     joined = docs.drop("removed").join(broadcast_up_to(touched, 20_000), F.col(id_col) == F.col("unit_owner"), "left")
 
@@ -148,10 +149,13 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 def cut_words(text: str, marks: list[dict]) -> tuple[str, list[dict]]:
     """Remove the words of repeated units, each run with the space after it."""
     words = [match.span() for match in WORD.finditer(text)]
-    gone, safe = np.zeros(len(words) + 1, bool), np.zeros(len(words) + 1, bool)
+    earlier, again, first = np.zeros((3, len(words) + 1), bool)
     for mark in marks:
-        (safe if mark["kept"] else gone)[mark["start"] : mark["start"] + mark["size"]] = True
-    edges = np.flatnonzero(np.diff(np.concatenate([[False], gone & ~safe]).astype(np.int8)))
+        which = earlier if mark["earlier"] else again if mark["again"] else first
+        which[mark["start"] : mark["start"] + mark["size"]] = True
+    gone = earlier | again & ~first
+    gone[-1] = False
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], gone]).astype(np.int8)))
     removed, parts, done = [], [], 0
     for first, after in zip(edges[::2], edges[1::2]):
         start, end = words[first][0], words[after][0] if after < len(words) else len(text)
