@@ -25,6 +25,8 @@ BANDS, ROWS = 12, 3
 #: Of the hash functions' lowest bits, so many may differ in a pair worth an
 #: exact comparison: five standard deviations above the mean at 0.8.
 MOST_BITS_APART = 20
+#: Likeliest partners that each document is compared with first.
+TRIED = 3
 SKETCH = "id long, n_shingles long, set_a long, set_b long, bands array<long>, bits_a long, bits_b long"
 
 
@@ -107,10 +109,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     one row per input row: ``id, n_shingles, component_id, kept``, where the
     component is the smallest id reachable over links and ``kept`` marks it.
 
-    Equal sets are grouped first and compared once. In each table, documents
-    are compared with the smallest id that shares the key, best match first;
-    what is still apart after that is compared pair by pair, only between
-    different components. Null, empty and blank texts have no shingles and
+    Equal sets are grouped first and compared once. The documents that share a
+    table key are then held against one of them, another for each key, which
+    joins all but a few of those that belong together. What is still apart is
+    compared pair by pair, only between different components. Null, empty and blank texts have no shingles and
     link with nothing; a row without an id stays alone and is kept. Other
     columns are ignored. Rows that repeat an id are grouped by their texts.
     """
@@ -146,12 +148,16 @@ def _components(source: DataFrame, sets: DataFrame, least: int) -> DataFrame:
     keys = sets.select("id", F.slice("bands", 1, BANDS).alias("left"), F.slice("bands", BANDS + 1, BANDS).alias("right"))
     keys = keys.select("id", "right", F.explode("left").alias("l")).select("id", "l", F.explode("right").alias("r"))
     keys = keys.select("id", F.xxhash64("l", "r").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("id").alias("low"), F.count("*").alias("n")).where("n > 1")
-    members = stored(keys.join(shared.drop("n"), "key"), "table-members")
+    order = F.col("id").bitwiseXOR(F.col("key"))
+    shared = keys.groupBy("key").agg(F.min(order).alias("low"), F.count("*").alias("n")).where("n > 1")
+    shared = shared.select("key", F.col("low").bitwiseXOR(F.col("key")).alias("pivot"))
+    members = stored(keys.join(shared, "key"), "table-members")
 
     brief = sets.select("id", "n_shingles", "bits_a", "bits_b")
-    stars = _alike(members.where("id <> low").select("id", F.col("low").alias("other")).distinct(), brief, least)
-    best = stored(stars.groupBy("id").agg(F.min(F.struct("apart", "other")).alias("best")).select("id", "best.other"), "pairs")
+    pairs = members.where("id <> pivot").select(F.greatest("id", "pivot").alias("id"), F.least("id", "pivot").alias("other"))
+    stars = _alike(pairs.distinct(), brief, least).groupBy("id")
+    best = stars.agg(F.slice(F.sort_array(F.collect_list(F.struct("apart", "other"))), 1, TRIED).alias("best"))
+    best = stored(best.select("id", F.explode("best.other").alias("other")), "pairs")
     first = stored(_exact(source, best, least), "links")
 
     found = connected_components(first).withColumnRenamed("vertex", "id")
