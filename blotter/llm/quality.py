@@ -7,11 +7,10 @@ under the distribution of trusted documents than under that of the whole corpus.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.llm.storage import stored
-from blotter.llm.text import ascii_lower, words
+from blotter.llm.text import word_hashes, words
 
 #: Hash buckets of the two multinomials: their size on the driver is fixed.
 BUCKETS = 1 << 14
@@ -66,13 +65,21 @@ def base_metrics(text: Column) -> dict[str, Column]:
     }
 
 
-def buckets(text: Column) -> Column:
-    """The hash bucket of every word and of every pair of neighbouring words."""
-    def both(h: Column) -> Column:
-        pairs = F.transform(h, lambda x, i: F.pmod(F.xxhash64(x, F.get(h, i + 1)), F.lit(BUCKETS)).cast("int"))
-        return F.concat(F.transform(h, lambda x: F.pmod(x, F.lit(BUCKETS)).cast("int")), F.slice(pairs, 1, F.greatest(F.size(h) - 1, F.lit(0))))
+def bucket(*hashes: Column) -> Column:
+    """The bucket of a word hash, or of a pair of them."""
+    return (hashes[0] if len(hashes) == 1 else F.xxhash64(*hashes)).bitwiseAND(F.lit(BUCKETS - 1)).cast("int")
 
-    return let(F.transform(words(ascii_lower(text)), lambda w: F.xxhash64(w)), both)
+
+def buckets(hashes: Column) -> Column:
+    """The bucket of every word and of every word with the next one; the last
+    word pairs with the end of the text."""
+    return F.concat(F.transform(hashes, lambda h: bucket(h)), F.transform(hashes, lambda h, i: bucket(h, F.get(hashes, i + 1))))
+
+
+def mean_ratio(hashes: Column, ratios: Column) -> Column:
+    """The mean of the ratios of all ``buckets``; 0 for a text without words."""
+    each = F.transform(hashes, lambda h, i: F.get(ratios, bucket(h)) + F.get(ratios, bucket(h, F.get(hashes, i + 1))))
+    return F.aggregate(each, F.lit(0.0), lambda total, x: total + x) / F.greatest(2 * F.size(hashes), F.lit(1))
 
 
 def bucket_ratios(docs: DataFrame, trusted: DataFrame, id_col: str, text_col: str) -> list[float]:
@@ -83,7 +90,7 @@ def bucket_ratios(docs: DataFrame, trusted: DataFrame, id_col: str, text_col: st
     """
     sample = trusted.toDF("trusted_id").where("trusted_id is not null").distinct()
     sample = sample.orderBy(F.xxhash64("trusted_id"), "trusted_id").limit(TRUSTED)
-    rows = docs.select(F.col(id_col).alias("id"), buckets(F.col(text_col)).alias("buckets"))
+    rows = docs.select(F.col(id_col).alias("id"), let(word_hashes(F.col(text_col)), buckets).alias("buckets"))
     counts = (
         rows.join(F.broadcast(sample), F.col("id") == F.col("trusted_id"), "left")
         .select(F.col("trusted_id").isNotNull().cast("long").alias("trusted"), F.explode("buckets").alias("bucket"))
@@ -91,18 +98,13 @@ def bucket_ratios(docs: DataFrame, trusted: DataFrame, id_col: str, text_col: st
         .agg(F.count("*").alias("corpus"), F.sum("trusted").alias("trusted"))
     )
     every = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))
-    total = F.sum(F.col("corpus") + 1).over(_all()), F.sum(F.col("trusted") + 1).over(_all())
+    whole = Window.partitionBy(F.lit(0))
+    total = F.sum(F.col("corpus") + 1).over(whole), F.sum(F.col("trusted") + 1).over(whole)
     ratio = F.log(((F.col("trusted") + 1) / total[1]) / ((F.col("corpus") + 1) / total[0]))
     table = every.join(counts, "bucket", "left").na.fill(0).select("bucket", ratio.alias("ratio"))
     return [row.ratio for row in table.orderBy("bucket").collect()]
 
 
-def _all():
-    from pyspark.sql import Window
-
-    return Window.partitionBy(F.lit(0))
-
-
 def quality_rules(
     docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = LEAST_RATIO
 ) -> DataFrame:
@@ -124,7 +126,7 @@ def quality_rules(
         F.size(words(text)).cast("long").alias("n_words"),
         *(column.alias(name) for name, column in base_metrics(text).items()),
         let(F.transform(words(text), lambda w: F.xxhash64(w)), lambda h: repeated_words(h)).cast("long").alias("n_repeat_words"),
-        let(buckets(text), lambda b: F.aggregate(b, F.lit(0.0), lambda total, k: total + F.get(ratios, k)) / F.greatest(F.size(b), F.lit(1))).alias("ratio"),
+        let(word_hashes(text), lambda h: mean_ratio(h, ratios)).alias("ratio"),
     )
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return rows.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("ratio") >= least))

@@ -25,7 +25,7 @@ def ascii_lower(text: Column) -> Column:
 def words(text: Column) -> Column:
     """The words between runs of white space; none for a null or blank text."""
     trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(WHITE))
-    return F.filter(F.split(trimmed, WORD_GAP), lambda w: w != "")
+    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, WORD_GAP))
 
 
 def word_hashes(text: Column) -> Column:
