@@ -12,6 +12,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -25,15 +26,27 @@ PIECE = 256
 #: Windows that are balanced together, at most.
 BATCH_WINDOWS = 256
 END_ID = 1
-#: Encoded words that a task remembers before it starts anew: about 60 MB.
-REMEMBERED = 300_000
+#: Encoded words that a worker remembers before it starts anew: about 200 MB.
+REMEMBERED = 1_000_000
+#: ASCII and precomposed Latin letters, which normalising leaves as they are.
+PLAIN = re.compile("[!-~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0132-\u017f]+")
+#: The tokenizer's split of plain chunks.
+PRE_TOKEN = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\w\s]|_)+")
 #: Separators that Python splits at and the tokenizer doesn't.
 KEPT_SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 
+def byte_characters() -> dict[int, str]:
+    """The printable character that byte-level vocabularies use for each byte:
+    itself if printable, else the next free one from 256 on."""
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in shown]
+    return {**{b: chr(b) for b in shown}, **{b: chr(256 + i) for i, b in enumerate(hidden)}}
+
+
 class WordEncoder:
-    """Token ids of whole texts for a tokenizer whose pre-tokens never cross
-    white space, so each chunk between white space is encoded once."""
+    """Token ids of whole texts for a lower-casing tokenizer whose pre-tokens
+    never cross white space, so each chunk between white space is encoded once."""
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
@@ -41,25 +54,43 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-
-    def _ids(self, chunk: str) -> bytes:
-        ids = self.tokenizer.encode(chunk, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+        self.model = self.tokenizer.model
+        self.bytes = byte_characters()
+        self.chunks: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
+
+    def _chunk(self, chunk: str) -> bytes:
+        """Ids of one chunk. Latin letters take a short way past the
+        tokenizer's normaliser, which costs more than the merges."""
+        if not PLAIN.fullmatch(chunk):
+            return np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
+        found = []
+        for word in PRE_TOKEN.findall(chunk.lower()):
+            if (ids := self.words.get(word)) is None:
+                tokens = self.model.tokenize(word.encode().decode("latin-1").translate(self.bytes))
+                ids = self.words[word] = np.array([token.id for token in tokens], "<u4").tobytes()
+            found.append(ids)
+        return b"".join(found)
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
         odd = any(c in text for c in KEPT_SEPARATORS)
         chunks = re.findall(r"[^\x20\x09-\x0D]+", text) if odd else text.split()
-        known = self.known
-        new = [c for c in set(chunks) if c not in known]
-        if len(known) + len(new) > REMEMBERED:
-            known.clear()
-            new = list(set(chunks))
-        known.update((c, self._ids(c)) for c in new)
+        if len(self.chunks) + len(self.words) > REMEMBERED:
+            self.chunks.clear()
+            self.words.clear()
+        known = self.chunks
+        for chunk in set(chunks).difference(known):
+            known[chunk] = self._chunk(chunk)
         return b"".join(map(known.__getitem__, chunks))
 
 
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_file: str) -> WordEncoder:
+    """One encoder for all tasks that a Python worker runs."""
+    return WordEncoder(tokenizer_file)
+
+
 def balanced_windows(sizes: list[int], capacity: int = WINDOW) -> list[list[int]]:
     """Put pieces into as few windows as differencing can fill evenly.
 
@@ -123,7 +154,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordEncoder(tokenizer_file)
+        encoder = word_encoder(tokenizer_file)
         for batch in batches:
             for low in range(0, len(batch), 500):
                 part = batch.iloc[low : low + 500]
