@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from blotter.llm.text import MIX
 
 #: Documents that the model is trained on, at most.
-EXAMPLES = 6_000
+EXAMPLES = 3_000
 BUCKETS, WIDTH = 1 << 16, 16
 GRAMS = (2, 3, 4)
 EPOCHS, RATE = 4, 0.5
@@ -95,7 +95,7 @@ def fit_language(docs: DataFrame, text_col: str = "text", language_col: str = "l
     labelled = docs.select(F.col(id_col).alias("id"), F.col(language_col).alias("language"), F.col(text_col).alias("text"))
     labelled = labelled.where("language is not null and text is not null")
     chosen = labelled.select(F.xxhash64("id").alias("pick"), "id").distinct().orderBy("pick", "id").limit(examples)
-    sample = labelled.join(F.broadcast(chosen.select("id")), "id").toPandas().sort_values(["id", "text"], ignore_index=True)
+    sample = labelled.join(F.broadcast(chosen.select("id")), "id").toArrow().to_pandas().sort_values(["id", "text"], ignore_index=True)
     languages = sorted(sample["language"].unique())
     rows = [(b[x:y]) for _, b, o in subwords(sample["text"].tolist()) for x, y in zip(o[:-1], o[1:])]
     truth = sample["language"].map(languages.index).to_numpy(int)

@@ -123,7 +123,7 @@ def _most_frequent(words: DataFrame) -> pd.DataFrame:
         if held > FREQUENT:
             break
         least = row["step"]
-    return words.where(step >= least).toPandas() if least is not None else words.limit(0).toPandas()
+    return words.where(step >= least).toArrow().to_pandas() if least is not None else words.limit(0).toArrow().to_pandas()
 
 
 def _numbers(model: LanguageModel, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -173,7 +173,7 @@ def _add_pairs(model: LanguageModel, hashes: DataFrame) -> None:
 
     if blocks:
         dealt = pairs.mapInPandas(block_of, "pair int, n long, block long")
-        filled = dealt.groupBy("block").applyInPandas(fill, "block long, bits binary").toPandas().set_index("block")["bits"]
+        filled = dealt.groupBy("block").applyInPandas(fill, "block long, bits binary").toArrow().to_pandas().set_index("block")["bits"]
         empty = bytes(BLOCK_BITS // 8)
         model.bits = np.frombuffer(b"".join(filled.get(k, empty) for k in range(blocks)), np.uint8)
 

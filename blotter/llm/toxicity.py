@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Labelled documents that serve as examples, at most.
-EXAMPLES = 16_000
+EXAMPLES = 6_000
 #: Terms kept for the vectors at most, and the chi-square they need.
 TERMS, LEAST_CHI2 = 4_096, 80.0
 NEIGHBOURS, BLOCK = 15, 128
@@ -96,7 +96,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     sample = labels.toDF("labelled", "toxic").where("labelled is not null and toxic is not null").distinct()
     sample = F.broadcast(sample.orderBy(F.xxhash64("labelled"), "labelled", "toxic").limit(examples))
     rows = docs.select(F.col(id_col).alias("labelled"), F.col(text_col).alias("text")).join(sample, "labelled")
-    found = rows.select("labelled", "toxic", term_hashes(F.col("text")).alias("terms")).toPandas().sort_values("labelled", ignore_index=True)
+    found = rows.select("labelled", "toxic", term_hashes(F.col("text")).alias("terms")).toArrow().to_pandas().sort_values("labelled", ignore_index=True)
     toxic = found["toxic"].to_numpy(float)
     terms = _telling_terms(found["terms"], toxic)
     idf = _idf(docs, text_col, terms)
