@@ -114,7 +114,8 @@ def fit_field(docs: DataFrame, text_col: str = "text") -> dict[str, np.ndarray]:
 
     The pattern spans of all ``docs`` serve as labels. Counts of labels by word
     shape, of labels of neighbours, and of agreement between repeated words are
-    summed over the corpus; their number is fixed, whatever its size.
+    summed over the corpus; their number is fixed, whatever its size. A mention
+    that no pattern finds doesn't count against its labelled twin.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -125,7 +126,7 @@ def fit_field(docs: DataFrame, text_col: str = "text") -> dict[str, np.ndarray]:
                 chain, skips = _edges(text, words)
                 counts.update((0, _shape(text[a:b]), int(label)) for (a, b), label in zip(words, labels))
                 counts.update((1, int(labels[a]), int(labels[b])) for a, b in chain)
-                counts.update((2, int(labels[a]), int(labels[b])) for a, b in skips)
+                counts.update((2, int(labels[a]), int(labels[b])) for a, b in skips if bool(labels[a]) == bool(labels[b]))
         yield pd.DataFrame([(*key, n) for key, n in counts.items()], columns=["factor", "x", "y", "n"])
 
     rows = docs.select(F.col(text_col).alias("text")).where(F.col("text").rlike("[0-9@]"))

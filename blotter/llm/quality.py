@@ -86,7 +86,8 @@ def bucket_ratios(docs: DataFrame, trusted: DataFrame, id_col: str, text_col: st
     """Log ratio of trusted to corpus probability for each hash bucket.
 
     The corpus side counts every document; the trusted side counts those of
-    ``trusted`` (one column of ids), ``TRUSTED`` at most, picked by hash.
+    ``trusted`` (one column of ids), ``TRUSTED`` at most, picked by hash, and
+    leans towards the corpus where they are few.
     """
     sample = trusted.toDF("trusted_id").where("trusted_id is not null").distinct()
     sample = sample.orderBy(F.xxhash64("trusted_id"), "trusted_id").limit(TRUSTED)
@@ -99,8 +100,9 @@ def bucket_ratios(docs: DataFrame, trusted: DataFrame, id_col: str, text_col: st
     )
     every = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))
     whole = Window.partitionBy(F.lit(0))
-    total = F.sum(F.col("corpus") + 1).over(whole), F.sum(F.col("trusted") + 1).over(whole)
-    ratio = F.log(((F.col("trusted") + 1) / total[1]) / ((F.col("corpus") + 1) / total[0]))
+    share = (F.col("corpus") + 1) / F.sum(F.col("corpus") + 1).over(whole)
+    trusted_share = (F.col("trusted") + BUCKETS * share) / (F.sum("trusted").over(whole) + BUCKETS)
+    ratio = F.log(trusted_share / share)
     table = every.join(counts, "bucket", "left").na.fill(0).select("bucket", ratio.alias("ratio"))
     return [row.ratio for row in table.orderBy("bucket").collect()]
 
