@@ -8,6 +8,8 @@ order cannot change the outcome and applying a feed twice changes nothing.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -239,3 +241,53 @@ FROM d JOIN per_row USING (incident_id)
 JOIN ooo ON ooo.correction_id = d.correction_id AND ooo.incident_id = d.incident_id
 GROUP BY d.incident_id
 """
+
+
+#: Corrected values that can differ between two updates.
+CORRECTED_VALUES = ("arrest", "domestic", "category", "district")
+
+
+def late_correction_impact(reports: DataFrame, *feeds: DataFrame) -> DataFrame:
+    """How often applying corrections as they arrive would undo a later change.
+
+    A correction is late if one of the same incident that changed after it had
+    arrived before it. It undoes that one, if an update, by deleting the
+    incident or by carrying another value. Counted by year of arrival.
+    """
+    numbered = [feed.dropDuplicates(["correction_id"]).withColumn("feed", F.lit(i)) for i, feed in enumerate(feeds)]
+    every = functools.reduce(DataFrame.unionByName, numbered).withColumn("op", F.lower(F.btrim("op")))
+    every = every.where(F.col("op").isin("update", "delete")).join(reports.select("incident_id").distinct(), "incident_id", "left_semi")
+    point = F.when(F.col("latitude").isNotNull(), F.struct("latitude", "longitude"))
+    every = every.select("incident_id", "feed", "correction_id", "op", "changed_at", "received_at", *CORRECTED_VALUES, point.alias("point"))
+    newer = every.select("incident_id", *(F.col(c).alias(f"newer_{c}") for c in every.columns if c != "incident_id"))
+    met = every.join(newer, "incident_id").where("newer_changed_at > changed_at and newer_received_at < received_at")
+    other = functools.reduce(Column.__or__, [F.coalesce(F.col(c) != F.col(f"newer_{c}"), F.lit(False)) for c in CORRECTED_VALUES])
+    moved = F.col("point").isNotNull() & F.col("newer_point").isNotNull() & ~F.col("point").eqNullSafe(F.col("newer_point"))
+    undoes = (F.col("newer_op") == "update") & ((F.col("op") == "delete") | other | moved)
+    late = met.groupBy("feed", "correction_id").agg(F.max(undoes.cast("int")).alias("undoes"))
+    return (
+        every.join(late, ["feed", "correction_id"], "left")
+        .groupBy(F.year("received_at").alias("year"))
+        .agg(F.count("*").alias("corrections"), F.count("undoes").alias("late"), F.count_if(F.col("undoes") == 1).alias("undoing"))
+        .withColumn("undoing_share", F.col("undoing") / F.col("corrections"))
+    )
+
+
+LATE_CORRECTION_IMPACT_SQL = """
+WITH feeds AS (
+  SELECT DISTINCT 0 AS feed, * FROM report_corrections UNION ALL SELECT DISTINCT 1, * FROM field_corrections
+), c AS (
+  SELECT * REPLACE (lower(trim(op)) AS op) FROM feeds
+  WHERE lower(trim(op)) IN ('update', 'delete') AND incident_id IN (SELECT incident_id FROM incident_reports)
+), met AS (
+  SELECT e.feed, e.correction_id, max(coalesce(l.op = 'update' AND (e.op = 'delete' OR e.arrest <> l.arrest
+    OR e.domestic <> l.domestic OR e.category <> l.category OR e.district <> l.district
+    OR (e.latitude IS NOT NULL AND l.latitude IS NOT NULL AND (e.latitude IS DISTINCT FROM l.latitude
+      OR e.longitude IS DISTINCT FROM l.longitude))), false)) AS undoes
+  FROM c e JOIN c l ON e.incident_id = l.incident_id AND l.changed_at > e.changed_at AND l.received_at < e.received_at
+  GROUP BY ALL
+)
+SELECT year(received_at)::INT AS year, count(*) AS corrections, count(undoes) AS late,
+  count(*) FILTER (undoes) AS undoing, count(*) FILTER (undoes) / count(*) AS undoing_share
+FROM c LEFT JOIN met USING (feed, correction_id) GROUP BY 1
+"""

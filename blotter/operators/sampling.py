@@ -1,8 +1,8 @@
 """Repeatable random samples for maps.
 
-Every sample is keyed by a seeded hash of the row's values (``uniform01``), so
-it is the same on every run and under any partitioning, with no row passing
-through the driver. Rows equal in every hashed column share their number.
+Every sample is keyed by a seeded hash of the row's values and, among equal
+rows, of a copy number (``with_uniform``). It is the same on every run, in any
+folder and under any partitioning, and copies are drawn independently.
 """
 
 from __future__ import annotations
@@ -20,8 +20,14 @@ EXACT_SAMPLE_BUCKETS = 1 << 20
 
 
 def with_uniform(df: DataFrame, seed: int, cols: tuple[str, ...] | None = None) -> DataFrame:
-    cols = tuple(cols or df.columns)
-    return df.withColumn("_u", uniform01(seed, *cols))
+    """Add ``_u``, a repeatable uniform number in [0, 1) of each row's own.
+
+    Rows equal in ``cols`` are numbered 1 to n, so each gets its own number;
+    which copy gets which makes no difference.
+    """
+    row = F.xxhash64(*(F.col(f"`{c}`") for c in cols or df.columns))
+    copy = F.row_number().over(Window.partitionBy("_row").orderBy("_row"))
+    return df.withColumn("_row", row).withColumn("_u", uniform01(seed, "_row", copy)).drop("_row")
 
 
 def bernoulli_sample(df: DataFrame, fraction: float, seed: int = 42, cols: tuple[str, ...] | None = None) -> DataFrame:
@@ -77,12 +83,18 @@ def exact_fraction_sample(
 
 def sample_points(clean: DataFrame, fraction: float = 0.02, seed: int = 42) -> DataFrame:
     """Map points: each clean row kept with probability ``fraction``."""
-    return bernoulli_sample(clean, fraction, seed).select("latitude", "longitude")
+    return bernoulli_sample(_points(clean), fraction, seed, ("_values",)).select("latitude", "longitude")
 
 
 def yearly_point_frames(clean: DataFrame, fraction: float = 0.02, seed: int = 42) -> DataFrame:
     """One sample over all years, split into frames by year (long form)."""
-    return bernoulli_sample(clean, fraction, seed).select("year", "latitude", "longitude").orderBy("year")
+    points = bernoulli_sample(_points(clean), fraction, seed, ("_values",))
+    return points.select("year", "latitude", "longitude").orderBy("year")
+
+
+def _points(clean: DataFrame) -> DataFrame:
+    """Points with a hash of the whole row, so that only these are shuffled."""
+    return clean.select("year", "latitude", "longitude", F.xxhash64(*sorted(clean.columns)).alias("_values"))
 
 
 def risk_map_sample(predictions: DataFrame, fraction: float = 0.1, seed: int = 42) -> DataFrame:

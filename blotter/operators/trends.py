@@ -298,3 +298,29 @@ SELECT a.ward, a.year, a.incident_count, coalesce(p.incident_count, 0) AS prev_y
          THEN (a.incident_count - p.incident_count) / p.incident_count END AS yoy_change
 FROM w a LEFT JOIN w p ON p.ward = a.ward AND p.year = a.year - 1
 """
+
+
+def area_rates_by_year(clean: DataFrame, population: DataFrame) -> DataFrame:
+    """Incidents and residents of each area and year that either table names.
+
+    The newest estimate of an area-year with a population counts, and of those
+    published together the one of the greatest number. A rate is null where no
+    estimate or no resident is known.
+    """
+    counts = clean.where("area is not null").groupBy("area", "year").agg(F.count("*").alias("incident_count"))
+    newest = F.max(F.when(F.col("population").isNotNull(), F.struct("published_at", "estimate_id", "population")))
+    residents = population.where("area is not null").groupBy(F.col("area").cast("int").alias("area"), "year").agg(newest.alias("e"))
+    joined = counts.join(residents, ["area", "year"], "full").withColumn("population", F.col("e.population"))
+    count = F.coalesce("incident_count", F.lit(0))
+    rate = F.when(F.col("population") != 0, count * 1000 / F.col("population"))
+    return joined.select("area", "year", count.alias("incident_count"), "population", rate.alias("per_1000"))
+
+
+AREA_RATES_BY_YEAR_SQL = CLEAN_INCIDENTS_CTE + """
+, counts AS (SELECT area, year, count(*) AS n FROM clean WHERE area IS NOT NULL GROUP BY ALL),
+estimates AS (SELECT DISTINCT ON (area, year) area, year, population FROM area_population
+  ORDER BY area, year, population IS NULL, published_at DESC, estimate_id DESC)
+SELECT area::INT AS area, year, coalesce(n, 0) AS incident_count, population,
+  CASE WHEN population <> 0 THEN coalesce(n, 0) * 1000 / population END AS per_1000
+FROM counts FULL JOIN estimates USING (area, year)
+"""

@@ -308,20 +308,14 @@ def index_offense_share(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- samples for maps -------------------------------------------------------
 
 
-def _positioned_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean rows carrying their source position, so exact copies of a report
-    are sampled independently."""
-    return clean_reports(spark, data_dir, with_position=True)
-
-
 def sample_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 2% repeatable random sample of clean incident points for the map."""
-    return sampling.sample_points(_positioned_clean(spark, data_dir))
+    return sampling.sample_points(clean_reports(spark, data_dir))
 
 
 def yearly_point_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """One 2% point sample split into a frame per year, in year order."""
-    return sampling.yearly_point_frames(_positioned_clean(spark, data_dir))
+    return sampling.yearly_point_frames(clean_reports(spark, data_dir))
 
 
 # --- approximate ------------------------------------------------------------
@@ -370,3 +364,14 @@ def apply_report_corrections(spark: SparkSession, data_dir: str, table_root: str
     merged = corrections.apply_corrections(spark.read.parquet(f"{root}/v0"), tables.report_corrections(spark, data_dir))
     pq.write_parquet(merged, f"{root}/v1")
     return spark.read.parquet(f"{root}/v1")
+
+
+def late_correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year, late corrections that would have undone a later change."""
+    feeds = tables.report_corrections(spark, data_dir), tables.field_corrections(spark, data_dir)
+    return corrections.late_correction_impact(raw_reports(spark, data_dir), *feeds)
+
+
+def area_rates_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents per thousand residents for each community area and year."""
+    return trends.area_rates_by_year(clean_reports(spark, data_dir), tables.area_population(spark, data_dir))

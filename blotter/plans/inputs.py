@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators.clean import CLEAN_COLUMNS, clean_incidents
 from blotter.operators.features import incident_features
+from blotter.schema import INCIDENT_REPORTS
 from blotter.session import checkpoint_root, ensure_utc, input_fingerprint, path_exists
 from blotter.sources.parquet import write_parquet
 from blotter.sources import tables
@@ -22,19 +23,18 @@ def raw_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.incident_reports(spark, data_dir)
 
 
-def clean_reports(spark: SparkSession, data_dir: str, with_position: bool = False) -> DataFrame:
+def clean_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean incident table for the raw reports under ``data_dir``.
 
     Cleaning runs once per version of the raw input: the result is written as
     Parquet under the checkpoint directory, partitioned by year, and later
     jobs scan that table (with filter pushdown and year pruning) instead of
-    parsing the raw text again. ``with_position`` keeps each row's source
-    file and row position, which sampling uses to tell exact copies apart.
+    parsing the raw text again.
     """
     path = clean_table_path(spark, data_dir)
     if not path_exists(spark, f"{path}/_SUCCESS"):
         write_clean_table(spark, data_dir, path)
-    return read_clean_table(spark, path, with_position)
+    return read_clean_table(spark, path)
 
 
 def clean_table_path(spark: SparkSession, data_dir: str) -> str:
@@ -46,15 +46,15 @@ def clean_table_path(spark: SparkSession, data_dir: str) -> str:
 
 def write_clean_table(spark: SparkSession, data_dir: str, path: str) -> None:
     """Clean the raw reports and write them as Parquet partitioned by year,
-    replacing any earlier version at ``path``. Each row keeps the file and
-    row position it came from."""
-    raw = tables.with_source_position(raw_reports(spark, data_dir))
-    write_parquet(clean_incidents(raw), path, partition_by=("year",))
+    replacing any earlier version at ``path``."""
+    write_parquet(clean_incidents(raw_reports(spark, data_dir)), path, partition_by=("year",))
 
 
-def read_clean_table(spark: SparkSession, path: str, with_position: bool = False) -> DataFrame:
-    extra = ("_source_file", "_source_row") if with_position else ()
-    return spark.read.parquet(path).select(*CLEAN_COLUMNS, *extra)
+def read_clean_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read the clean table by its declared schema, so that a table without any
+    clean row, which has no files, reads as empty."""
+    schema = clean_incidents(spark.createDataFrame([], INCIDENT_REPORTS)).schema
+    return spark.read.schema(schema).parquet(path).select(*CLEAN_COLUMNS)
 
 
 def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -107,6 +107,7 @@ PREDICTIONS = StructType(
 TABLE_SCHEMAS = {
     "incident_reports": INCIDENT_REPORTS,
     "report_corrections": REPORT_CORRECTIONS,
+    "field_corrections": REPORT_CORRECTIONS,
     "offense_codes": OFFENSE_CODES,
     "community_areas": COMMUNITY_AREAS,
     "police_districts": POLICE_DISTRICTS,

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from blotter.schema import TABLE_SCHEMAS
 
@@ -45,15 +44,9 @@ def police_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "police_districts")
 
 
-def with_source_position(scan: DataFrame) -> DataFrame:
-    """Add the file and row position of each row of a Parquet scan.
+def field_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "field_corrections")
 
-    Together they identify a delivered row even among exact copies, and do
-    not depend on how the scan is split into partitions; sampling hashes use
-    them so that copies are drawn independently.
-    """
-    return scan.select(
-        "*",
-        F.col("_metadata.file_path").alias("_source_file"),
-        F.col("_metadata.row_index").alias("_source_row"),
-    )
+
+def area_population(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "area_population")

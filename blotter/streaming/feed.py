@@ -34,9 +34,14 @@ def stage_feed(df: DataFrame, arrival_col: str, landing_dir: str, files: int | N
 
 
 def read_feed(spark: SparkSession, glob: str, schema: StructType, files_per_batch: int) -> DataFrame:
-    """A file stream over the landing folders, ``files_per_batch`` files per micro-batch."""
+    """A file stream over the landing folders, ``files_per_batch`` files per micro-batch.
+
+    A file counts however old it is: by default, Spark skips those a week older
+    than the newest one it has seen.
+    """
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", "36500d")
         .parquet(glob)
     )

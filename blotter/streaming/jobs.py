@@ -24,16 +24,17 @@ from blotter.session import path_exists
 from blotter.streaming.feed import read_feed
 from blotter.streaming.sinks import compact_totals, read_log, read_totals, replace_partitions, write_batch
 
-def run_stream(query: StreamingQuery, stop_after_batches: int | None = None, timeout_s: float = 3600) -> None:
-    """Wait for an available-now query to finish, or stop it once
-    ``stop_after_batches`` batches have completed (to simulate a stop)."""
+
+def run_stream(query: StreamingQuery, stop_after_batches: int | None = None) -> None:
+    """Wait until an available-now query has read its whole feed, however long
+    that takes, or stop it once ``stop_after_batches`` batches have completed.
+    An error in the stream is raised here, so no caller reads a partial table."""
     if stop_after_batches is None:
-        query.awaitTermination(timeout_s)
+        query.awaitTermination()
         if query.exception():
             raise query.exception()
         return
-    deadline = time.time() + timeout_s
-    while query.isActive and time.time() < deadline:
+    while query.isActive:
         progress = query.lastProgress
         if progress and progress.get("batchId", -1) >= stop_after_batches - 1:
             break

@@ -12,6 +12,8 @@ import pandas as pd
 TABLES = (
     "incident_reports",
     "report_corrections",
+    "field_corrections",
+    "area_population",
     "offense_codes",
     "community_areas",
     "police_districts",

@@ -54,6 +54,8 @@ MORE_CASES = [
     (batch.monthly_area_trend, trends.MONTHLY_AREA_TREND_SQL),
     (batch.rolling_28day_district_counts, trends.ROLLING_28DAY_DISTRICT_COUNTS_SQL),
     (batch.repeat_block_incidents, trends.REPEAT_BLOCK_INCIDENTS_SQL),
+    (batch.late_correction_impact, corrections.LATE_CORRECTION_IMPACT_SQL),
+    (batch.area_rates_by_year, trends.AREA_RATES_BY_YEAR_SQL),
     (batch.area_incident_rates, trends.AREA_INCIDENT_RATES_SQL),
     (batch.hot_grid_cells, spatial.HOT_GRID_CELLS_SQL),
     (batch.dedupe_incident_reports, corrections.DEDUPE_INCIDENT_REPORTS_SQL),

@@ -12,7 +12,7 @@ from blotter.sources import tables
 
 @pytest.fixture(scope="module")
 def clean_rows(spark, sf001):
-    return clean.clean_incidents(tables.with_source_position(tables.incident_reports(spark, sf001)))
+    return clean.clean_incidents(tables.incident_reports(spark, sf001))
 
 
 def _rows(df):
@@ -78,3 +78,22 @@ def test_sample_mean_within_four_standard_errors(clean_rows, kind):
     mean, se = _mean_and_se(rows, "risk_score", k)
     got = sample.agg(F.avg("risk_score")).collect()[0][0]
     assert abs(got - mean) <= 4 * se
+
+
+def test_sample_ignores_folder_and_file_layout_and_splits_copies(spark, scratch):
+    """The same rows in other files give the same sample, and each copy of a
+    row is drawn on its own. The rows are made up for the test."""
+    rows = spark.range(6000).selectExpr("id div 3 AS k", "id div 3 * 0.5 AS v")
+    rows.repartition(3).write.parquet(f"{scratch}/a")
+    rows.orderBy(F.desc("v")).repartition(7).write.parquet(f"{scratch}/b")
+    drawn = [sampling.bernoulli_sample(spark.read.parquet(f"{scratch}/{d}"), 0.4).groupBy("k").count() for d in "ab"]
+    first, second = (dict(d.collect()) for d in drawn)
+    assert first == second
+    assert 0 < sum(n < 3 for n in first.values()) and 2200 < sum(first.values()) < 2600
+
+
+def test_clean_table_without_clean_rows_reads_as_empty(spark, scratch):
+    from blotter.schema import INCIDENT_REPORTS
+
+    spark.createDataFrame([], INCIDENT_REPORTS).write.parquet(f"{scratch}/incident_reports.parquet")
+    assert batch.counts_by_hour(spark, scratch).count() == 0
