@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.storage import broadcast_up_to, stored
+from blotter.llm.storage import stored
 from blotter.llm.text import flat_lists, list_array, mix, word_hashes
 
 #: Fewest words of a line that counts as a unit.
@@ -133,7 +133,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     spans = repeated_units(docs, id_col, text_col).select("id", F.struct("start", "size", "again", "earlier").alias("unit"))
     touched = spans.groupBy("id").agg(F.collect_set("unit").alias("units")).where(F.exists("units", lambda u: u["again"] | u["earlier"]))
     touched = stored(touched.withColumnRenamed("id", "unit_owner"), "repeats")
-    joined = docs.drop("removed").join(broadcast_up_to(touched, 20_000), F.col(id_col) == F.col("unit_owner"), "left")
+    joined = docs.drop("removed").join(touched, F.col(id_col) == F.col("unit_owner"), "left")
 
     @F.pandas_udf("text string, removed array<struct<start: int, end: int>>")
     def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
