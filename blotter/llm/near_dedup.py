@@ -27,6 +27,9 @@ BANDS, ROWS = 12, 3
 MOST_BITS_APART = 20
 #: Likeliest partners that each document is compared with first.
 TRIED = 3
+#: Documents that may be compared pair by pair for sharing one table key or one
+#: shingle; a larger group goes through bounds that rule most pairs out unseen.
+CROWD = 100
 SKETCH = "id long, n_shingles long, set_a long, set_b long, bands array<long>, bits_a long, bits_b long"
 
 
@@ -112,7 +115,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Equal sets are grouped first and compared once. The documents that share a
     table key are then held against one of them, another for each key, which
     joins all but a few of those that belong together. What is still apart is
-    compared pair by pair, only between different components. Null, empty and blank texts have no shingles and
+    compared pair by pair, only between different components; in crowded tables,
+    only pairs that their frequent and rare shingles leave a chance. Null, empty and blank texts have no shingles and
     link with nothing; a row without an id stays alone and is kept. Other
     columns are ignored. Rows that repeat an id are grouped by their texts.
     """
@@ -162,10 +166,13 @@ def _components(source: DataFrame, sets: DataFrame, least: int) -> DataFrame:
 
     found = connected_components(first).withColumnRenamed("vertex", "id")
     placed = members.join(found, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
-    open_keys = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    apart = stored(placed.join(open_keys.select("key"), "key"), "open-members")
-    a, b = apart.select("key", F.col("id").alias("a"), F.col("component").alias("c")), apart
-    rest = a.join(b, "key").where("c < component").select(F.greatest("id", "a").alias("id"), F.least("id", "a").alias("other"))
+    span = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
+    open_keys = span.where("low < high").select("key", (F.col("n") > CROWD).alias("crowded"))
+    apart = stored(placed.join(open_keys, "key"), "open-members")
+    rest = _between(apart.where("not crowded"), "key")
+    crowd = stored(apart.where("crowded").select("id", "component").distinct(), "crowd")
+    if not crowd.isEmpty():
+        rest = rest.union(_crowded_pairs(source, apart.where("crowded"), crowd, brief, least))
     rest = _alike(rest.distinct(), brief, least).select("id", "other").join(best, ["id", "other"], "left_anti")
     rest = stored(rest, "pairs")
     if rest.isEmpty():
@@ -174,6 +181,39 @@ def _components(source: DataFrame, sets: DataFrame, least: int) -> DataFrame:
     return connected_components(more).withColumnRenamed("vertex", "id")
 
 
+def _between(members: DataFrame, shared: str, condition: str = "true") -> DataFrame:
+    """Pairs of members of different components that share a value."""
+    pairs = members.alias("x").join(members.alias("y"), F.expr(f"x.{shared} = y.{shared} and x.component < y.component and {condition}"))
+    return pairs.select(F.greatest("x.id", "y.id").alias("id"), F.least("x.id", "y.id").alias("other"))
+
+
+def _crowded_pairs(source: DataFrame, members: DataFrame, crowd: DataFrame, brief: DataFrame, least: int) -> DataFrame:
+    """Pairs from crowded table keys, without those that can't link.
+
+    A shingle is frequent if more than ``CROWD`` documents of the crowd hold it.
+    Two documents either share a rare shingle, or have in common at most the
+    frequent shingles of the one with fewer. So the pairs that share a rare one
+    are taken from an index, and the others only if their frequent shingles
+    alone could reach the similarity asked for. No link is lost.
+    """
+    sets = _sets_of(source, crowd.withColumnRenamed("component", "other"))
+    held = stored(sets.select("id", F.col("other").alias("component"), F.explode("shingles").alias("shingle")), "crowd-shingles")
+    frequent = stored(held.groupBy("shingle").count().where(F.col("count") > CROWD).select("shingle"), "frequent-shingles")
+    frequent = broadcast_up_to(frequent)
+    rare = _between(held.join(frequent, "shingle", "left_anti"), "shingle")
+
+    common = held.join(frequent, "shingle", "left_semi").groupBy("id").agg(F.count("*").alias("common"))
+    sizes = stored(common.join(brief.select("id", "n_shingles"), "id"), "crowd-sizes")
+    able = members.join(broadcast_up_to(sizes), "id")
+    smallest = able.groupBy("key").agg(F.min("n_shingles").alias("smallest"))
+    able = able.join(smallest, "key").where((100 + least) * F.col("common") >= least * (F.col("n_shingles") + F.col("smallest")))
+    able = stored(able.select("key", "id", "component", "common", "n_shingles"), "able-members")
+    span = able.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    able = able.join(span.where("low < high").select("key"), "key")
+    reach = f"{100 + least} * least(x.common, y.common) >= {least} * (x.n_shingles + y.n_shingles)"
+    return rare.union(_between(able, "key", reach))
+
+
 def _alike(pairs: DataFrame, brief: DataFrame, least: int) -> DataFrame:
     """Drop the pairs whose set sizes or hash bits rule a link out."""
     other = brief.select(*(F.col(c).alias("other" if c == "id" else f"{c}2") for c in brief.columns))
@@ -188,16 +228,17 @@ def _alike(pairs: DataFrame, brief: DataFrame, least: int) -> DataFrame:
     )
 
 
-def _exact(source: DataFrame, pairs: DataFrame, least: int) -> DataFrame:
-    """The pairs that link by their full shingle sets, as ``a, b``."""
+def _sets_of(source: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The shingle sets of the wanted ids, beside their ``other`` column."""
+    texts = source.join(broadcast_up_to(wanted), "id")
+    rows = texts.select("id", "other", word_hashes(F.col("text")).alias("hashes"))
+    return rows.mapInArrow(_shingle_sets, "id long, other long, shingles array<long>")
 
-    def sets_of(wanted: DataFrame) -> DataFrame:
-        texts = source.join(broadcast_up_to(wanted), "id")
-        rows = texts.select("id", "other", word_hashes(F.col("text")).alias("hashes"))
-        return rows.mapInArrow(_shingle_sets, "id long, other long, shingles array<long>")
 
+def _exact(source: DataFrame, pairs: DataFrame, least: int) -> DataFrame:
+    """The pairs that link by their full shingle sets, as ``a, b``."""
     others = stored(pairs.select(F.col("other").alias("id")).distinct().withColumn("other", F.col("id")), "pairs")
-    both = sets_of(pairs).join(sets_of(others).select("other", F.col("shingles").alias("shingles2")), "other")
+    both = _sets_of(source, pairs).join(_sets_of(source, others).select("other", F.col("shingles").alias("shingles2")), "other")
     common = F.size(F.array_intersect("shingles", "shingles2"))
     union = F.size("shingles") + F.size("shingles2") - F.col("common")
     return (

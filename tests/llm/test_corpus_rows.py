@@ -28,7 +28,9 @@ def test_components_of_a_path_and_a_star(spark):
     assert found == {**{i: 1 for i in range(2, 41)}, **{i: 100 for i in range(101, 130)}}
 
 
-def test_near_duplicates_match_all_pairs(spark):
+@pytest.mark.parametrize("crowd", [100, 3])
+def test_near_duplicates_match_all_pairs(spark, monkeypatch, crowd):
+    monkeypatch.setattr(near_dedup, "CROWD", crowd)
     base = prose(1, 200)
     texts = [*ODD, " ".join(base), " ".join(base).upper()]
     for k in range(12):
