@@ -26,6 +26,10 @@ from blotter.operators.common import materialize
 from blotter.session import checkpoint_root, input_fingerprint, path_exists
 
 
+#: Training rows per partition, and the most partitions to deal them out to.
+ROWS_PER_PARTITION, MOST_PARTITIONS = 20_000, 10_000
+
+
 def risk_pipeline(params: ForestParams = ForestParams()) -> Pipeline:
     """Assembler (rows with a null or NaN input are skipped) and the forest.
 
@@ -50,15 +54,15 @@ def risk_pipeline(params: ForestParams = ForestParams()) -> Pipeline:
 def model_input(features: DataFrame, params: ForestParams = ForestParams()) -> DataFrame:
     """The columns the model reads, cast to double, checkpointed.
 
-    The forest's passes run one task per partition, so a narrow table with
-    fewer partitions than the cluster has cores is spread out first.
+    The forest draws its samples by partition and row position. Rows are
+    therefore dealt out by their values, into as many partitions as their
+    number asks for, and sorted there: equal rows give the same forest however
+    they were stored and however many cores there are.
     """
     cols = [F.col(c).cast("double").alias(c) for c in params.features]
     narrow = features.select(*cols, F.col(params.label).cast("double").alias(params.label))
-    cores = narrow.sparkSession.sparkContext.defaultParallelism
-    if narrow.rdd.getNumPartitions() < cores:
-        narrow = narrow.repartition(cores)
-    return materialize(narrow)
+    partitions = min(max(1, features.count() // ROWS_PER_PARTITION), MOST_PARTITIONS)
+    return materialize(narrow.repartition(partitions, *narrow.columns).sortWithinPartitions(*narrow.columns))
 
 
 def fit_risk_model(features: DataFrame, params: ForestParams = ForestParams()) -> PipelineModel:

@@ -62,11 +62,18 @@ def approx_risk_quantiles_by_district(predictions: DataFrame) -> DataFrame:
     )
 
 
+#: Groups of scan tasks whose frequent-items sketches are merged side by side.
+MERGE_GROUPS = 64
+
+
 def approx_top_blocks(clean: DataFrame, k: int = 20, tracked: int = TOP_K_TRACKED) -> DataFrame:
     """The k blocks (case and outer spaces ignored) with the most rows, from a
-    frequent-items sketch merged across partitions."""
-    keyed = clean.where(F.col("block").isNotNull()).select(block_key("block").alias("block_key"))
-    top = keyed.agg(F.expr(f"approx_top_k(block_key, {int(k)}, {int(tracked)})").alias("_top"))
+    frequent-items sketch. The tasks' sketches are merged in groups first, so
+    that the last task only merges one sketch for each group."""
+    keyed = clean.where(F.col("block").isNotNull()).select(block_key("block").alias("block_key"), (F.spark_partition_id() % MERGE_GROUPS).alias("part"))
+    parts = keyed.groupBy("part").agg(F.expr(f"approx_top_k_accumulate(block_key, {int(tracked)})").alias("sketch"))
+    merged = parts.agg(F.expr(f"approx_top_k_combine(sketch, {int(tracked)})").alias("sketch"))
+    top = merged.select(F.expr(f"approx_top_k_estimate(sketch, {int(k)})").alias("_top"))
     return (
         top.select(F.explode("_top").alias("_t"))
         .select(F.col("_t.item").alias("block_key"), F.col("_t.count").cast("bigint").alias("est_count"))

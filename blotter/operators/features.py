@@ -174,17 +174,18 @@ def area_risk_profile(features: DataFrame, areas: DataFrame) -> DataFrame:
 def hour_histogram(rows: DataFrame, bins: int = 24, col: str = "hour") -> DataFrame:
     """Equal-width histogram of ``col`` over its observed range.
 
-    The range comes from a one-row aggregate joined back to the rows; the
-    largest value falls in the last bin, and a single value in bin 1.
+    Rows are counted per value first, so that only the distinct values are
+    binned. The largest value falls in the last bin, and a single value in bin 1.
     """
-    stats = rows.agg(F.min(col).alias("_lo_v"), F.max(col).alias("_hi_v"))
+    counts = rows.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
+    stats = counts.agg(F.min(col).alias("_lo_v"), F.max(col).alias("_hi_v"))
     w = (F.col("_hi_v") - F.col("_lo_v")) / F.lit(float(bins))
     raw_bin = F.floor((F.col(col) - F.col("_lo_v")) / w) + F.lit(1)
     b = F.when(F.col("_hi_v") == F.col("_lo_v"), F.lit(1)).otherwise(F.least(raw_bin, F.lit(bins)))
-    binned = rows.select(col).crossJoin(F.broadcast(stats)).select(
-        b.cast("int").alias("bin"), F.col("_lo_v"), w.alias("_w")
+    binned = counts.crossJoin(F.broadcast(stats)).select(
+        b.cast("int").alias("bin"), F.col("_lo_v"), w.alias("_w"), "_n"
     )
-    return binned.groupBy("bin", "_lo_v", "_w").agg(F.count(F.lit(1)).alias("incident_count")).select(
+    return binned.groupBy("bin", "_lo_v", "_w").agg(F.sum("_n").alias("incident_count")).select(
         "bin",
         (F.col("_lo_v") + (F.col("bin") - F.lit(1)) * F.col("_w")).cast("double").alias("lo"),
         (F.col("_lo_v") + F.col("bin") * F.col("_w")).cast("double").alias("hi"),

@@ -15,44 +15,34 @@ from blotter.schema import INCIDENT_REPORTS
 def null_profile(raw: DataFrame) -> DataFrame:
     """Per column: rows, nulls, NaNs, blank texts and exact distinct values.
 
-    Each row is unpivoted into (column, value-as-text) pairs; the distinct
-    values are found by a grouped aggregation whose partial step removes
-    repeats before the shuffle, and a second, tiny aggregation counts them per
-    column. Doubles are normalised (-0.0 to 0.0) so their text is one value
+    One plain aggregate counts everything but the distinct values, and gives a
+    row for each column of an empty table too. For those, rows are unpivoted
+    into (column, value-as-text) pairs whose repeats are removed before the
+    shuffle. Doubles are normalised (-0.0 to 0.0) so their text is one value
     per number, and NaN is one value.
     """
-    pairs = []
+    cells, counts = [], []
     for f in raw.schema.fields:
-        c = F.col(f"`{f.name}`")
+        c, name = F.col(f"`{f.name}`"), F.lit(f.name).alias("column_name")
+        text, nan, blank = c.cast("string"), F.lit(False), F.lit(False)
         if isinstance(f.dataType, (DoubleType, FloatType)):
-            text = F.when(F.isnan(c), F.lit("NaN")).otherwise((c + F.lit(0.0)).cast("string"))
-            nan = F.isnan(c)
-        else:
-            text = c.cast("string")
-            nan = F.lit(False)
-        blank = is_blank(c) if isinstance(f.dataType, StringType) else F.lit(False)
-        pairs.append(
+            text, nan = F.when(F.isnan(c), F.lit("NaN")).otherwise((c + F.lit(0.0)).cast("string")), F.isnan(c)
+        if isinstance(f.dataType, StringType):
+            blank = is_blank(c)
+        cells.append(F.struct(name, text.alias("value")))
+        counts.append(
             F.struct(
-                F.lit(f.name).alias("column_name"),
-                text.alias("value"),
-                nan.alias("is_nan"),
-                blank.alias("is_blank"),
+                name,
+                F.count(F.lit(1)).alias("row_count"),
+                F.count_if(c.isNull()).alias("null_count"),
+                F.count_if(nan).alias("nan_count"),
+                F.count_if(blank).alias("blank_count"),
             )
         )
-    cells = raw.select(F.explode(F.array(*pairs)).alias("c")).select("c.*")
-    per_value = cells.groupBy("column_name", "value").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if("is_nan").alias("nan_n"),
-        F.count_if("is_blank").alias("blank_n"),
-    )
-    prof = per_value.groupBy("column_name").agg(
-        F.sum("n").cast("bigint").alias("row_count"),
-        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).cast("bigint").alias("null_count"),
-        F.sum("nan_n").cast("bigint").alias("nan_count"),
-        F.sum("blank_n").cast("bigint").alias("blank_count"),
-        F.count("value").cast("bigint").alias("distinct_count"),
-    )
-    return prof.select("column_name", "row_count", "null_count", "nan_count", "blank_count", "distinct_count")
+    profile = raw.agg(F.array(*counts).alias("c")).select(F.inline("c"))
+    values = raw.select(F.inline(F.array(*cells))).where("value is not null").distinct()
+    distinct = values.groupBy("column_name").agg(F.count("*").alias("distinct_count"))
+    return profile.join(distinct, "column_name", "left").withColumn("distinct_count", F.coalesce("distinct_count", F.lit(0)))
 
 
 def validate_reference_keys(

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators import clean as clean_ops
 from blotter.operators import approx, corrections, districts, features, quality, sampling, spatial, summaries, trends
+from blotter.operators.common import materialize
 from blotter.plans.inputs import (
     clean_reports,
     feature_rows,
@@ -125,7 +126,7 @@ def district_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def district_risk_report(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Rank districts by district risk, write the ranking as one ordered CSV
     file and show the first ten rows."""
-    ranking = districts.district_risk_ranking(clean_reports(spark, data_dir))
+    ranking = materialize(districts.district_risk_ranking(clean_reports(spark, data_dir)))
     path = out_path or work_path(spark, "district-risk")
     csv_io.write_single_csv(ranking, path)
     ranked = csv_io.read_csv_parts(spark, path, ranking.schema)

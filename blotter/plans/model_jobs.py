@@ -24,9 +24,14 @@ def _features_and_model(spark: SparkSession, data_dir: str):
     return feats, model
 
 
+def _stored_or_fitted(spark: SparkSession, data_dir: str):
+    """The forest alone: feature rows are computed only if none is stored."""
+    return risk_model.fitted_model(spark, feature_rows(spark, data_dir), table_path(data_dir, "incident_reports"), PARAMS)
+
+
 def train_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the forest on every feature row (kept for later jobs); one row per tree."""
-    _, model = _features_and_model(spark, data_dir)
+    model = _stored_or_fitted(spark, data_dir)
     return risk_model.tree_summary(spark, model)
 
 
@@ -51,7 +56,7 @@ def train_score_incidents(spark: SparkSession, data_dir: str, out_path: str | No
 
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean decrease in impurity of each of the eight inputs, normalised."""
-    _, model = _features_and_model(spark, data_dir)
+    model = _stored_or_fitted(spark, data_dir)
     return risk_model.feature_importances(spark, model, PARAMS)
 
 

@@ -17,7 +17,9 @@ from pyspark.sql.types import StructType, TimestampType
 # Timestamps in CSV: ISO 8601 with microseconds and the UTC offset.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# Values may span lines, so each file is read by one task: keep files small.
 _WRITE_OPTIONS = {
+    "maxRecordsPerFile": "1000000",
     "header": "true",
     "quote": '"',
     "escape": '"',

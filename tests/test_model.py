@@ -55,9 +55,10 @@ def test_single_label_scores_zero(spark, feats):
 
 def test_same_seed_same_forest(spark, feats):
     small = ForestParams(num_trees=5, max_depth=4, seed=3)
-    a = risk_model.tree_summary(spark, risk_model.fit_risk_model(feats, small)).collect()
-    b = risk_model.tree_summary(spark, risk_model.fit_risk_model(feats, small)).collect()
-    assert a == b
+    split = lambda model: risk_model.forest_of(model).toDebugString.split("\n", 1)[1]
+    a = split(risk_model.fit_risk_model(feats, small))
+    assert a == split(risk_model.fit_risk_model(feats, small))
+    assert a == split(risk_model.fit_risk_model(feats.repartition(5).orderBy(F.rand(1)), small))
 
 
 def test_evaluation_split_and_accuracy(spark, feats):

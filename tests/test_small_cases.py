@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.risk import district_label
 from blotter.functions.time import parse_incident_time
-from blotter.operators import clean, common, features, summaries
+from blotter.operators import clean, common, features, quality, summaries
 from blotter.session import ensure_utc
 from tests.golden import golden_raw
 
@@ -28,6 +28,14 @@ def test_single_hour_gives_one_bin_and_full_matrix(spark):
     assert None in by_district and by_district[None].h05 == 1 and by_district[None].h00 == 0
 
 
+def test_profile_counts_by_hand_and_of_no_rows(spark):
+    rows = spark.createDataFrame([("a", 0.0), ("a", -0.0), (" ", float("nan")), (None, None)], "t string, x double")
+    found = {r[0]: tuple(r[1:]) for r in quality.null_profile(rows).collect()}
+    assert found == {"t": (4, 1, 0, 1, 2), "x": (4, 1, 1, 0, 2)}
+    none = {r[0]: tuple(r[1:]) for r in quality.null_profile(rows.limit(0)).collect()}
+    assert none == {"t": (0,) * 5, "x": (0,) * 5}
+
+
 def test_matrix_rows_add_up(spark):
     ensure_utc(spark)
     rows = clean.clean_incidents(golden_raw(spark))
