@@ -172,7 +172,7 @@ def _components(source: DataFrame, sets: DataFrame, least: int) -> DataFrame:
     rest = _between(apart.where("not crowded"), "key")
     crowd = stored(apart.where("crowded").select("id", "component").distinct(), "crowd")
     if not crowd.isEmpty():
-        rest = rest.union(_crowded_pairs(source, apart.where("crowded"), crowd, brief, least))
+        rest = rest.union(_crowded_pairs(source, apart.where("crowded"), crowd, least))
     rest = _alike(rest.distinct(), brief, least).select("id", "other").join(best, ["id", "other"], "left_anti")
     rest = stored(rest, "pairs")
     if rest.isEmpty():
@@ -187,7 +187,7 @@ def _between(members: DataFrame, shared: str, condition: str = "true") -> DataFr
     return pairs.select(F.greatest("x.id", "y.id").alias("id"), F.least("x.id", "y.id").alias("other"))
 
 
-def _crowded_pairs(source: DataFrame, members: DataFrame, crowd: DataFrame, brief: DataFrame, least: int) -> DataFrame:
+def _crowded_pairs(source: DataFrame, members: DataFrame, crowd: DataFrame, least: int) -> DataFrame:
     """Pairs from crowded table keys, without those that can't link.
 
     A shingle is frequent if more than ``CROWD`` documents of the crowd hold it.
@@ -196,14 +196,16 @@ def _crowded_pairs(source: DataFrame, members: DataFrame, crowd: DataFrame, brie
     are taken from an index, and the others only if their frequent shingles
     alone could reach the similarity asked for. No link is lost.
     """
-    sets = _sets_of(source, crowd.withColumnRenamed("component", "other"))
-    held = stored(sets.select("id", F.col("other").alias("component"), F.explode("shingles").alias("shingle")), "crowd-shingles")
+    sets = _sets_of(source, crowd.withColumnRenamed("component", "other")).withColumnRenamed("other", "component")
+    sets = stored(sets.withColumn("text_no", F.monotonically_increasing_id()), "crowd-sets")
+    held = sets.select("id", "component", "text_no", F.explode("shingles").alias("shingle"))
     frequent = stored(held.groupBy("shingle").count().where(F.col("count") > CROWD).select("shingle"), "frequent-shingles")
-    frequent = broadcast_up_to(frequent)
-    rare = _between(held.join(frequent, "shingle", "left_anti"), "shingle")
+    rare = stored(held.join(broadcast_up_to(frequent), "shingle", "left_anti"), "rare-shingles")
 
-    common = held.join(frequent, "shingle", "left_semi").groupBy("id").agg(F.count("*").alias("common"))
-    sizes = stored(common.join(brief.select("id", "n_shingles"), "id"), "crowd-sizes")
+    texts = sets.select("id", "text_no", F.size("shingles").alias("size"))
+    texts = texts.join(rare.groupBy("text_no").agg(F.count("*").alias("rare")), "text_no", "left")
+    common = F.col("size") - F.coalesce("rare", F.lit(0))
+    sizes = stored(texts.groupBy("id").agg(F.max(common).alias("common"), F.min("size").alias("n_shingles")), "crowd-sizes")
     able = members.join(broadcast_up_to(sizes), "id")
     smallest = able.groupBy("key").agg(F.min("n_shingles").alias("smallest"))
     able = able.join(smallest, "key").where((100 + least) * F.col("common") >= least * (F.col("n_shingles") + F.col("smallest")))
@@ -211,7 +213,7 @@ def _crowded_pairs(source: DataFrame, members: DataFrame, crowd: DataFrame, brie
     span = able.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     able = able.join(span.where("low < high").select("key"), "key")
     reach = f"{100 + least} * least(x.common, y.common) >= {least} * (x.n_shingles + y.n_shingles)"
-    return rare.union(_between(able, "key", reach))
+    return _between(rare, "shingle").union(_between(able, "key", reach))
 
 
 def _alike(pairs: DataFrame, brief: DataFrame, least: int) -> DataFrame:
