@@ -197,12 +197,12 @@ def _crowded_pairs(source: DataFrame, members: DataFrame, crowd: DataFrame, leas
     alone could reach the similarity asked for. No link is lost.
     """
     sets = _sets_of(source, crowd.withColumnRenamed("component", "other")).withColumnRenamed("other", "component")
-    sets = stored(sets.withColumn("text_no", F.monotonically_increasing_id()), "crowd-sets")
-    held = sets.select("id", "component", "text_no", F.explode("shingles").alias("shingle"))
+    sets = sets.withColumn("text_no", F.monotonically_increasing_id())
+    held = stored(sets.select("id", "component", "text_no", F.explode("shingles").alias("shingle")), "crowd-shingles")
     frequent = stored(held.groupBy("shingle").count().where(F.col("count") > CROWD).select("shingle"), "frequent-shingles")
     rare = stored(held.join(broadcast_up_to(frequent), "shingle", "left_anti"), "rare-shingles")
 
-    texts = sets.select("id", "text_no", F.size("shingles").alias("size"))
+    texts = held.groupBy("text_no").agg(F.min("id").alias("id"), F.count("*").alias("size"))
     texts = texts.join(rare.groupBy("text_no").agg(F.count("*").alias("rare")), "text_no", "left")
     common = F.col("size") - F.coalesce("rare", F.lit(0))
     sizes = stored(texts.groupBy("id").agg(F.max(common).alias("common"), F.min("size").alias("n_shingles")), "crowd-sizes")
