@@ -25,6 +25,9 @@ BANDS, ROWS = 12, 3
 #: Of the hash functions' lowest bits, so many may differ in a pair worth an
 #: exact comparison: five standard deviations above the mean at 0.8.
 MOST_BITS_APART = 20
+#: Orders of the ids by which table keys choose their pivots. Keys with the same
+#: members then share few pivots, however many tables they come from.
+ORDERS = 4
 #: Likeliest partners that each document is compared with first.
 TRIED = 3
 #: Documents that may be compared pair by pair for sharing one table key or one
@@ -113,8 +116,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     component is the smallest id reachable over links and ``kept`` marks it.
 
     Equal sets are grouped first and compared once. The documents that share a
-    table key are then held against one of them, another for each key, which
-    joins all but a few of those that belong together. What is still apart is
+    table key are then held against one of them, by one of ``ORDERS`` orders of the
+    ids, which joins most of those that belong together. What is still apart is
     compared pair by pair, only between different components; in crowded tables,
     only pairs that their frequent and rare shingles leave a chance. Null, empty and blank texts have no shingles and
     link with nothing; a row without an id stays alone and is kept. Other
@@ -152,33 +155,48 @@ def _components(source: DataFrame, sets: DataFrame, least: int) -> DataFrame:
     keys = sets.select("id", F.slice("bands", 1, BANDS).alias("left"), F.slice("bands", BANDS + 1, BANDS).alias("right"))
     keys = keys.select("id", "right", F.explode("left").alias("l")).select("id", "l", F.explode("right").alias("r"))
     keys = keys.select("id", F.xxhash64("l", "r").alias("key"))
-    order = F.col("id").bitwiseXOR(F.col("key"))
-    shared = keys.groupBy("key").agg(F.min(order).alias("low"), F.count("*").alias("n")).where("n > 1")
-    shared = shared.select("key", F.col("low").bitwiseXOR(F.col("key")).alias("pivot"))
-    members = stored(keys.join(shared, "key"), "table-members")
+    members = stored(keys.join(_pivots(keys), "key"), "table-members")
 
     brief = sets.select("id", "n_shingles", "bits_a", "bits_b")
-    pairs = members.where("id <> pivot").select(F.greatest("id", "pivot").alias("id"), F.least("id", "pivot").alias("other"))
-    stars = _alike(pairs.distinct(), brief, least).groupBy("id")
-    best = stars.agg(F.slice(F.sort_array(F.collect_list(F.struct("apart", "other"))), 1, TRIED).alias("best"))
-    best = stored(best.select("id", F.explode("best.other").alias("other")), "pairs")
-    first = stored(_exact(source, best, least), "links")
-
-    found = connected_components(first).withColumnRenamed("vertex", "id")
-    placed = members.join(found, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
-    span = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
-    open_keys = span.where("low < high").select("key", (F.col("n") > CROWD).alias("crowded"))
-    apart = stored(placed.join(open_keys, "key"), "open-members")
+    tried = _likeliest(members.where("id <> pivot"), brief, least)
+    links = stored(_exact(source, tried, least), "links")
+    found, apart = _still_apart(members, links)
     rest = _between(apart.where("not crowded"), "key")
     crowd = stored(apart.where("crowded").select("id", "component").distinct(), "crowd")
     if not crowd.isEmpty():
         rest = rest.union(_crowded_pairs(source, apart.where("crowded"), crowd, least))
-    rest = _alike(rest.distinct(), brief, least).select("id", "other").join(best, ["id", "other"], "left_anti")
+    rest = _alike(rest.distinct(), brief, least).select("id", "other").join(tried, ["id", "other"], "left_anti")
     rest = stored(rest, "pairs")
     if rest.isEmpty():
         return found
-    more = first.union(_exact(source, rest, least))
-    return connected_components(more).withColumnRenamed("vertex", "id")
+    return connected_components(links.union(_exact(source, rest, least))).withColumnRenamed("vertex", "id")
+
+
+def _pivots(members: DataFrame) -> DataFrame:
+    """``key, pivot`` for each key of two members or more: the member that comes
+    first in the key's order of the ids, one of ``ORDERS``."""
+    order = F.xxhash64(F.pmod("key", F.lit(ORDERS)))
+    first = members.groupBy("key").agg(F.min(F.col("id").bitwiseXOR(order)).alias("low"), F.count("*").alias("n"))
+    return first.where("n > 1").select("key", F.col("low").bitwiseXOR(order).alias("pivot"))
+
+
+def _likeliest(pairs: DataFrame, brief: DataFrame, least: int) -> DataFrame:
+    """The ``TRIED`` pivots most like each document, as ``id, other`` with the
+    larger id first."""
+    best = F.slice(F.sort_array(F.collect_list(F.struct("apart", "other"))), 1, TRIED)
+    stars = _alike(pairs.select("id", F.col("pivot").alias("other")).distinct(), brief, least).groupBy("id").agg(best.alias("best"))
+    chosen = stars.select("id", F.explode("best.other").alias("other"))
+    return stored(chosen.select(F.greatest("id", "other").alias("id"), F.least("id", "other").alias("other")).distinct(), "pairs")
+
+
+def _still_apart(members: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The components of the links, and the members of the keys that still hold
+    more than one, with a mark where they are more than ``CROWD``."""
+    found = connected_components(links).withColumnRenamed("vertex", "id")
+    placed = members.select("key", "id").join(found, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
+    span = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
+    open_keys = span.where("low < high").select("key", (F.col("n") > CROWD).alias("crowded"))
+    return found, stored(placed.join(open_keys, "key"), "open-members")
 
 
 def _between(members: DataFrame, shared: str, condition: str = "true") -> DataFrame:
