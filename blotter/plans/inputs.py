@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators.clean import CLEAN_COLUMNS, clean_incidents
 from blotter.operators.features import incident_features
-from blotter.schema import INCIDENT_REPORTS
+from blotter.schema import EXPORT_HEADERS, INCIDENT_REPORTS
 from blotter.session import checkpoint_root, ensure_utc, input_fingerprint, path_exists
 from blotter.sources.parquet import write_parquet
 from blotter.sources import tables
+from blotter.sources.csv import read_csv_parts
 
 
 def prepare(spark: SparkSession) -> None:
@@ -50,6 +51,19 @@ def write_clean_table(spark: SparkSession, data_dir: str, path: str) -> None:
     write_parquet(clean_incidents(raw_reports(spark, data_dir)), path, partition_by=("year",))
 
 
+def ingest_csv_export(spark: SparkSession, csv_path: str, table_path: str) -> DataFrame:
+    """Clean the city's CSV export and return the table stored at ``table_path``.
+
+    ``csv_path`` holds files with the export's own headers, all of which must
+    be there. The clean table replaces any earlier version and is partitioned
+    by year; the export has no arrival time, so ``ingested_at`` is null.
+    """
+    prepare(spark)
+    raw = read_csv_parts(spark, csv_path, INCIDENT_REPORTS, EXPORT_HEADERS, required=EXPORT_HEADERS)
+    write_parquet(clean_incidents(raw), table_path, partition_by=("year",))
+    return read_clean_table(spark, table_path)
+
+
 def read_clean_table(spark: SparkSession, path: str) -> DataFrame:
     """Read the clean table by its declared schema, so that a table without any
     clean row, which has no files, reads as empty."""

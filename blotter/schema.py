@@ -44,6 +44,29 @@ INCIDENT_REPORTS = StructType(
 
 RAW_COLUMNS = tuple(f.name for f in INCIDENT_REPORTS.fields)
 
+# Headers of the city's public CSV export, by column of the incident reports.
+EXPORT_HEADERS = {
+    "incident_id": "ID",
+    "case_number": "Case Number",
+    "occurred_at": "Date",
+    "block": "Block",
+    "iucr": "IUCR",
+    "category": "Primary Type",
+    "description": "Description",
+    "location_description": "Location Description",
+    "arrest": "Arrest",
+    "domestic": "Domestic",
+    "beat": "Beat",
+    "district": "District",
+    "ward": "Ward",
+    "area": "Community Area",
+    "fbi_code": "FBI Code",
+    "year": "Year",
+    "updated_on": "Updated On",
+    "latitude": "Latitude",
+    "longitude": "Longitude",
+}
+
 REPORT_CORRECTIONS = StructType(
     [
         StructField("correction_id", LongType()),

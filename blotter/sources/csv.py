@@ -10,6 +10,8 @@ or carry extra columns still load correctly.
 
 from __future__ import annotations
 
+from collections.abc import Collection, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
@@ -36,6 +38,8 @@ _READ_OPTIONS = {
     "inferSchema": "false",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    # Only a missing value is null; a quoted empty one stays empty text.
+    "nullValue": "\x00",
     "pathGlobFilter": "*.csv",
     "mode": "PERMISSIVE",
 }
@@ -55,20 +59,31 @@ def write_single_csv(df: DataFrame, path: str) -> None:
     df.coalesce(1).write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
 
 
-def read_csv_parts(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv_parts(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    headers: Mapping[str, str] | None = None,
+    required: Collection[str] = (),
+) -> DataFrame:
     """Read every ``*.csv`` part under ``path`` as one table with declared types.
 
-    Columns are matched by header name; a declared column missing from the
-    files reads as null. Repeated rows are kept.
+    Columns are matched by header name; ``headers`` gives the header of each
+    column that the files name otherwise. A declared column missing from the
+    files reads as null, or raises ``ValueError`` if it is ``required``.
+    Repeated rows are kept.
     """
     text = spark.read.options(**_READ_OPTIONS).csv(path)
-    present = set(text.columns)
+    names = {field.name: (headers or {}).get(field.name, field.name) for field in schema.fields}
+    missing = [names[column] for column in required if names[column] not in text.columns]
+    if missing:
+        raise ValueError(f"no column {', '.join(missing)} in the CSV files of {path}")
     cols = []
     for field in schema.fields:
-        if field.name not in present:
+        if names[field.name] not in text.columns:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
             continue
-        src = F.col(f"`{field.name}`")
+        src = F.col(f"`{names[field.name]}`")
         if isinstance(field.dataType, TimestampType):
             typed = F.coalesce(
                 F.try_to_timestamp(src, F.lit(CSV_TIMESTAMP_FORMAT)), src.try_cast(field.dataType)

@@ -3,7 +3,10 @@
 import math
 import os
 
-from blotter.schema import PREDICTIONS
+import pytest
+
+from blotter.plans.inputs import ingest_csv_export
+from blotter.schema import EXPORT_HEADERS, PREDICTIONS
 from blotter.sources import csv as csv_io
 
 # Made up for the tests: awkward category text on invented rows.
@@ -15,6 +18,8 @@ AWKWARD = [
     (math.nan, -87.6, 0.5, "NAN POINT", 5, 5),
     (41.8, -87.6, 0.5, "THEFT", 5, 5),
     (41.8, -87.6, 0.5, "THEFT", 5, 5),
+    (41.8, -87.6, 0.5, "", 5, 6),
+    (41.8, -87.6, 0.5, None, 5, 7),
 ]
 
 
@@ -54,3 +59,26 @@ def test_single_csv_keeps_order(spark, scratch):
         lines = fh.read().splitlines()
     assert lines[0] == "id,k"
     assert [tuple(map(int, x.split(","))) for x in lines[1:]] == [(r.id, r.k) for r in df.collect()]
+
+
+# Invented reports: one clean, one without a point, one with a broken date.
+EXPORT = """
+7,HX1,01/02/2015 11:30:00 PM,0000X W OAK ST,0820,THEFT,"$500, AND UNDER",STREET,true,false,1832,018,42,8,06,2015,01/09/2015 03:40:00 PM,41.9,-87.63
+8,HX2,01/02/2015 11:30:00 PM,0000X W OAK ST,0820,THEFT,OVER,STREET,true,false,1832,018,42,8,06,2015,01/09/2015 03:40:00 PM,,
+9,HX3,2015-01-02,0000X W OAK ST,0820,THEFT,OVER,STREET,true,false,1832,018,42,8,06,2015,01/09/2015 03:40:00 PM,41.9,-87.63
+"""
+
+
+def test_csv_export_becomes_a_clean_table(spark, tmp_path):
+    (tmp_path / "export.csv").write_text(",".join(EXPORT_HEADERS.values()) + EXPORT)
+    for _ in range(2):
+        clean = ingest_csv_export(spark, str(tmp_path / "export.csv"), str(tmp_path / "clean"))
+        [row] = clean.collect()
+    assert (row.incident_id, row.category, row.district, row.area, row.arrest) == (7, "THEFT", 18, 8, 1)
+    assert (row.year, row.month, row.hour, row.latitude) == (2015, 1, 23, 41.9)
+
+
+def test_csv_export_without_a_column_is_refused(spark, tmp_path):
+    (tmp_path / "export.csv").write_text(",".join(EXPORT_HEADERS.values()).replace("Primary Type", "Kind") + EXPORT)
+    with pytest.raises(ValueError, match="Primary Type"):
+        ingest_csv_export(spark, str(tmp_path / "export.csv"), str(tmp_path / "clean"))
