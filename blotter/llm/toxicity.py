@@ -1,14 +1,13 @@
 """Toxicity of documents by votes of their nearest labelled examples.
 
-Documents are TF-IDF vectors over the terms that tell the two labels apart. An
-inverted index holds the examples in blocks, with each term's largest weight per
-block: blocks whose bound can't reach the nearest examples found are skipped, and
-the neighbours are exactly those of a full comparison.
+Documents are TF-IDF vectors over all terms of the examples. Each term also counts
+by how unevenly the two labels hold it, so that a rare toxic word outweighs the
+subject of a text. The neighbours are exactly those of a full comparison.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,9 +17,14 @@ from pyspark.sql import functions as F
 
 #: Labelled documents that serve as examples, at most.
 EXAMPLES = 6_000
-#: Terms kept for the vectors at most, and the chi-square they need.
-TERMS, LEAST_CHI2 = 4_096, 80.0
-NEIGHBOURS, BLOCK = 15, 128
+NEIGHBOURS = 15
+#: Documents added to each term's count when its labels are compared, so that
+#: words of a single example don't weigh most.
+SMOOTHING = 3
+#: Terms that more than one in so many examples hold are compared as full rows.
+COMMON = 12
+#: Documents compared with all examples at once.
+TOGETHER = 32
 #: Weight of the share of toxic examples in each vote.
 PRIOR_WEIGHT = 0.5
 
@@ -33,50 +37,49 @@ def term_hashes(text: Column) -> Column:
 
 @dataclass
 class ToxicityModel:
-    """Examples by term: postings ``rows``/``weights`` from ``starts[t, b]`` to
-    ``starts[t, b + 1]`` are those of term t in block b, ``tops[t, b]`` is the
-    largest weight there."""
+    """Examples by term: ``rows`` and ``weights`` from ``starts[t]`` to
+    ``starts[t + 1]`` are those of term t. A common term has its weights in all
+    examples in row ``place[t]`` of ``full`` instead; others have place -1."""
 
     terms: np.ndarray
-    idf: np.ndarray
+    scale: np.ndarray
+    starts: np.ndarray
     rows: np.ndarray
     weights: np.ndarray
-    starts: np.ndarray
-    tops: np.ndarray
+    place: np.ndarray
+    full: np.ndarray
     toxic: np.ndarray
     ids: np.ndarray
     prior: float
     slope: float = 1.0
     shift: float = 0.0
 
-    def vector(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Indices and unit-length TF-IDF weights of the known terms."""
-        at = np.searchsorted(self.terms, hashes)
-        at = at[self.terms[np.minimum(at, len(self.terms) - 1)] == hashes] if len(self.terms) else at[:0]
-        terms, counts = np.unique(at, return_counts=True)
-        weights = (1 + np.log(counts)) * self.idf[terms]
-        return terms, weights / (np.sqrt((weights**2).sum()) or 1.0)
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, besides: int = -1, count: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
-        """The examples of largest cosine above 0, without example ``besides``;
-        of equal ones those that come first."""
-        best_rows, best = np.zeros(0, np.int64), np.zeros(0)
-        if not len(terms):
-            return best_rows, best
-        bounds = weights @ self.tops[terms]
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(best) == count and bounds[block] < best[-1] - 1e-9:
-                break
-            sums = np.zeros(BLOCK)
-            for term, weight in zip(terms, weights):
-                part = slice(self.starts[term, block], self.starts[term, block + 1])
-                sums[self.rows[part] - block * BLOCK] += weight * self.weights[part]
-            found = np.flatnonzero(sums > 0)
-            rows, scores = np.append(best_rows, found + block * BLOCK), np.append(best, sums[found])
-            scores, rows = scores[rows != besides], rows[rows != besides]
-            order = np.lexsort((rows, -scores.round(9)))[:count]
-            best_rows, best = rows[order], scores[order]
-        return best_rows, best
+    def vectors(self, docs: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Document, index and weight of every known term, each document's
+        weights being of unit length."""
+        doc, at = _positions(self.terms, docs)
+        cells, counts = np.unique(doc * len(self.terms) + at, return_counts=True)
+        doc, term = np.divmod(cells, max(len(self.terms), 1))
+        weights = (1 + np.log(counts)) * self.scale[term]
+        return doc, term, weights / np.sqrt(np.bincount(doc, weights**2, len(docs)))[doc]
+
+    def nearest(self, docs: Sequence[np.ndarray], besides: int | None = None) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each document the examples of largest cosine above 0, of equal
+        ones those that come first. With ``besides``, the documents are the
+        examples from that one on, and none is its own neighbour."""
+        doc, term, weight = self.vectors(docs)
+        common = self.place[term] >= 0
+        queries = np.zeros((len(docs), len(self.full)), np.float32)
+        queries[doc[common], self.place[term[common]]] = weight[common]
+        doc, term, weight = doc[~common], term[~common], weight[~common]
+        sizes = self.starts[term + 1] - self.starts[term]
+        at = np.arange(sizes.sum()) + np.repeat(self.starts[term] - np.cumsum(sizes) + sizes, sizes)
+        cells = np.repeat(doc * len(self.toxic), sizes) + self.rows[at]
+        sums = np.bincount(cells, np.repeat(weight, sizes) * self.weights[at], len(docs) * len(self.toxic))
+        cosines = sums.reshape(len(docs), len(self.toxic)) + queries @ self.full
+        if besides is not None:
+            cosines[np.arange(len(docs)), besides + np.arange(len(docs))] = 0.0
+        return [_largest(row) for row in cosines.round(6)]
 
     def vote(self, rows: np.ndarray, cosines: np.ndarray) -> float:
         return (cosines @ self.toxic[rows] + PRIOR_WEIGHT * self.prior) / (cosines.sum() + PRIOR_WEIGHT)
@@ -98,27 +101,45 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     rows = docs.select(F.col(id_col).alias("labelled"), F.col(text_col).alias("text")).join(sample, "labelled")
     found = rows.select("labelled", "toxic", term_hashes(F.col("text")).alias("terms")).toArrow().to_pandas().sort_values("labelled", ignore_index=True)
     toxic = found["toxic"].to_numpy(float)
-    terms = _telling_terms(found["terms"], toxic)
-    idf = _idf(docs, text_col, terms)
-    model = ToxicityModel(terms, idf, *[np.zeros(0)] * 4, toxic, found["labelled"].to_numpy(), (toxic.sum() + 1) / (len(toxic) + 20))
-    vectors = [model.vector(np.asarray(x)) for x in found["terms"]]
-    _index(model, vectors)
-    votes = np.array([model.vote(*model.nearest(*vector, besides=i)) for i, vector in enumerate(vectors)])
+    terms = np.unique(np.concatenate([*found["terms"], np.zeros(0, np.int64)]).astype(np.int64))
+    scale = _idf(docs, text_col, terms) * _telling(terms, found["terms"], toxic)
+    model = ToxicityModel(terms, scale, *[np.zeros(0)] * 5, toxic, found["labelled"].to_numpy(), (toxic.sum() + 1) / (len(toxic) + 20))
+    _index(model, found["terms"])
+    parts = [model.nearest(found["terms"][i : i + TOGETHER].tolist(), besides=i) for i in range(0, len(found), TOGETHER)]
+    votes = np.array([model.vote(*near) for part in parts for near in part])
     model.slope, model.shift = _logistic(votes, toxic)
     return model
 
 
-def _telling_terms(docs: pd.Series, toxic: np.ndarray) -> np.ndarray:
-    """Terms whose document counts differ most between the labels, sorted."""
-    sets = [np.unique(np.asarray(x, np.int64)) for x in docs]
-    flat = np.concatenate([*sets, np.zeros(0, np.int64)])
-    terms, where = np.unique(flat, return_inverse=True)
-    labels = np.repeat(toxic, [len(x) for x in sets])
-    both, ones = np.bincount(where, minlength=len(terms)), np.bincount(where, labels, len(terms))
-    share = toxic.mean() if len(toxic) else 0.0
-    chi2 = (ones - both * share) ** 2 / np.maximum(both * share * (1 - share), 1e-9)
-    kept = np.argsort(-chi2, kind="stable")[:TERMS]
-    return np.sort(terms[kept[(chi2[kept] >= LEAST_CHI2) & (both[kept] >= 3)]])
+def _positions(terms: np.ndarray, docs: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Document and index in the sorted ``terms`` of every word that is there."""
+    hashes = np.concatenate([*docs, np.zeros(0, np.int64)]).astype(np.int64)
+    doc = np.repeat(np.arange(len(docs)), [len(x) for x in docs])
+    if not len(terms):
+        return doc[:0], doc[:0]
+    at = np.minimum(np.searchsorted(terms, hashes), len(terms) - 1)
+    known = terms[at] == hashes
+    return doc[known], at[known]
+
+
+def _largest(cosines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    least = np.partition(cosines, -NEIGHBOURS)[-NEIGHBOURS] if len(cosines) > NEIGHBOURS else 0.0
+    rows = np.flatnonzero((cosines >= least) & (cosines > 0))
+    rows = rows[np.argsort(-cosines[rows], kind="stable")][:NEIGHBOURS]
+    return rows, cosines[rows]
+
+
+def _document_counts(terms: np.ndarray, docs: Sequence[np.ndarray]) -> np.ndarray:
+    doc, at = _positions(terms, docs)
+    return np.bincount(np.unique(doc * len(terms) + at) % max(len(terms), 1), minlength=len(terms))
+
+
+def _telling(terms: np.ndarray, docs: pd.Series, toxic: np.ndarray) -> np.ndarray:
+    """How far each term's toxic examples are from their expected number, in
+    standard deviations."""
+    share = (toxic.sum() + 1) / (len(toxic) + 2)
+    both, ones = _document_counts(terms, docs.tolist()), _document_counts(terms, docs[toxic == 1].tolist())
+    return np.abs(ones - both * share) / np.sqrt((both + SMOOTHING) * share * (1 - share)) + 1e-6
 
 
 def _idf(docs: DataFrame, text_col: str, terms: np.ndarray) -> np.ndarray:
@@ -128,30 +149,29 @@ def _idf(docs: DataFrame, text_col: str, terms: np.ndarray) -> np.ndarray:
         total = np.zeros(len(terms) + 1, np.int64)
         for batch in batches:
             total[-1] += len(batch)
-            for hashes in batch["terms"]:
-                total[:-1] += np.isin(terms, hashes)
-        yield pd.DataFrame({"term": np.arange(len(total)), "docs": total})
+            total[:-1] += _document_counts(terms, batch["terms"].tolist())
+        held = np.flatnonzero(total)
+        yield pd.DataFrame({"term": held, "docs": total[held]})
 
     rows = docs.select(term_hashes(F.col(text_col)).alias("terms"))
-    counts = rows.mapInPandas(count, "term int, docs long").groupBy("term").agg(F.sum("docs").alias("docs"))
+    counts = rows.mapInPandas(count, "term int, docs long").groupBy("term").agg(F.sum("docs").alias("docs")).toArrow()
     totals = np.zeros(len(terms) + 1)
-    for row in counts.collect():
-        totals[row.term] = row.docs
+    totals[counts["term"].to_numpy()] = counts["docs"].to_numpy()
     return np.log((1 + totals[-1]) / (1 + totals[:-1])) + 1
 
 
-def _index(model: ToxicityModel, vectors: list[tuple[np.ndarray, np.ndarray]]) -> None:
-    blocks = -(-len(vectors) // BLOCK)
-    terms = np.concatenate([*(t for t, _ in vectors), np.zeros(0, np.int64)]).astype(np.int64)
-    weights = np.concatenate([*(w for _, w in vectors), np.zeros(0)])
-    rows = np.repeat(np.arange(len(vectors)), [len(t) for t, _ in vectors])
-    order = np.lexsort((rows, terms))
-    model.rows, model.weights, terms = rows[order], weights[order], terms[order]
-    cell = terms * blocks + model.rows // BLOCK
-    ends = np.searchsorted(cell, np.arange(len(model.terms) * blocks + 1))
-    model.starts = ends[np.arange(len(model.terms))[:, None] * blocks + np.arange(blocks + 1)]
-    model.tops = np.zeros((len(model.terms), blocks))
-    np.maximum.at(model.tops.reshape(-1), cell, model.weights)
+def _index(model: ToxicityModel, docs: pd.Series) -> None:
+    rows, terms, weights = model.vectors(docs.tolist())
+    held = np.bincount(terms, minlength=len(model.terms))
+    common = held * COMMON > len(docs)
+    model.place = np.where(common, np.cumsum(common) - 1, -1)
+    model.full = np.zeros((int(common.sum()), len(docs)), np.float32)
+    full = common[terms]
+    model.full[model.place[terms[full]], rows[full]] = weights[full]
+    rows, terms, weights = rows[~full], terms[~full], weights[~full]
+    order = np.argsort(terms, kind="stable")
+    model.rows, model.weights = rows[order].astype(np.int32), weights[order].astype(np.float32)
+    model.starts = np.concatenate([[0], np.cumsum(np.where(common, 0, held))])
 
 
 def _logistic(votes: np.ndarray, toxic: np.ndarray, rounds: int = 50) -> tuple[float, float]:
@@ -172,14 +192,15 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
 
     The score is the calibrated probability of the toxic label, ``predicted``
     is 1 from 0.5 on, and ``evidence`` lists the ids of the nearest examples.
-    A text without any telling term, as a null or empty one, has no neighbours
-    and gets the same low score as other such texts among the examples.
+    A text without any term of the examples, as a null or empty one, has no
+    neighbours and gets the same low score as other such texts among them.
     """
 
     @F.pandas_udf("score double, predicted int, evidence array<long>")
     def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [model.nearest(*model.vector(np.asarray(hashes, np.int64))) for hashes in batch]
+            parts = [model.nearest(batch[i : i + TOGETHER].tolist()) for i in range(0, len(batch), TOGETHER)]
+            found = [near for part in parts for near in part]
             scores = np.array([model.probability(model.vote(*near)) for near in found], float)
             yield pd.DataFrame({"score": scores, "predicted": (scores >= 0.5).astype("int32"), "evidence": [model.ids[rows[:5]] for rows, _ in found]})
 

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from blotter.llm import byte_bpe, cover_tree, graph, line_dedup, near_dedup, ngram_lm, packing
+from blotter.llm import byte_bpe, cover_tree, graph, line_dedup, near_dedup, ngram_lm, packing, toxicity
 
 ODD = [None, "", " \n ", "one", "one"]
 
@@ -136,3 +136,14 @@ def test_vector_links_match_all_pairs(spark):
         low = np.minimum(low, np.where(near, low, 999).min(1))
     assert [(found[i].n_links, found[i].component_id) for i in range(301)] == list(zip(near.sum(1).tolist(), low.tolist()))
     assert all(found[i].n_links == 0 and found[i].kept for i in range(301, 306))
+
+
+def test_rare_toxic_words_find_their_neighbours(spark):
+    # The texts and the word "zorgle" are made up for the test.
+    texts = [" ".join([*prose(k, 60), *["zorgle"] * (k % 10 == 0)]) for k in range(60)]
+    docs = documents(spark, [*texts, *ODD])
+    labels = spark.createDataFrame([(k, int(k % 10 == 0)) for k in range(50)], "doc_id long, toxic int")
+    model = toxicity.fit_toxicity(docs, labels)
+    found = {r.doc_id: r.judged for r in docs.select("doc_id", toxicity.toxicity(F.col("text"), model).alias("judged")).collect()}
+    assert [k for k in range(len(found)) if found[k].predicted] == [0, 10, 20, 30, 40, 50]
+    assert set(found[50].evidence) == {0, 10, 20, 30, 40} and found[60].evidence == []
