@@ -1,9 +1,9 @@
 """Remove lines and passages that an earlier document already holds.
 
 Units of text are normalised, hashed and grouped over the whole corpus; the
-earliest document keeps each unit. Units are whole lines and, so that a passage
-pasted into the middle of a line is found as well, windows of words that start
-where a hash of the text itself says.
+earliest document keeps each unit. Units are whole lines, paragraphs with lines
+too short to stand alone and, so that a passage pasted into the middle of a line is
+found as well, windows of words that start where a hash of the text itself says.
 """
 
 from __future__ import annotations
@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from blotter.llm.storage import stored
 from blotter.llm.text import flat_lists, list_array, mix, word_hashes
 
-#: Fewest words of a line that counts as a unit.
-LINE_WORDS = 10
+#: Fewest words of a line that counts as a unit. Shorter ones count as part of
+#: their paragraph, which needs as many.
+LINE_WORDS = 3
 #: Words of a window, and among how many starts at least one is taken: every
 #: passage of WINDOW + SPACING - 1 words gives the same windows wherever it is.
 WINDOW, SPACING = 24, 12
@@ -44,7 +45,8 @@ def units(words: np.ndarray, doc: np.ndarray, line: np.ndarray) -> tuple[np.ndar
     """Digest, first word and number of words of every unit.
 
     ``words`` are the word hashes of several texts end to end, ``doc`` and
-    ``line`` the numbers of the text and of the line that each belongs to.
+    ``line`` the numbers of the text and of the line that each belongs to. A
+    line number left out within a text stands for a blank line.
     """
     found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
     count = len(words)
@@ -53,7 +55,12 @@ def units(words: np.ndarray, doc: np.ndarray, line: np.ndarray) -> tuple[np.ndar
         sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(words) * powers)])
         starts = np.flatnonzero(np.diff(line, prepend=line[0] - 1))
         sizes = np.diff(starts, append=count)
-        starts, sizes = starts[sizes >= LINE_WORDS], sizes[sizes >= LINE_WORDS]
+        short = sizes < LINE_WORDS
+        opening = np.flatnonzero((np.diff(line[starts], prepend=line[0] - 2) > 1) | (np.diff(doc[starts], prepend=doc[0]) > 0))
+        lengths = np.add.reduceat(sizes, opening)
+        mixed = np.logical_or.reduceat(short, opening) & (lengths >= LINE_WORDS)
+        starts = np.concatenate([starts[~short], starts[opening][mixed]])
+        sizes = np.concatenate([sizes[~short], lengths[mixed]])
         inverse = np.cumprod(np.full(count, pow(0x9E3779B97F4A7C15, -1, 2**64), np.uint64))
         found.append((mix((sums[starts + sizes] - sums[starts]) * inverse[starts]) ^ sizes.astype(np.uint64), starts, sizes))
     if count >= WINDOW + SPACING:
@@ -123,7 +130,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     Adds ``removed``, the ranges of code points (end exclusive) that went, in
     terms of the original text. Words are compared after lower-casing A-Z and
-    without regard to white space. Lines need ``LINE_WORDS`` words, and every
+    without regard to white space. Lines need ``LINE_WORDS`` words, shorter ones
+    go with their whole paragraph, and every
     shared passage of ``WINDOW + SPACING - 1`` words or more is found. Words of
     units that a smaller id holds go; those of units that only this document
     repeats go but for their first occurrence. All rows stay, also those left empty; null and empty texts don't change.

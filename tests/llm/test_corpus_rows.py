@@ -75,6 +75,12 @@ def test_repeated_line_is_cut_with_its_offsets(spark):
     assert rows[0].removed == [] and rows[1].text == "rest" and (rows[1].removed[0].start, rows[1].removed[0].end) == (0, len(line) + 1)
 
 
+def test_short_lines_are_cut_alone_or_with_their_paragraph(spark):
+    texts = ["Share this page\nalpha beta gamma delta", "one two three four\nShare this page\nfive six seven", "Call\nus now\n\nred green blue", "cyan pink grey\n\nCall\nus now", "Call\nhim then"]
+    rows = {r.doc_id: r.text for r in line_dedup.remove_repeats(documents(spark, texts)).collect()}
+    assert rows == {0: texts[0], 1: "one two three four\nfive six seven", 2: texts[2], 3: "cyan pink grey\n\n", 4: texts[4]}
+
+
 def test_token_ids_match_the_library_and_decode_to_the_text(spark):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     texts = [*ODD, "It's  12 naïve\n\n tests " * 90, "a" * 900, " " * 700 + "x", "漢字 \U0001f600 " * 80]
