@@ -10,6 +10,7 @@ of 0.9 in all but one in a million.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -36,17 +37,19 @@ CROWD = 100
 SKETCH = "id long, n_shingles long, set_a long, set_b long, bands array<long>, bits_a long, bits_b long"
 
 
-def shingles(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all 2-word shingles and their offsets by document; a single
-    word counts as one shingle. Each document's shingles come sorted."""
+def shingles(hashes: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all shingles of ``width`` words and their offsets by document;
+    a shorter text counts as one shingle. Each document's shingles come sorted."""
     counts = np.diff(offsets)
-    after = np.append(hashes[1:], np.uint64(0))
-    last = offsets[1:][counts > 0] - 1
-    after[last] = 0
-    keep = np.ones(len(hashes), bool)
-    keep[offsets[1:][counts > 1] - 1] = False
-    pairs = pair_hash(hashes, after)[keep]
-    offsets = np.concatenate([[0], np.cumsum(counts - (counts > 1))])
+    left = np.repeat(offsets[1:], counts) - np.arange(len(hashes))
+    pairs = hashes
+    for k in range(1, width):
+        after = np.append(hashes[k:], np.zeros(k, np.uint64))[: len(hashes)]
+        pairs = pair_hash(pairs, np.where(left > k, after, np.uint64(0)))
+    keep = left >= width
+    keep[offsets[:-1][counts > 0]] = True
+    pairs = pairs[keep]
+    offsets = np.concatenate([[0], np.cumsum(np.maximum(counts - width + 1, np.minimum(counts, 1)))])
     for start, end in zip(offsets[:-1], offsets[1:]):
         pairs[start:end].sort()
     return pairs, offsets
@@ -60,13 +63,13 @@ def _distinct(pairs: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return new
 
 
-def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     rng = np.random.default_rng(8)
     factors = rng.integers(1, 2**63, 2 * BANDS * ROWS, dtype=np.uint64) | np.uint64(1)
     for batch in batches:
         ids = batch.column(0)
         for row, end, hashes, offsets in flat_lists(batch, "hashes"):
-            pairs, offsets = shingles(hashes, offsets)
+            pairs, offsets = shingles(hashes, offsets, width)
             new = _distinct(pairs, offsets)
             full = np.diff(offsets) > 0
             starts = offsets[:-1][full]
@@ -95,10 +98,10 @@ def mix_fast(x: np.ndarray, factor: np.uint64) -> np.ndarray:
     return y ^ (y >> np.uint64(32))
 
 
-def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shingle_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, end, hashes, offsets in flat_lists(batch, "hashes"):
-            pairs, offsets = shingles(hashes, offsets)
+            pairs, offsets = shingles(hashes, offsets, width)
             new = _distinct(pairs, offsets)
             ends = np.concatenate([[0], np.cumsum(new)])[offsets]
             part = batch.slice(row, end - row)
@@ -107,8 +110,8 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             )
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = 80) -> DataFrame:
-    """Group documents whose sets of 2-word shingles are alike.
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = 80, width: int = 2) -> DataFrame:
+    """Group documents whose sets of ``width``-word shingles are alike.
 
     Documents link where 100 * intersection >= ``least`` * union of their
     distinct shingles (words between white space, A-Z lower-cased). Returns
@@ -125,7 +128,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sketches = stored(
-        source.select("id", word_hashes(F.col("text")).alias("hashes")).mapInArrow(_sketches, SKETCH), "sketches"
+        source.select("id", word_hashes(F.col("text")).alias("hashes")).mapInArrow(partial(_sketches, width=width), SKETCH), "sketches"
     )
     sets = stored(
         sketches.where("n_shingles > 0 and id is not null")
@@ -138,7 +141,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "shingle-sets",
     )
     groups = (
-        sets.join(_components(source, sets, least), "id", "left")
+        sets.join(_components(source, sets, least, width), "id", "left")
         .where("copies > 1 or component is not null")
         .select("set_a", "set_b", F.coalesce("component", "id").alias("component"))
     )
@@ -150,7 +153,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
 
 
-def _components(source: DataFrame, sets: DataFrame, least: int) -> DataFrame:
+def _components(source: DataFrame, sets: DataFrame, least: int, width: int) -> DataFrame:
     """``id, component`` for every set that links with another one."""
     keys = sets.select("id", F.slice("bands", 1, BANDS).alias("left"), F.slice("bands", BANDS + 1, BANDS).alias("right"))
     keys = keys.select("id", "right", F.explode("left").alias("l")).select("id", "l", F.explode("right").alias("r"))
@@ -159,17 +162,17 @@ def _components(source: DataFrame, sets: DataFrame, least: int) -> DataFrame:
 
     brief = sets.select("id", "n_shingles", "bits_a", "bits_b")
     tried = _likeliest(members.where("id <> pivot"), brief, least)
-    links = stored(_exact(source, tried, least), "links")
+    links = stored(_exact(source, tried, least, width), "links")
     found, apart = _still_apart(members, links)
     rest = _between(apart.where("not crowded"), "key")
     crowd = stored(apart.where("crowded").select("id", "component").distinct(), "crowd")
     if not crowd.isEmpty():
-        rest = rest.union(_crowded_pairs(source, apart.where("crowded"), crowd, least))
+        rest = rest.union(_crowded_pairs(source, apart.where("crowded"), crowd, least, width))
     rest = _alike(rest.distinct(), brief, least).select("id", "other").join(tried, ["id", "other"], "left_anti")
     rest = stored(rest, "pairs")
     if rest.isEmpty():
         return found
-    return connected_components(links.union(_exact(source, rest, least))).withColumnRenamed("vertex", "id")
+    return connected_components(links.union(_exact(source, rest, least, width))).withColumnRenamed("vertex", "id")
 
 
 def _pivots(members: DataFrame) -> DataFrame:
@@ -205,7 +208,7 @@ def _between(members: DataFrame, shared: str, condition: str = "true") -> DataFr
     return pairs.select(F.greatest("x.id", "y.id").alias("id"), F.least("x.id", "y.id").alias("other"))
 
 
-def _crowded_pairs(source: DataFrame, members: DataFrame, crowd: DataFrame, least: int) -> DataFrame:
+def _crowded_pairs(source: DataFrame, members: DataFrame, crowd: DataFrame, least: int, width: int) -> DataFrame:
     """Pairs from crowded table keys, without those that can't link.
 
     A shingle is frequent if more than ``CROWD`` documents of the crowd hold it.
@@ -214,7 +217,7 @@ def _crowded_pairs(source: DataFrame, members: DataFrame, crowd: DataFrame, leas
     are taken from an index, and the others only if their frequent shingles
     alone could reach the similarity asked for. No link is lost.
     """
-    sets = _sets_of(source, crowd.withColumnRenamed("component", "other")).withColumnRenamed("other", "component")
+    sets = _sets_of(source, crowd.withColumnRenamed("component", "other"), width).withColumnRenamed("other", "component")
     sets = sets.withColumn("text_no", F.monotonically_increasing_id())
     held = stored(sets.select("id", "component", "text_no", F.explode("shingles").alias("shingle")), "crowd-shingles")
     frequent = stored(held.groupBy("shingle").count().where(F.col("count") > CROWD).select("shingle"), "frequent-shingles")
@@ -248,17 +251,17 @@ def _alike(pairs: DataFrame, brief: DataFrame, least: int) -> DataFrame:
     )
 
 
-def _sets_of(source: DataFrame, wanted: DataFrame) -> DataFrame:
+def _sets_of(source: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     """The shingle sets of the wanted ids, beside their ``other`` column."""
     texts = source.join(broadcast_up_to(wanted), "id")
     rows = texts.select("id", "other", word_hashes(F.col("text")).alias("hashes"))
-    return rows.mapInArrow(_shingle_sets, "id long, other long, shingles array<long>")
+    return rows.mapInArrow(partial(_shingle_sets, width=width), "id long, other long, shingles array<long>")
 
 
-def _exact(source: DataFrame, pairs: DataFrame, least: int) -> DataFrame:
+def _exact(source: DataFrame, pairs: DataFrame, least: int, width: int) -> DataFrame:
     """The pairs that link by their full shingle sets, as ``a, b``."""
     others = stored(pairs.select(F.col("other").alias("id")).distinct().withColumn("other", F.col("id")), "pairs")
-    both = _sets_of(source, pairs).join(_sets_of(source, others).select("other", F.col("shingles").alias("shingles2")), "other")
+    both = _sets_of(source, pairs, width).join(_sets_of(source, others, width).select("other", F.col("shingles").alias("shingles2")), "other")
     common = F.size(F.array_intersect("shingles", "shingles2"))
     union = F.size("shingles") + F.size("shingles2") - F.col("common")
     return (

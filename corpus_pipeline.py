@@ -33,9 +33,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates. Of rows that repeat an
+    """One document of each group of near duplicates, which share four in five
+    of their 5-word shingles: scattered edits make a document of its own. Of rows that repeat an
     id, those with the same text count as one document and all stay."""
-    groups = near_dedup.near_duplicates(docs)
+    groups = near_dedup.near_duplicates(docs, width=5)
     dropped = stored(groups.where("not kept").select(F.col("id").alias("dropped_id")).distinct(), "dropped")
     return docs.join(broadcast_up_to(dropped), F.col("doc_id") == F.col("dropped_id"), "left_anti")
 

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from blotter.llm import byte_bpe, cover_tree, graph, line_dedup, near_dedup, ngram_lm, packing, toxicity
 
 ODD = [None, "", " \n ", "one", "one"]
@@ -55,6 +56,15 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch, crowd):
     assert all(r.kept == (r.id == r.component_id) for r in found.values())
 
 
+def test_pipeline_keeps_documents_with_scattered_edits(spark):
+    base = prose(1, 200)
+    texts = [" ".join(base)]
+    for edits in (2, 8):
+        texts.append(" ".join(f"new{edits}-{j}" if j % 20 == 3 and j < 20 * edits else word for j, word in enumerate(base)))
+    left = corpus_pipeline.drop_near_duplicates(spark, documents(spark, [*texts, "a b c", "a b c", "a b d"]), "")
+    assert sorted(r.doc_id for r in left.collect()) == [0, 2, 3, 5]
+
+
 def test_pasted_passage_is_cut_from_all_but_the_first(spark):
     passage = " ".join(prose(9, 55))
     texts = [f"{' '.join(prose(20 + k, 40))} {passage} {' '.join(prose(40 + k, 40))}" for k in range(5)]
