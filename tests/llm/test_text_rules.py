@@ -106,14 +106,14 @@ def test_toxicity_neighbours_are_those_of_a_full_comparison(spark):
     docs = documents(spark, texts)
     labels = spark.createDataFrame(list(enumerate(toxic)) + [(None, 1), (3, None)], "doc_id long, toxic int")
     model = toxicity.fit_toxicity(docs, labels)
+    hashes = [r.terms for r in docs.orderBy("doc_id").select(toxicity.term_hashes(F.col("text")).alias("terms")).collect()]
     vectors = np.zeros((len(model.ids), len(model.terms)))
-    for block in range(model.tops.shape[1]):
-        for term in range(len(model.terms)):
-            part = slice(model.starts[term, block], model.starts[term, block + 1])
-            vectors[model.rows[part], term] = model.weights[part]
+    doc, term, weight = model.vectors(hashes)
+    vectors[doc, term] = weight
+    assert len(model.terms) == 43 and np.allclose((vectors**2).sum(1), 1)
     for i in range(0, 400, 5):
-        terms = np.flatnonzero(vectors[i])
-        rows, cosines = model.nearest(terms, vectors[i][terms])
+        rows, cosines = model.nearest(hashes[i : i + 1])[0]
+        assert len(rows) == toxicity.NEIGHBOURS and np.allclose(cosines, (vectors @ vectors[i])[rows])
         assert np.allclose(cosines, np.sort(vectors @ vectors[i])[::-1][: len(cosines)])
     tests = documents(spark, ["w1 zorg blarf", "w1 w2", None, ""])
     judged = tests.select("doc_id", toxicity.toxicity(F.col("text"), model).alias("t")).orderBy("doc_id").collect()
