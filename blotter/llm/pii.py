@@ -3,7 +3,8 @@
 Emails, IP addresses, card and phone numbers are found by pattern. A skip-chain
 conditional random field then labels the other words that hold a digit or an @:
 neighbours share potentials, and so do distant words that repeat each other, so
-that a number written once in full is also found where it recurs in part.
+that a number written once in full is also found where it recurs in part or with
+other spaces and signs.
 """
 
 from __future__ import annotations
@@ -29,11 +30,19 @@ CANDIDATE = re.compile(r"[^\x20\x09-\x0D]*?[0-9@][^\x20\x09-\x0D]*+")
 EDGE = "()[]{}<>.,;:!?\"'"
 #: Characters between two candidates that still count as neighbours.
 NEAR = 3
+#: Words that can be part of a number written with spaces.
+NUMBER = re.compile(r"[0-9().+-]+")
+#: Digits that two similar numbers end with at least, digits of a number that may
+#: follow another one without a gap, and the most digits of a number.
+TAIL, FULL, LONGEST = 7, 10, 19
 #: Shapes of words are counted in so many hash buckets.
 SHAPES = 4096
 #: Least probability of a label for a span that no pattern finds.
 SURE = 0.9
 ROUNDS = 12
+#: Log potential of equal labels for words of similar numbers: so many equal
+#: digits don't meet by chance, so it outweighs any shape.
+TIED = 20.0
 
 
 def luhn(digits: str) -> bool:
@@ -109,6 +118,57 @@ def _edges(text: str, words: list[tuple[int, int]]) -> tuple[list[tuple[int, int
     return chain, skips
 
 
+def _similar_numbers(text: str, words: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Pairs of words from numbers of which one ends with the other's digits.
+
+    Neighbouring words make up one number, so '(988) 555-2485' is similar to
+    '+1-988-555-2485'. Each number is paired with the last similar one.
+    """
+    links: list[tuple[int, int]] = []
+    seen: dict[str, dict[str, tuple[int, int]]] = {}
+    first = 0
+    for i, (start, end) in enumerate(words):
+        if not NUMBER.fullmatch(text, start, end):
+            first = i + 1
+            continue
+        if i > first and start - words[i - 1][1] > NEAR:
+            first = i
+        ways, digits = [], ""
+        for k in range(i, first - 1, -1):
+            digits = "".join(c for c in text[slice(*words[k])] if c.isdigit()) + digits
+            if len(digits) > LONGEST:
+                break
+            if len(digits) >= FULL or k == first and len(digits) >= TAIL:
+                ways.append((digits, k))
+        if not ways:
+            continue
+        known = seen.setdefault(digits[-TAIL:], {})
+        equal = [(k, known[way]) for way, k in reversed(ways) if way in known]
+        alike = equal or [(k, known[old]) for way, k in ways for old in reversed(known) if way.endswith(old) or old.endswith(way)]
+        for k, (old_first, old_last) in alike[:1]:
+            links += [(old_last, j) for j in range(k, i + 1)] + [(j, i) for j in range(old_first, old_last)]
+        for way, k in ways:
+            known.pop(way, None)
+            known[way] = (k, i)
+    return links
+
+
+def _led_to(known: np.ndarray, links: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Each unknown word that links lead to from a known one, after that one."""
+    linked: dict[int, list[int]] = {}
+    for a, b in links:
+        linked.setdefault(a, []).append(b)
+        linked.setdefault(b, []).append(a)
+    source = {i: i for i in linked if known[i]}
+    reached = list(source)
+    for i in reached:
+        for j in linked[i]:
+            if j not in source:
+                source[j] = source[i]
+                reached.append(j)
+    return [(i, j) for j, i in source.items() if i != j]
+
+
 def fit_field(docs: DataFrame, text_col: str = "text") -> dict[str, np.ndarray]:
     """Log potentials of the field, estimated piece by piece.
 
@@ -182,9 +242,10 @@ def consistent_spans(text: str, spans: list[tuple[int, int, str]], field: dict[s
     known = labels > 0
     shapes[known] = -50.0
     shapes[known, labels[known]] = 0.0
-    edges = np.array(chain + skips, np.int64).reshape(-1, 2)
-    kinds = np.repeat([0, 1], [len(chain), len(skips)])
-    found = label_probabilities(shapes, edges, np.stack([field["near"], field["same"]])[kinds])
+    alike = _led_to(known, _similar_numbers(text, words))
+    edges = np.array(chain + skips + alike, np.int64).reshape(-1, 2)
+    kinds = np.repeat([0, 1, 2], [len(chain), len(skips), len(alike)])
+    found = label_probabilities(shapes, edges, np.stack([field["near"], field["same"], TIED * np.eye(len(KINDS) + 1)])[kinds])
     sure = ~known & (found[:, 1:].max(1) >= SURE)
     added: list[tuple[int, int, str]] = []
     for i in np.flatnonzero(sure):

@@ -85,6 +85,18 @@ def test_repeated_number_is_found_without_its_prefix(spark):
             assert row.spans == [] and row.masked == ODD[row.doc_id - 40]
 
 
+@pytest.mark.parametrize("full", ["+1 (988) 555-2485", "+1-988-555-2485"])
+def test_similar_numbers_are_found(spark, full):
+    """The numbers are made up for the test."""
+    others = ["988-555-2485", "9885552485", "988 555 2485"]
+    texts = [text for other in others for text in (f"call {full} today or {other} at night", f"call {other} today or {full} at night")]
+    docs = documents(spark, [*texts, f"call {full} today or 212-555-2486 at night"])
+    field = pii.fit_field(docs)
+    rows = docs.select("doc_id", pii.personal_data(F.col("text"), field)["masked"].alias("masked")).orderBy("doc_id").collect()
+    assert [r.masked for r in rows[:-1]] == ["call <phone> today or <phone> at night"] * 6
+    assert "212-555-2486" in rows[-1].masked
+
+
 def test_language_is_learned_and_blank_texts_are_unknown(spark):
     words = {"xx": ["kalo", "mira", "tolu"], "yy": ["grsk", "plfn", "wrzt"]}
     rng = np.random.default_rng(2)
