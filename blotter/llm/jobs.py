@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import byte_bpe, cover_tree, language, line_dedup, near_dedup, ngram_lm, packing, pii, quality, toxicity
+from blotter.llm import byte_bpe, cover_tree, language, line_dedup, manifest, near_dedup, ngram_lm, packing, pii, quality, toxicity
 from blotter.sources.tables import table_path
 
 
@@ -106,3 +106,28 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-duplicate vectors that each vector belongs to."""
     return cover_tree.similar_vectors(_table(spark, data_dir, "embeddings")).withColumnRenamed("id", "vec_id")
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests that vouch for each document, and whether they expose a change.
+
+    For every seventh document, picked by its id, the manifest is held against
+    a copy with one more character counted; the others are held against
+    themselves.
+    """
+    docs = _table(spark, data_dir, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    counted = F.when(_fold(7) == 0, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
+    received = manifest.leaf_digest(*(counted if name == "n_chars" else F.col(name) for name in fields))
+    docs = docs.withColumn("received_leaf", F.when((_fold(7) == 0) & F.col("n_chars").isNotNull(), received))
+    found = manifest.build_manifest(docs, fields, "lang", keep=["received_leaf"])
+    folded = found.withColumn("folded_root", manifest.fold(F.coalesce("received_leaf", "leaf"), F.col("path")))
+    return folded.select(
+        F.col("id").alias("doc_id"),
+        "leaf",
+        "subroot",
+        "root",
+        manifest.siblings_digest(F.col("path")).alias("proof_sha256"),
+        "folded_root",
+        F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False)).alias("verified"),
+    )
