@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm import byte_bpe, cover_tree, language, line_dedup, manifest, near_dedup, ngram_lm, packing, pii, quality, toxicity
+from blotter.llm import best_fit, byte_bpe, cover_tree, language, line_dedup, manifest, near_dedup, ngram_lm, packing, phrases, pii, quality, toxicity
 from blotter.sources.tables import table_path
 
 
@@ -131,3 +131,13 @@ def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
         "folded_root",
         F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False)).alias("verified"),
     )
+
+
+def best_fit_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document lies in sequences that hold documents whole."""
+    return best_fit.pack_whole(_table(spark, data_dir, "documents"), _tokenizer("word_bpe_49k.json"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language that are bound together most."""
+    return phrases.mine_phrases(_table(spark, data_dir, "documents"))
