@@ -23,7 +23,7 @@ from blotter.config import ForestParams
 from blotter.functions.hashing import uniform01
 from blotter.functions.risk import final_risk_score, positive_probability
 from blotter.operators.common import materialize
-from blotter.session import checkpoint_root, input_fingerprint, path_exists
+from blotter.session import input_fingerprint, path_exists, shared_root, write_once
 
 
 #: Training rows per partition, and the most partitions to deal them out to.
@@ -83,9 +83,10 @@ TREE_SCHEMA = StructType(
 )
 
 
-def tree_summary(spark: SparkSession, model: PipelineModel) -> DataFrame:
+def tree_summary(spark: SparkSession, model: PipelineModel | None) -> DataFrame:
     """One row per fitted tree: its depth (edges on the longest path) and nodes."""
-    rows = [(i, int(t.depth), int(t.numNodes)) for i, t in enumerate(forest_of(model).trees)]
+    trees = forest_of(model).trees if model else []
+    rows = [(i, int(t.depth), int(t.numNodes)) for i, t in enumerate(trees)]
     return spark.createDataFrame(rows, TREE_SCHEMA)
 
 
@@ -95,18 +96,23 @@ IMPORTANCE_SCHEMA = StructType(
 
 
 def feature_importances(
-    spark: SparkSession, model: PipelineModel, params: ForestParams = ForestParams()
+    spark: SparkSession, model: PipelineModel | None, params: ForestParams = ForestParams()
 ) -> DataFrame:
-    """Mean decrease in impurity per input, normalised to add up to 1."""
-    imp = forest_of(model).featureImportances.toArray()
+    """Mean decrease in impurity per input, normalised to add up to 1; all 0
+    without a model."""
+    imp = forest_of(model).featureImportances.toArray() if model else [0.0] * len(params.features)
     rows = [(name, float(imp[i])) for i, name in enumerate(params.features)]
     return spark.createDataFrame(rows, IMPORTANCE_SCHEMA)
 
 
-def score(model: PipelineModel, features: DataFrame, params: ForestParams = ForestParams()) -> DataFrame:
-    """Add probability (of label 1; 0.0 for a model that saw only label 0),
-    prediction (probability above 0.5) and risk_score = probability x raw score."""
-    scored = model.transform(features).withColumn("_p", positive_probability("probability"))
+def score(model: PipelineModel | None, features: DataFrame, params: ForestParams = ForestParams()) -> DataFrame:
+    """Add probability (of label 1; 0.0 for a model that saw only label 0, or
+    without one), prediction (probability above 0.5) and risk_score =
+    probability x raw score."""
+    if model:
+        scored = model.transform(features).withColumn("_p", positive_probability("probability"))
+    else:
+        scored = features.withColumn("_p", F.lit(0.0))
     return scored.select(
         *features.columns,
         F.col("_p").alias("probability"),
@@ -129,7 +135,7 @@ def evaluate(
     keyed = features.withColumn("_u", uniform01(params.seed + 1, "incident_id"))
     train = keyed.where(F.col("_u") >= F.lit(holdout)).drop("_u")
     test = keyed.where(F.col("_u") < F.lit(holdout)).drop("_u")
-    model = fit_risk_model(train, params)
+    model = None if train.isEmpty() else fit_risk_model(train, params)
     rows = []
     for name, part in (("train", train), ("test", test)):
         scored = materialize(score(model, part, params).select(params.label, "probability", "prediction"))
@@ -158,7 +164,7 @@ def evaluate(
 
 def model_dir(spark: SparkSession, data_path: str, params: ForestParams, tag: str = "all") -> str:
     """Where the model fitted on ``data_path`` with ``params`` is kept."""
-    return f"{checkpoint_root(spark)}/blotter-models/{input_fingerprint(spark, data_path, repr(params), tag)}"
+    return f"{shared_root(spark)}/blotter-models/{input_fingerprint(spark, data_path, repr(params), tag)}"
 
 
 def fitted_model(
@@ -167,15 +173,18 @@ def fitted_model(
     data_path: str,
     params: ForestParams = ForestParams(),
     tag: str = "all",
-) -> PipelineModel:
+) -> PipelineModel | None:
     """Fit once per input and settings, keeping the model in the shared folder.
 
     Later jobs over the same input load the stored model instead of fitting
     again, so scoring, evaluation and importances describe the same forest.
+    Without any feature row there is no model, and ``None`` is returned.
     """
     path = model_dir(spark, data_path, params, tag)
     if path_exists(spark, f"{path}/metadata"):
         return PipelineModel.load(path)
+    if features.isEmpty():
+        return None
     model = fit_risk_model(features, params)
-    model.write().overwrite().save(path)
+    write_once(spark, path, lambda staged: model.write().save(staged))
     return model

@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.risk import round_half_even
+from blotter.operators.common import materialize, union_parts
 
+REPORT_COLUMNS = ("section", "category", "district", "bin", "incident_id", "incident_count", "avg_risk", "max_risk", "categories")
 PREDICTION_COLUMNS = ("incident_id", "latitude", "longitude", "risk_score", "category", "district")
 
 
@@ -114,3 +116,32 @@ def top_risk_incidents(selected: DataFrame, k: int = 20) -> DataFrame:
     return selected.orderBy(
         F.desc("risk_score"), F.col("incident_id").asc_nulls_last()
     ).limit(k)
+
+
+def dashboard_report(selected: DataFrame, bins: int = 50, top: int = 20) -> DataFrame:
+    """All figures of the dashboard over the ``selected`` predictions, as one table.
+
+    Sections ``category``, ``district`` and ``histogram`` have a row per group,
+    ``kpis`` one for all (mean and largest risk rounded), ``top`` the riskiest
+    incidents. Columns a section doesn't use are null. The predictions are
+    grouped once, by all keys together; each section sums up those groups.
+    """
+    b = F.least(F.floor(F.col("risk_score") * F.lit(float(bins))), F.lit(bins - 1)).cast("int")
+    risk = F.count(F.lit(1)).alias("n"), F.sum("risk_score").alias("risk"), F.max("risk_score").alias("max_risk")
+    groups = materialize(selected.groupBy("category", "district", b.alias("bin")).agg(*risk))
+
+    def section(name: str, *keys: str) -> DataFrame:
+        found = groups.groupBy(*keys).agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("incident_count"),
+            (F.sum("risk") / F.sum("n")).alias("avg_risk"),
+            F.max("max_risk").alias("max_risk"),
+            *([] if keys else [F.count_distinct("category").alias("categories")]),
+        )
+        return found.withColumn("section", F.lit(name))
+
+    kpis = section("kpis").withColumns({name: round_half_even(name) for name in ("avg_risk", "max_risk")})
+    riskiest = top_risk_incidents(selected, top).select(
+        "category", "district", "incident_id", F.lit(1).cast("long").alias("incident_count"), F.col("risk_score").alias("avg_risk"), F.col("risk_score").alias("max_risk")
+    )
+    sections = kpis, section("category", "category"), section("district", "district"), section("histogram", "category", "bin"), riskiest.withColumn("section", F.lit("top"))
+    return union_parts(*sections).select(*REPORT_COLUMNS)

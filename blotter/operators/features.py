@@ -135,6 +135,22 @@ def attach_density_inner(clean: DataFrame) -> DataFrame:
     return attach_density(clean, dens, "inner")
 
 
+def strict_training_rows(clean: DataFrame) -> DataFrame:
+    """Training rows of the strict variant: every incident with an area, scored
+    and labelled, none left out for another missing value."""
+    return with_risk_columns(attach_density_inner(clean))
+
+
+def feature_validity(rows: DataFrame, columns: tuple[str, ...] = FEATURE_COLUMNS) -> DataFrame:
+    """Per feature the rows that lack it, and whether a model may be trained:
+    only if there are rows and none lacks any feature. One pass over ``rows``."""
+    invalid = [F.count_if(F.col(c).isNull() | F.isnan(F.col(c).cast("double"))).alias(c) for c in columns]
+    counts = rows.agg(F.count(F.lit(1)).alias("row_count"), *invalid)
+    can_train = (F.col("row_count") > 0) & (F.greatest(*columns) == 0)
+    features = F.explode(F.array(*(F.struct(F.lit(c).alias("feature"), F.col(c).alias("invalid_count")) for c in columns)))
+    return counts.select("row_count", can_train.alias("can_train"), features.alias("f")).select("f.feature", "row_count", "f.invalid_count", "can_train")
+
+
 def assemble_features(features: DataFrame, on_invalid: str = "skip") -> DataFrame:
     """The model's input vector per feature row, as an array of 8 doubles."""
     assembler = VectorAssembler(
@@ -263,6 +279,18 @@ SELECT bin, m + (bin - 1) * w AS lo, m + bin * w AS hi, count(*) AS incident_cou
 FROM binned GROUP BY bin, m, w
 """
 
+# Time risk and severity have a value for every row, missing hours and categories included.
+_STRICT_FEATURES = {name: name for name in FEATURE_COLUMNS} | {"time_risk": "1", "severity": "1"}
+
+STRICT_TRAINING_CHECK_SQL = CLEAN_INCIDENTS_CTE + """,
+rows AS (SELECT *, 1 AS density_norm FROM clean WHERE area IS NOT NULL),
+checks AS (""" + " UNION ALL ".join(
+    f"SELECT '{name}' AS feature, count(*) AS row_count, count(*) FILTER (({given}) IS NULL) AS invalid_count FROM rows"
+    for name, given in _STRICT_FEATURES.items()
+) + """)
+SELECT *, row_count > 0 AND (SELECT max(invalid_count) FROM checks) = 0 AS can_train FROM checks
+"""
+
 ASSEMBLE_FEATURES_SQL = INCIDENT_FEATURES_CTE + """
 SELECT incident_id, [CAST(hour AS DOUBLE), CAST(day_of_week AS DOUBLE), CAST(month AS DOUBLE),
     CAST(district AS DOUBLE), CAST(area AS DOUBLE), density_norm, time_risk, severity] AS features

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.config import GRID_CELL_DEG
 from blotter.operators.clean import CLEAN_INCIDENTS_CTE
-from blotter.operators.common import broadcast_if_small
+from blotter.operators.common import broadcast_if_small, materialize
 
 
 def grid_cells(cell_deg: float = GRID_CELL_DEG, lat: str = "latitude", lon: str = "longitude") -> dict[str, F.Column]:
@@ -38,6 +38,29 @@ def hot_grid_cells(clean: DataFrame, k: int = 25, cell_deg: float = GRID_CELL_DE
     )
 
 
+def hotspot_backtest(clean: DataFrame, k: int = 25, cell_deg: float = GRID_CELL_DEG) -> DataFrame:
+    """How well the ``k`` busiest cells of a year predict the next year.
+
+    For each year whose preceding one has rows too: its rows, those in the cells
+    that led the year before (``hits``), and those in its own leading cells,
+    which no choice of ``k`` cells can beat (``best_hits``). Of equal cells the
+    smaller ones lead.
+    """
+    cells = [cell.alias(name) for name, cell in grid_cells(cell_deg).items()]
+    counts = materialize(clean.select("year", *cells).groupBy("year", "cell_y", "cell_x").agg(F.count(F.lit(1)).alias("n")))
+    busiest = Window.partitionBy("year").orderBy(F.desc("n"), "cell_y", "cell_x")
+    hot = materialize(counts.withColumn("place", F.row_number().over(busiest)).where(F.col("place") <= k))
+    led = hot.select((F.col("year") + 1).alias("year"), "cell_y", "cell_x")
+    years = counts.groupBy("year").agg(F.sum("n").alias("incident_count"))
+    best = hot.groupBy("year").agg(F.sum("n").alias("best_hits"))
+    hits = counts.join(broadcast_if_small(led), ["year", "cell_y", "cell_x"]).groupBy("year").agg(F.sum("n").alias("hits"))
+    found = years.join(led.select("year").distinct(), "year").join(best, "year").join(hits, "year", "left")
+    hit = F.coalesce("hits", F.lit(0))
+    return found.select(
+        "year", "incident_count", hit.alias("hits"), "best_hits", (hit / F.col("incident_count")).alias("hit_share"), (hit / F.col("best_hits")).alias("efficiency")
+    )
+
+
 def risk_density_grid(predictions: DataFrame, cell_deg: float = GRID_CELL_DEG) -> DataFrame:
     """Per non-empty grid cell: rows and summed risk, over all rows (no sample)."""
     cells = grid_cells(cell_deg)
@@ -107,6 +130,24 @@ ORDER BY incident_count DESC, cell_y, cell_x LIMIT 25
 """
 
 
+HOTSPOT_BACKTEST_SQL = CLEAN_INCIDENTS_CTE + """,
+cells AS (
+    SELECT year, floor(latitude / 0.005e0) AS y, floor(longitude / 0.005e0) AS x, count(*) AS n
+    FROM clean GROUP BY ALL
+),
+hot AS (SELECT * FROM cells QUALIFY row_number() OVER (PARTITION BY year ORDER BY n DESC, y, x) <= 25),
+years AS (SELECT year, sum(n)::BIGINT AS incident_count FROM cells GROUP BY year),
+found AS (
+    SELECT year, incident_count,
+        coalesce((SELECT sum(c.n) FROM cells c JOIN hot h ON h.year = c.year - 1 AND h.y = c.y AND h.x = c.x
+                  WHERE c.year = years.year), 0)::BIGINT AS hits,
+        (SELECT sum(n) FROM hot WHERE hot.year = years.year)::BIGINT AS best_hits
+    FROM years WHERE year - 1 IN (SELECT year FROM years)
+)
+SELECT *, hits / incident_count AS hit_share, hits / best_hits AS efficiency FROM found
+"""
+
+
 DISTRICT_STATION_DISTANCE_SQL = CLEAN_INCIDENTS_CTE + """,
 d AS (
     SELECT c.district,

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators import clean as clean_ops
-from blotter.operators import approx, corrections, districts, features, quality, sampling, spatial, summaries, trends
+from blotter.operators import approx, corrections, districts, features, forecast, history, quality, repair, sampling, spatial, summaries, trends
 from blotter.operators.common import materialize
 from blotter.plans.inputs import (
     clean_reports,
@@ -376,3 +376,32 @@ def late_correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def area_rates_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents per thousand residents for each community area and year."""
     return trends.area_rates_by_year(clean_reports(spark, data_dir), tables.area_population(spark, data_dir))
+
+
+def incident_history(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Store every version of each incident's corrected values with its period
+    of validity, so that figures can be reproduced as of any past date."""
+    current = corrections.latest_reports(raw_reports(spark, data_dir))
+    path = out_path or work_path(spark, "incident-history")
+    pq.write_parquet(history.incident_history(current, tables.report_corrections(spark, data_dir)), path)
+    return spark.read.parquet(path)
+
+
+def repair_clean_incidents(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Store the clean incidents with repaired codes, categories and areas; the
+    clean table itself stays as it is."""
+    repaired = repair.repair_incidents(clean_reports(spark, data_dir), tables.offense_codes(spark, data_dir), tables.community_areas(spark, data_dir))
+    path = out_path or work_path(spark, "repaired-incidents")
+    pq.write_parquet(repaired, path)
+    return spark.read.parquet(path)
+
+
+def forecast_area_months(spark: SparkSession, data_dir: str, year: int = 2023) -> DataFrame:
+    """Monthly incidents of each community area as expected from earlier years,
+    beside those that happened."""
+    return forecast.forecast_area_months(clean_reports(spark, data_dir), tables.community_areas(spark, data_dir), year)
+
+
+def hotspot_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the busiest grid cells of a year are those of the next."""
+    return spatial.hotspot_backtest(clean_reports(spark, data_dir))

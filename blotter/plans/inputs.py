@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators.clean import CLEAN_COLUMNS, clean_incidents
 from blotter.operators.features import incident_features
-from blotter.schema import EXPORT_HEADERS, INCIDENT_REPORTS
-from blotter.session import checkpoint_root, ensure_utc, input_fingerprint, path_exists
+from blotter.schema import EXPORT_HEADERS, INCIDENT_REPORTS, REQUIRED_IN_EXPORT
+from blotter.session import checkpoint_root, ensure_utc, input_fingerprint, path_exists, shared_root, write_once
 from blotter.sources.parquet import write_parquet
 from blotter.sources import tables
 from blotter.sources.csv import read_csv_parts
 
 
+#: Raise this when the rules of cleaning change, so that stored tables aren't reused.
+CLEAN_VERSION = 1
+
+
 def prepare(spark: SparkSession) -> None:
     """UTC session and a reachable checkpoint directory."""
     ensure_utc(spark)
@@ -28,13 +32,13 @@ def clean_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean incident table for the raw reports under ``data_dir``.
 
     Cleaning runs once per version of the raw input: the result is written as
-    Parquet under the checkpoint directory, partitioned by year, and later
-    jobs scan that table (with filter pushdown and year pruning) instead of
-    parsing the raw text again.
+    Parquet under the shared folder, partitioned by year, and later jobs, also
+    those of other applications, scan that table (with filter pushdown and year
+    pruning) instead of parsing the raw text again.
     """
     path = clean_table_path(spark, data_dir)
     if not path_exists(spark, f"{path}/_SUCCESS"):
-        write_clean_table(spark, data_dir, path)
+        write_once(spark, path, lambda staged: write_clean_table(spark, data_dir, staged))
     return read_clean_table(spark, path)
 
 
@@ -42,7 +46,7 @@ def clean_table_path(spark: SparkSession, data_dir: str) -> str:
     """Where the clean table of the current raw input version is kept."""
     prepare(spark)
     raw_path = tables.table_path(data_dir, "incident_reports")
-    return f"{checkpoint_root(spark)}/blotter-clean/{input_fingerprint(spark, raw_path)}"
+    return f"{shared_root(spark)}/blotter-clean-{CLEAN_VERSION}/{input_fingerprint(spark, raw_path)}"
 
 
 def write_clean_table(spark: SparkSession, data_dir: str, path: str) -> None:
@@ -54,14 +58,19 @@ def write_clean_table(spark: SparkSession, data_dir: str, path: str) -> None:
 def ingest_csv_export(spark: SparkSession, csv_path: str, table_path: str) -> DataFrame:
     """Clean the city's CSV export and return the table stored at ``table_path``.
 
-    ``csv_path`` holds files with the export's own headers, all of which must
-    be there. The clean table replaces any earlier version and is partitioned
-    by year; the export has no arrival time, so ``ingested_at`` is null.
+    ``csv_path`` is a file or folder under the export's own headers; columns it
+    names as the reports do count as well. Files may differ in the order of
+    columns and hold further ones. If any lacks a column that cleaning or the risk
+    model needs, this fails before the earlier table is touched; other columns
+    are null where missing. The clean table replaces any earlier version and is
+    partitioned by year.
     """
     prepare(spark)
-    raw = read_csv_parts(spark, csv_path, INCIDENT_REPORTS, EXPORT_HEADERS, required=EXPORT_HEADERS)
+    raw = read_csv_parts(spark, csv_path, INCIDENT_REPORTS, EXPORT_HEADERS, required=REQUIRED_IN_EXPORT)
     write_parquet(clean_incidents(raw), table_path, partition_by=("year",))
-    return read_clean_table(spark, table_path)
+    clean = read_clean_table(spark, table_path)
+    print(f"ingest: raw_count={raw.count()} clean_count={clean.count()}")
+    return clean
 
 
 def read_clean_table(spark: SparkSession, path: str) -> DataFrame:

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.config import ForestParams
 from blotter.ml import model as risk_model
+from blotter.operators import districts, explore
 from blotter.operators import features as feature_ops
-from blotter.operators.common import materialize
-from blotter.plans.inputs import clean_reports, feature_rows
-from blotter.schema import PREDICTIONS
-from blotter.session import path_exists, work_path
+from blotter.operators.common import materialize, union_parts
+from blotter.plans.inputs import clean_reports, feature_rows, prepare, read_clean_table, write_clean_table
+from blotter.schema import DISTRICT_RANKING, PREDICTIONS
+from blotter.session import file_system, path_exists, shared_root, work_path
 from blotter.sources import csv as csv_io
+from blotter.sources import outputs
 from blotter.sources.tables import table_path
 
 PARAMS = ForestParams()
@@ -101,3 +106,76 @@ def score_new_incidents(
     return risk_model.score(model, new_feats, PARAMS).select(
         "incident_id", "area", "density_norm", "risk_score_raw", "risk_score"
     )
+
+
+def strict_training_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and keep the forest only if no training row lacks any feature; one
+    row per feature says how many do."""
+    rows = feature_ops.strict_training_rows(clean_reports(spark, data_dir))
+    report = materialize(feature_ops.feature_validity(rows, PARAMS.features))
+    if report.first()["can_train"]:
+        risk_model.fitted_model(spark, rows, table_path(data_dir, "incident_reports"), PARAMS, "strict")
+    return report
+
+
+def dashboard_report(
+    spark: SparkSession, data_dir: str, min_risk: float = 0.3, categories: Sequence[str] | None = None, predictions_path: str | None = None
+) -> DataFrame:
+    """Every dashboard figure over the forest's own predictions, as one table.
+
+    Reads the folder of predictions at ``predictions_path``; by default, they
+    are made and written first. Risk threshold and categories select rows as
+    the dashboard does.
+    """
+    if predictions_path:
+        prepare(spark)
+        predictions = csv_io.read_csv_parts(spark, predictions_path, PREDICTIONS)
+    else:
+        predictions = train_score_incidents(spark, data_dir)
+    return explore.dashboard_report(explore.filter_predictions(explore.drop_incomplete_predictions(predictions), min_risk, categories))
+
+
+def refresh_city_outputs(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Rebuild the clean table, the risk predictions and the district ranking in
+    one run, and count what each holds.
+
+    The three are stored together below ``out_root``, by default a folder that
+    later applications over the same input find again. They replace those
+    of earlier runs all at once: :func:`city_outputs` reads the newest complete run.
+    """
+    root = out_root or city_outputs_root(spark, data_dir)
+    run = outputs.start_run(root)
+    write_clean_table(spark, data_dir, f"{run}/clean_data")
+    clean = read_clean_table(spark, f"{run}/clean_data")
+    feats = materialize(feature_ops.incident_features(clean))
+    model = risk_model.fitted_model(spark, feats, table_path(data_dir, "incident_reports"), PARAMS)
+    scored = risk_model.score(model, feats, PARAMS)
+    csv_io.write_csv_parts(scored.select(*[f.name for f in PREDICTIONS.fields]), f"{run}/risk_predictions")
+    csv_io.write_single_csv(districts.district_risk_ranking(clean), f"{run}/area_risk_scores")
+    outputs.finish_run(spark, run)
+    counts = [
+        df.agg(
+            F.lit(name).alias("output"),
+            F.count(F.lit(1)).alias("row_count"),
+            (F.count_distinct("district") + F.coalesce(F.max(F.col("district").isNull().cast("int")), F.lit(0))).alias("district_count"),
+        )
+        for name, df in city_outputs(spark, root).items()
+    ]
+    return union_parts(*counts)
+
+
+def city_outputs_root(spark: SparkSession, data_dir: str) -> str:
+    """Where the shared outputs of the reports under ``data_dir`` are kept."""
+    prepare(spark)
+    _, path = file_system(spark, table_path(data_dir, "incident_reports"))
+    return f"{shared_root(spark)}/blotter-city/{hashlib.sha1(path.toString().encode()).hexdigest()[:16]}"
+
+
+def city_outputs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The clean table, predictions and district ranking of the newest run."""
+    run = outputs.latest_run(spark, root)
+    return {
+        "clean_data": read_clean_table(spark, f"{run}/clean_data"),
+        "risk_predictions": csv_io.read_csv_parts(spark, f"{run}/risk_predictions", PREDICTIONS),
+        "area_risk_scores": csv_io.read_csv_parts(spark, f"{run}/area_risk_scores", DISTRICT_RANKING),
+    }

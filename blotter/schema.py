@@ -67,6 +67,9 @@ EXPORT_HEADERS = {
     "longitude": "Longitude",
 }
 
+# Columns of an export without which its reports can't be cleaned or scored.
+REQUIRED_IN_EXPORT = ("occurred_at", "category", "arrest", "domestic", "district", "area", "latitude", "longitude")
+
 REPORT_CORRECTIONS = StructType(
     [
         StructField("correction_id", LongType()),
@@ -127,6 +130,16 @@ PREDICTIONS = StructType(
     ]
 )
 
+DISTRICT_RANKING = StructType(
+    [
+        StructField("district", IntegerType()),
+        StructField("incident_count", LongType()),
+        StructField("arrest_rate", DoubleType()),
+        StructField("domestic_rate", DoubleType()),
+        StructField("district_risk", DoubleType()),
+    ]
+)
+
 TABLE_SCHEMAS = {
     "incident_reports": INCIDENT_REPORTS,
     "report_corrections": REPORT_CORRECTIONS,

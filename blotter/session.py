@@ -6,6 +6,7 @@ import hashlib
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -45,6 +46,34 @@ def checkpoint_root(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or configured).rstrip("/")
 
 
+def shared_root(spark: SparkSession) -> str:
+    """The folder for outputs that later applications read again.
+
+    This is ``spark.checkpoint.dir`` itself. Spark gives each application a
+    folder of its own below it, which serves where the setting is missing.
+    """
+    own = checkpoint_root(spark)
+    return (spark.conf.get("spark.checkpoint.dir", None) or own).rstrip("/")
+
+
+def file_system(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system of ``path``, and the path as that system takes it."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
+def write_once(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Let ``write`` fill a folder beside ``path`` and move it there when done,
+    so that other applications see all of it or nothing. If another one was
+    faster, its folder stays and this one is dropped."""
+    staged = f"{path}-{uuid.uuid4().hex[:12]}"
+    write(staged)
+    fs, source = file_system(spark, staged)
+    _, target = file_system(spark, path)
+    if fs.exists(target) or not fs.rename(source, target):
+        fs.delete(source, True)
+
+
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique path under the shared folder for one run's output."""
     root = checkpoint_root(spark)
@@ -62,19 +91,14 @@ def local_path(path: str) -> str:
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on whatever file system it names."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(conf).exists(p))
+    fs, p = file_system(spark, path)
+    return bool(fs.exists(p))
 
 
 def input_fingerprint(spark: SparkSession, path: str, *extra: str) -> str:
     """A short key for the current version of the data at ``path``: its
     location, total size, file count and modification time."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(conf)
+    fs, p = file_system(spark, path)
     parts = [str(fs.makeQualified(p).toString()), *extra]
     if fs.exists(p):
         summary = fs.getContentSummary(p)

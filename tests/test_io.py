@@ -82,3 +82,22 @@ def test_csv_export_without_a_column_is_refused(spark, tmp_path):
     (tmp_path / "export.csv").write_text(",".join(EXPORT_HEADERS.values()).replace("Primary Type", "Kind") + EXPORT)
     with pytest.raises(ValueError, match="Primary Type"):
         ingest_csv_export(spark, str(tmp_path / "export.csv"), str(tmp_path / "clean"))
+
+
+def test_parts_differ_in_order_case_and_extra_columns(spark, tmp_path):
+    names = list(EXPORT_HEADERS.values())
+    first, second = EXPORT.strip().splitlines()[:2]
+    swapped = [names[-1].lower(), *names[1:-1], names[0], "Notes"]
+    values = second.split(",")
+    values = ["-87.7", *values[1:-2], "41.8", values[0], "made up"]
+    folder, clean = tmp_path / "export", str(tmp_path / "clean")
+    folder.mkdir()
+    (folder / "a.csv").write_text(f"{','.join(names)}\n{first}\n")
+    (folder / "b.csv").write_text(f"{','.join(swapped)}\n{','.join(values)}\n")
+    (folder / "c.csv").write_text("")
+    rows = sorted(ingest_csv_export(spark, str(folder), clean).collect())
+    assert [(r.incident_id, r.case_number, r.latitude, r.longitude) for r in rows] == [(7, "HX1", 41.9, -87.63), (8, "HX2", 41.8, -87.7)]
+    (folder / "d.csv").write_text(",".join(names).replace("Domestic", "Home") + f"\n{first}\n")
+    with pytest.raises(ValueError, match="Domestic in .*d.csv"):
+        ingest_csv_export(spark, str(folder), clean)
+    assert spark.read.parquet(clean).count() == 2

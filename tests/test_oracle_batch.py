@@ -2,8 +2,8 @@
 
 import pytest
 
-from blotter.operators import clean, corrections, districts, features, quality, spatial, summaries, trends
-from blotter.plans import batch
+from blotter.operators import clean, corrections, districts, features, history, quality, repair, spatial, summaries, trends
+from blotter.plans import batch, model_jobs
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -54,6 +54,10 @@ MORE_CASES = [
     (batch.monthly_area_trend, trends.MONTHLY_AREA_TREND_SQL),
     (batch.rolling_28day_district_counts, trends.ROLLING_28DAY_DISTRICT_COUNTS_SQL),
     (batch.repeat_block_incidents, trends.REPEAT_BLOCK_INCIDENTS_SQL),
+    (batch.incident_history, history.INCIDENT_HISTORY_SQL),
+    (batch.repair_clean_incidents, repair.REPAIR_CLEAN_INCIDENTS_SQL),
+    (batch.hotspot_backtest, spatial.HOTSPOT_BACKTEST_SQL),
+    (model_jobs.strict_training_check, features.STRICT_TRAINING_CHECK_SQL),
     (batch.late_correction_impact, corrections.LATE_CORRECTION_IMPACT_SQL),
     (batch.area_rates_by_year, trends.AREA_RATES_BY_YEAR_SQL),
     (batch.area_incident_rates, trends.AREA_INCIDENT_RATES_SQL),
