@@ -17,17 +17,23 @@ from blotter.operators.common import materialize
 
 # Buckets of the hash range used to find an exact-size sample's cut.
 EXACT_SAMPLE_BUCKETS = 1 << 20
+# Copies of a repeated row that are laid out together.
+COPIES_AT_ONCE = 10_000
 
 
 def with_uniform(df: DataFrame, seed: int, cols: tuple[str, ...] | None = None) -> DataFrame:
     """Add ``_u``, a repeatable uniform number in [0, 1) of each row's own.
 
-    Rows equal in ``cols`` are numbered 1 to n, so each gets its own number;
-    which copy gets which makes no difference.
+    Equal rows are counted, which merges them before they are shuffled, and laid
+    out again as copies 1 to n with a number each. ``cols`` names the columns
+    that the numbers depend on, if not all.
     """
     row = F.xxhash64(*(F.col(f"`{c}`") for c in cols or df.columns))
-    copy = F.row_number().over(Window.partitionBy("_row").orderBy("_row"))
-    return df.withColumn("_row", row).withColumn("_u", uniform01(seed, "_row", copy)).drop("_row")
+    counts = df.withColumn("_row", row).groupBy("_row", *(F.col(f"`{c}`") for c in df.columns)).agg(F.count(F.lit(1)).alias("_n"))
+    runs = counts.withColumn("_from", F.explode(F.sequence(F.lit(1), F.col("_n"), F.lit(COPIES_AT_ONCE))))
+    copies = F.sequence("_from", F.least(F.col("_n"), F.col("_from") + (COPIES_AT_ONCE - 1)))
+    copies = runs.withColumn("_copy", F.explode(copies)).withColumn("_u", uniform01(seed, "_row", F.col("_copy").cast("int")))
+    return copies.select(*(F.col(f"`{c}`") for c in df.columns), "_u")
 
 
 def bernoulli_sample(df: DataFrame, fraction: float, seed: int = 42, cols: tuple[str, ...] | None = None) -> DataFrame:
@@ -59,11 +65,11 @@ def exact_fraction_sample(
     The hash range is cut into buckets; counts per bucket (at most
     ``buckets`` rows, checkpointed) and their running total locate the bucket
     where the sample ends. Whole buckets below it are kept by a filter, and
-    only that one bucket is ranked.
+    only that one bucket is ranked. The numbered rows are stored for this, since
+    all steps read them.
     """
-    keyed = with_uniform(df, seed, cols).withColumn(
-        "_b", F.least(F.floor(F.col("_u") * F.lit(float(buckets))), F.lit(buckets - 1)).cast("int")
-    )
+    bucket = F.least(F.floor(F.col("_u") * F.lit(float(buckets))), F.lit(buckets - 1)).cast("int")
+    keyed = materialize(with_uniform(df, seed, cols).withColumn("_b", bucket))
     counts = materialize(keyed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n")))
     total = counts.agg(F.sum("_n")).collect()[0][0] or 0
     target = round(Fraction(total) * Fraction(str(fraction)))

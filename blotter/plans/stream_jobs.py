@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.operators.clean import clean_incidents
 from blotter.operators.corrections import latest_reports
-from blotter.plans.inputs import raw_reports
+from blotter.plans.inputs import raw_reports, read_clean_table
 from blotter.schema import RAW_COLUMNS
-from blotter.session import work_path
+from blotter.session import path_exists, work_path
 from blotter.sources import tables
 from blotter.streaming import jobs
 from blotter.streaming.feed import stage_feed
@@ -34,7 +35,7 @@ def incremental_ingest_restart(
     if stop_after_batches is not None:
         jobs.ingest_stream(spark, feed, table, ckpt, stop_after_batches=stop_after_batches)
     jobs.ingest_stream(spark, feed, table, ckpt)
-    return spark.read.parquet(table)
+    return read_clean_table(spark, table) if path_exists(spark, table) else clean_incidents(raw_reports(spark, data_dir)).limit(0)
 
 
 def stream_hourly_district_counts(

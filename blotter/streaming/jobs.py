@@ -14,6 +14,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from blotter.config import LATE_AFTER_DAYS
 from blotter.functions.time import delay_days, parse_incident_time
@@ -22,7 +23,7 @@ from blotter.operators.clean import CLEAN_COLUMNS, CLEAN_INCIDENTS_CTE, clean_in
 from blotter.schema import INCIDENT_REPORTS, REPORT_CORRECTIONS
 from blotter.session import path_exists
 from blotter.streaming.feed import read_feed
-from blotter.streaming.sinks import compact_totals, read_log, read_totals, replace_partitions, write_batch
+from blotter.streaming.sinks import latest_groups, read_log, replace_partitions, write_batch
 
 
 def run_stream(query: StreamingQuery, stop_after_batches: int | None = None) -> None:
@@ -50,7 +51,7 @@ def _start(writer, checkpoint: str):
 
 def ingest_stream(
     spark: SparkSession,
-    feed_glob: str,
+    landing_dir: str,
     table_path: str,
     checkpoint: str,
     files_per_batch: int = 48,
@@ -62,105 +63,77 @@ def ingest_stream(
     the table see only committed batches, so a restart neither loses nor
     repeats rows.
     """
-    stream = read_feed(spark, feed_glob, INCIDENT_REPORTS, files_per_batch)
+    stream = read_feed(spark, landing_dir, INCIDENT_REPORTS, files_per_batch)
     clean = clean_incidents(stream).select(*CLEAN_COLUMNS)
     writer = clean.writeStream.format("parquet").option("path", table_path).outputMode("append")
     run_stream(_start(writer, checkpoint), stop_after_batches)
 
 
-# Batches between snapshots of a count stream's totals.
-COMPACT_EVERY = 4
-
 HOURLY_KEYS = ("district", "window_start")
-HOURLY_MEASURES = ("incident_count", "late_count")
+HOURLY_COUNTS = "district int, window_start timestamp, incident_count bigint, late_count bigint"
 ARRIVAL_KEYS = ("arrival_day",)
-ARRIVAL_MEASURES = ("arrived", "clean", "late")
+ARRIVAL_COUNTS = "arrival_day date, arrived bigint, clean bigint, late bigint"
 
 
-def _clean_on_time(stream: DataFrame, late_days: int) -> DataFrame:
-    return clean_incidents(stream).select(
-        "district",
-        F.date_trunc("hour", "occurred_at").alias("window_start"),
-        (delay_days("ingested_at", "occurred_at") <= F.lit(float(late_days))).alias("_on_time"),
-    )
+def _keep_counts(counts: DataFrame, log_path: str, checkpoint: str, stop_after_batches: int | None) -> None:
+    """Run a grouped stream, whose totals Spark keeps in its checkpointed state,
+    and store the groups that each batch changes."""
+    writer = counts.writeStream.outputMode("update").foreachBatch(lambda batch, batch_id: write_batch(batch, log_path, batch_id))
+    run_stream(_start(writer, checkpoint), stop_after_batches)
 
 
 def hourly_district_counts_stream(
     spark: SparkSession,
-    feed_glob: str,
-    table_root: str,
+    landing_dir: str,
+    log_path: str,
     checkpoint: str,
     files_per_batch: int = 48,
     late_days: int = LATE_AFTER_DAYS,
     stop_after_batches: int | None = None,
-    compact_every: int = COMPACT_EVERY,
 ) -> None:
     """Keep on-time and late counts per (district, hour window) current.
 
     A clean row is on time when it arrives within ``late_days`` of its
-    occurrence, so the split is a property of the row and no watermark or
-    aggregation state is needed: each batch's partial counts go to the batch
-    log, every ``compact_every`` batches the totals are snapshotted, and
-    :func:`hourly_district_counts` reads snapshot plus later batches.
+    occurrence. Late rows are counted too, however late, so no watermark drops
+    state: it holds one row per district and hour.
     """
-    stream = read_feed(spark, feed_glob, INCIDENT_REPORTS, files_per_batch)
-    rows = _clean_on_time(stream, late_days)
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        partial = batch.groupBy(*HOURLY_KEYS).agg(
-            F.count_if("_on_time").cast("bigint").alias("incident_count"),
-            F.count_if(~F.col("_on_time")).cast("bigint").alias("late_count"),
-        )
-        write_batch(partial, f"{table_root}/log", batch_id)
-        if (batch_id + 1) % compact_every == 0:
-            compact_totals(batch.sparkSession, table_root, HOURLY_KEYS, HOURLY_MEASURES, batch_id)
-
-    writer = rows.writeStream.foreachBatch(store)
-    run_stream(_start(writer, checkpoint), stop_after_batches)
+    stream = clean_incidents(read_feed(spark, landing_dir, INCIDENT_REPORTS, files_per_batch))
+    on_time = delay_days("ingested_at", "occurred_at") <= F.lit(float(late_days))
+    counts = stream.groupBy("district", F.date_trunc("hour", "occurred_at").alias("window_start")).agg(
+        F.count_if(on_time).alias("incident_count"), F.count_if(~on_time).alias("late_count")
+    )
+    _keep_counts(counts, log_path, checkpoint, stop_after_batches)
 
 
-def hourly_district_counts(spark: SparkSession, table_root: str) -> DataFrame:
-    """Current hourly counts per district from the stream's stored totals."""
-    return read_totals(spark, table_root, HOURLY_KEYS, HOURLY_MEASURES)
+def hourly_district_counts(spark: SparkSession, log_path: str) -> DataFrame:
+    """Current hourly counts per district, as the stream stored them."""
+    return latest_groups(spark, log_path, HOURLY_COUNTS, HOURLY_KEYS)
 
 
 def arrival_lateness_stream(
     spark: SparkSession,
-    feed_glob: str,
-    table_root: str,
+    landing_dir: str,
+    log_path: str,
     checkpoint: str,
     files_per_batch: int = 48,
     late_days: int = LATE_AFTER_DAYS,
     stop_after_batches: int | None = None,
-    compact_every: int = COMPACT_EVERY,
 ) -> None:
-    """Per arrival day: rows arrived, rows kept by cleaning, late clean rows;
-    each batch's partial counts go to the batch log, with periodic snapshots."""
-    stream = read_feed(spark, feed_glob, INCIDENT_REPORTS, files_per_batch)
+    """Keep current per arrival day: rows arrived, rows kept by cleaning and
+    late clean rows."""
+    stream = read_feed(spark, landing_dir, INCIDENT_REPORTS, files_per_batch)
     occurred = parse_incident_time("occurred_at")
     is_clean = has_point() & occurred.isNotNull()
     late = is_clean & (delay_days(F.col("ingested_at"), occurred) > F.lit(float(late_days)))
-    rows = stream.select(
-        F.to_date("ingested_at").alias("arrival_day"), is_clean.alias("_clean"), late.alias("_late")
+    counts = stream.groupBy(F.to_date("ingested_at").alias("arrival_day")).agg(
+        F.count(F.lit(1)).alias("arrived"), F.count_if(is_clean).alias("clean"), F.count_if(late).alias("late")
     )
+    _keep_counts(counts, log_path, checkpoint, stop_after_batches)
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        partial = batch.groupBy(*ARRIVAL_KEYS).agg(
-            F.count(F.lit(1)).alias("arrived"),
-            F.count_if("_clean").cast("bigint").alias("clean"),
-            F.count_if("_late").cast("bigint").alias("late"),
-        )
-        write_batch(partial, f"{table_root}/log", batch_id)
-        if (batch_id + 1) % compact_every == 0:
-            compact_totals(batch.sparkSession, table_root, ARRIVAL_KEYS, ARRIVAL_MEASURES, batch_id)
-
-    writer = rows.writeStream.foreachBatch(store)
-    run_stream(_start(writer, checkpoint), stop_after_batches)
 
-
-def arrival_lateness(spark: SparkSession, table_root: str) -> DataFrame:
-    """Current per-day arrival counts from the stream's stored totals."""
-    t = read_totals(spark, table_root, ARRIVAL_KEYS, ARRIVAL_MEASURES)
+def arrival_lateness(spark: SparkSession, log_path: str) -> DataFrame:
+    """Current per-day arrival counts, as the stream stored them."""
+    t = latest_groups(spark, log_path, ARRIVAL_COUNTS, ARRIVAL_KEYS)
     return t.withColumn("late_share", F.when(F.col("clean") > 0, F.col("late") / F.col("clean")))
 
 
@@ -178,18 +151,24 @@ def store_incident_table(current: DataFrame, base_path: str, table_path: str, bl
     blocked.repartition("id_block").write.mode("overwrite").partitionBy("id_block").parquet(base_path)
     spark = current.sparkSession
     if not path_exists(spark, table_path):
-        live = spark.read.parquet(base_path).withColumn("_deleted", F.lit(False))
+        live = spark.read.schema(_blocked(INCIDENT_REPORTS)).parquet(base_path).withColumn("_deleted", F.lit(False))
         live.repartition("id_block").write.partitionBy("id_block").parquet(table_path)
 
 
+def _blocked(schema: StructType, *more: StructField) -> StructType:
+    """The schema of a table stored by id block, for tables without rows too."""
+    return StructType([*schema.fields, *more, StructField("id_block", LongType())])
+
+
 def current_incidents(spark: SparkSession, table_path: str) -> DataFrame:
     """The live incident table without tombstones."""
-    return spark.read.parquet(table_path).where(~F.col("_deleted")).drop("_deleted", "id_block")
+    stored = _blocked(INCIDENT_REPORTS, StructField("_deleted", BooleanType()))
+    return spark.read.schema(stored).parquet(table_path).where(~F.col("_deleted")).drop("_deleted", "id_block")
 
 
 def corrections_upsert_stream(
     spark: SparkSession,
-    feed_glob: str,
+    landing_dir: str,
     base_path: str,
     net_log: str,
     table_path: str,
@@ -207,19 +186,23 @@ def corrections_upsert_stream(
     correction_id), so a re-delivered or late correction cannot undo a later
     one). Both steps are idempotent, so a replayed batch changes nothing.
     """
-    stream = read_feed(spark, feed_glob, REPORT_CORRECTIONS, files_per_batch)
+    stream = read_feed(spark, landing_dir, REPORT_CORRECTIONS, files_per_batch)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         fold = corr.fold_corrections(batch).withColumn("id_block", id_block(block_size))
         fold = fold.checkpoint(eager=True)
-        touched = [r["id_block"] for r in fold.select("id_block").distinct().collect()]
-        if not touched:
+        first, last = fold.agg(F.min("id_block"), F.max("id_block")).first()
+        if first is None:
             return
         write_batch(fold, net_log, batch_id, partition_by=("id_block",))
-        in_touched = F.col("id_block").isin(touched)
-        net = corr.merge_folds(read_log(session, net_log).where(in_touched).drop("batch"))
-        base = session.read.parquet(base_path).where(in_touched)
+        touched = fold.select("id_block").distinct()
+
+        def in_touched(rows: DataFrame) -> DataFrame:
+            return rows.where(F.col("id_block").between(first, last)).join(touched, "id_block", "left_semi")
+
+        net = corr.merge_folds(in_touched(read_log(session, net_log)).drop("batch"))
+        base = in_touched(session.read.schema(_blocked(INCIDENT_REPORTS)).parquet(base_path))
         rebuilt = corr.apply_net_effects(base, net, keep_deleted=True)
         replace_partitions(rebuilt, table_path, "id_block")
 

@@ -4,9 +4,8 @@ Two layouts keep the work of a batch proportional to the batch, not to the
 table:
 
 * a batch log: each batch writes its own folder ``batch=<id>``, replaced as a
-  whole when the batch is replayed after a failure; readers combine the
-  folders (for counts, by summing them), and a periodic snapshot of the
-  totals keeps the number of folders a reader combines small;
+  whole when the batch is replayed after a failure; of groups that several
+  batches changed, readers take the latest version;
 * id-block partitions: a table partitioned by a block of its key is rewritten
   only in the blocks a batch touches (dynamic partition overwrite), from
   inputs that do not depend on the table's previous content.
@@ -19,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.session import path_exists
+
 
 def write_batch(batch: DataFrame, log_path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
     """Store one batch's rows as ``<log_path>/batch=<batch_id>``, replacing an
@@ -35,60 +36,16 @@ def read_log(spark: SparkSession, log_path: str) -> DataFrame:
     return spark.read.parquet(log_path)
 
 
-def sum_log(spark: SparkSession, log_path: str, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """The current totals of an additive batch log: measures summed per key
-    (null keys form groups of their own)."""
-    return _sum(read_log(spark, log_path), keys, measures)
-
-
-def _sum(df: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    return df.groupBy(*keys).agg(*[F.sum(m).cast("bigint").alias(m) for m in measures])
-
-
-def _snapshots(spark: SparkSession, root: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(f"{root}/snapshot")
-    fs = p.getFileSystem(conf)
-    if not fs.exists(p):
-        return []
-    done = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            done.append(int(name[len("upto="):]))
-    return sorted(done)
-
-
-def compact_totals(
-    spark: SparkSession, root: str, keys: Sequence[str], measures: Sequence[str], upto: int
-) -> None:
-    """Write the totals of every batch up to ``upto`` as ``<root>/snapshot/upto=<upto>``.
-
-    Built from the previous snapshot and the later batch folders, so its cost
-    follows the batches since the last compaction; rewriting it after a
-    replay gives the same content.
-    """
-    done = [v for v in _snapshots(spark, root) if v < upto]
-    parts = read_log(spark, f"{root}/log").where(F.col("batch") <= upto)
-    if done:
-        parts = parts.where(F.col("batch") > done[-1]).drop("batch").unionByName(
-            spark.read.parquet(f"{root}/snapshot/upto={done[-1]}")
-        )
-    else:
-        parts = parts.drop("batch")
-    _sum(parts, keys, measures).write.mode("overwrite").parquet(f"{root}/snapshot/upto={int(upto)}")
-
-
-def read_totals(spark: SparkSession, root: str, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Current totals: the latest snapshot plus the batch folders after it."""
-    log = read_log(spark, f"{root}/log")
-    done = _snapshots(spark, root)
-    if not done:
-        return _sum(log, keys, measures)
-    later = log.where(F.col("batch") > done[-1]).drop("batch")
-    snap = spark.read.parquet(f"{root}/snapshot/upto={done[-1]}")
-    return _sum(snap.unionByName(later), keys, measures)
+def latest_groups(spark: SparkSession, log_path: str, schema: str, keys: Sequence[str]) -> DataFrame:
+    """The current row of each group in a log of changed groups: that of the
+    latest batch in which it changed. ``schema`` is that of the rows, which a log
+    without any batch can't tell."""
+    if not path_exists(spark, log_path):
+        return spark.createDataFrame([], schema)
+    rows = read_log(spark, log_path)
+    values = [name for name in rows.columns if name not in (*keys, "batch")]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("latest"))
+    return latest.select(*keys, "latest.*")
 
 
 def replace_partitions(rows: DataFrame, table_path: str, partition_col: str) -> None:

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 from blotter.operators import clean, corrections
 from blotter.plans import stream_jobs
 from blotter.plans.inputs import raw_reports
+from blotter.schema import INCIDENT_REPORTS
 from blotter.sources import tables
+from blotter.streaming import sinks
+from blotter.streaming.feed import read_feed, stage_feed
 
 
 def _rows(df):
@@ -46,23 +49,35 @@ def test_corrections_stream_equals_batch(spark, sf0001):
     assert _rows(got) == _rows(want.select(*got.columns))
 
 
-def test_snapshot_plus_later_batches_equals_plain_sum(spark, scratch):
-    from blotter.streaming import sinks
-
-    root = f"{scratch}/totals"
-    # Made up for the test: small partial counts per batch, with a null key.
-    batches = [
-        [("a", 1), ("b", 2)],
-        [("a", 3), (None, 1)],
-        [("c", 5)],
-        [("a", 1), ("c", 1)],
-        [(None, 2)],
-    ]
-    for i, rows in enumerate(batches):
-        sinks.write_batch(spark.createDataFrame(rows, "k string, n bigint"), f"{root}/log", i)
-        if i in (1, 3):
-            sinks.compact_totals(spark, root, ("k",), ("n",), i)
-    sinks.compact_totals(spark, root, ("k",), ("n",), 1)  # a replayed compaction changes nothing
-    got = {r.k: r.n for r in sinks.read_totals(spark, root, ("k",), ("n",)).collect()}
-    plain = {r.k: r.n for r in sinks.sum_log(spark, f"{root}/log", ("k",), ("n",)).collect()}
-    assert got == plain == {"a": 5, "b": 2, "c": 6, None: 3}
+def test_latest_version_of_each_group_counts(spark, scratch):
+    # Made up for the test: changed groups per batch, with a null key.
+    schema = "k string, n bigint"
+    assert sinks.latest_groups(spark, f"{scratch}/log", schema, ["k"]).collect() == []
+    for i, rows in enumerate([[("a", 1), ("b", 2)], [("a", 4), (None, 1)], [("c", 5)], [(None, 3)], [(None, 3)]]):
+        sinks.write_batch(spark.createDataFrame(rows, schema), f"{scratch}/log", min(i, 3))
+    assert {r.k: r.n for r in sinks.latest_groups(spark, f"{scratch}/log", schema, ["k"]).collect()} == {"a": 4, "b": 2, "c": 5, None: 3}
+
+
+def test_batches_follow_arrival_order(spark, sf0001, scratch):
+    feed = stage_feed(raw_reports(spark, sf0001), "ingested_at", f"{scratch}/feed", files=6)
+    spans = []
+
+    def note(batch, _):
+        spans.append(tuple(batch.agg(F.min("ingested_at"), F.max("ingested_at")).first()))
+
+    query = read_feed(spark, feed, INCIDENT_REPORTS, 60).writeStream.foreachBatch(note).trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert len(spans) > 2 and all(a[1] <= b[0] for a, b in zip(spans, spans[1:]))
+
+
+def test_streams_over_empty_tables(spark, sf0001, tmp_path):
+    for name in ("incident_reports", "report_corrections"):
+        tables.read_table(spark, sf0001, name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for job in (
+        stream_jobs.incremental_ingest_restart,
+        stream_jobs.stream_hourly_district_counts,
+        stream_jobs.stream_arrival_lateness,
+        stream_jobs.stream_corrections_upsert,
+    ):
+        empty = job(spark, str(tmp_path))
+        assert empty.count() == 0 and len(empty.columns) >= 4
