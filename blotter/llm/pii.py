@@ -26,7 +26,7 @@ IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 #: Words that the field labels: those with a digit or an @.
-CANDIDATE = re.compile(r"[^\x20\x09-\x0D]*?[0-9@][^\x20\x09-\x0D]*+")
+CANDIDATE = re.compile(r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9@]*+[0-9@][^\x20\x09-\x0D]*+")
 EDGE = "()[]{}<>.,;:!?\"'"
 #: Characters between two candidates that still count as neighbours.
 NEAR = 3
@@ -62,7 +62,7 @@ def pattern_spans(text: str) -> list[tuple[int, int, str]]:
             found.append((start, match.end(), "email"))
             done = match.end()
     for match in IP.finditer(text):
-        if all(len(part.lstrip("0")) < 4 and int(part) <= 255 for part in match.group().split(".")):
+        if all(len(part.lstrip("0")) < 4 and int(part.lstrip("0") or 0) <= 255 for part in match.group().split(".")):
             found.append((*match.span(), "ip"))
     for match in CARD.finditer(text):
         digits = re.sub("[ -]", "", match.group())
