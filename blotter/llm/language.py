@@ -73,6 +73,8 @@ class LanguageModel:
     def scores(self, texts: list[str]) -> np.ndarray:
         """Probability of each language; zeros for a text without letters."""
         result = np.zeros((len(texts), len(self.languages)))
+        if not self.languages:
+            return result
         for start, buckets, offsets in subwords(texts):
             for i, (a, b) in enumerate(zip(offsets[:-1], offsets[1:])):
                 if b > a:
@@ -116,7 +118,7 @@ def fit_language(docs: DataFrame, text_col: str = "text", language_col: str = "l
             output -= rate * np.outer(mean, error)
             embedding[buckets] -= rate * np.sqrt(len(buckets)) * np.outer(shares, back)
     weights = embedding @ output
-    logits = np.array([weights[rows[i]].mean(0) for i in held]).reshape(-1, len(languages))
+    logits = np.array([weights[rows[i]].mean(0) for i in held]).reshape(len(held), len(languages))
     scale = _temperature(logits, truth[held])
     best = _softmax(scale * logits).max(1)[logits.argmax(1) == truth[held]] if len(held) else np.zeros(0)
     return LanguageModel(languages, scale * weights, float(np.quantile(best, 1 - ACCEPTED)) if len(best) else 0.0)
@@ -134,15 +136,15 @@ def _temperature(logits: np.ndarray, truth: np.ndarray) -> float:
 def language(text: Column, model: LanguageModel) -> Column:
     """``lang_pred, score, accepted`` of whole texts as one struct column.
 
-    Null texts and those without a letter are ``und`` with score 0 and not
-    accepted. ``accepted`` is false where the score is lower than nearly all
+    Null texts and those without a letter, and all texts for a model that has
+    learned no language, are ``und`` with score 0 and not accepted. ``accepted`` is false where the score is lower than nearly all
     right answers had in training.
     """
 
     @F.pandas_udf("lang_pred string, score double, accepted boolean")
     def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            scores = model.scores(["" if text is None else text for text in batch])
+            scores = model.scores([text if text and any(map(str.isalpha, text)) else "" for text in batch])
             names = np.array([*model.languages, UNKNOWN], object)
             best = scores.max(1, initial=0.0)
             pick = np.where(best > 0, scores.argmax(1) if scores.shape[1] else 0, len(model.languages))
