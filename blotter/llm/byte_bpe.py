@@ -8,6 +8,7 @@ be cut without changing any token, so the pieces are encoded apart and joined.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -22,6 +23,9 @@ from blotter.llm.storage import stored
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of a chunk, and how far it reaches into the next one.
 CHUNK, OVERLAP = 65_536, 4_096
+#: The longest run of white space that is left to the split pattern.
+LONGEST_GAP = 50_000
+LONG_GAP = re.compile(rf"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{{{LONGEST_GAP},}}")
 
 
 @lru_cache(maxsize=2)
@@ -62,12 +66,25 @@ def encode(docs: DataFrame, ranks_file: str, id_col: str = "doc_id", text_col: s
     return short.unionByName(_encode_long(long, ranks_file, chunk, overlap))
 
 
+def encode_text(text: str, codec) -> list[int]:
+    """Ids of a text. Very long gaps, which the library's search gives up on, are
+    split off by the pattern's own rule: a gap is one match, but for its last
+    character if a word follows."""
+    ids, done = [], 0
+    for gap in LONG_GAP.finditer(text) if len(text) > LONGEST_GAP else ():
+        end = gap.end() if gap.end() == len(text) else gap.end() - 1
+        ids += codec.encode_ordinary(text[done : gap.start()])
+        ids += codec._encode_single_piece(text[gap.start() : end])
+        done = end
+    return ids + codec.encode_ordinary(text[done:])
+
+
 def _encoder(ranks_file: str):
     @F.pandas_udf("binary")
     def ids(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encode_text = encoding(ranks_file).encode_ordinary
+        codec = encoding(ranks_file)
         for batch in texts:
-            yield batch.map(lambda text: np.array(encode_text(text), "<u4").tobytes())
+            yield batch.map(lambda text: np.array(encode_text(text, codec), "<u4").tobytes())
 
     return ids
 
