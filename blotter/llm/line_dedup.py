@@ -140,8 +140,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     spans = repeated_units(docs, id_col, text_col).select("id", F.struct("start", "size", "again", "earlier").alias("unit"))
     touched = spans.groupBy("id").agg(F.collect_set("unit").alias("units")).where(F.exists("units", lambda u: u["again"] | u["earlier"]))
-    touched = stored(touched.withColumnRenamed("id", "unit_owner"), "repeats")
-    joined = docs.drop("removed").join(touched, F.col(id_col) == F.col("unit_owner"), "left")
+    touched = stored(touched, "repeats")
+    rows = docs.drop("removed").select(F.struct("*").alias("doc"))
+    joined = rows.join(touched, F.col("doc")[id_col] == F.col("id"), "left")
 
     @F.pandas_udf("text string, removed array<struct<start: int, end: int>>")
     def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
@@ -149,9 +150,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             done = [(text, []) if text is None or marks is None else cut_words(text, marks) for text, marks in zip(texts, found)]
             yield pd.DataFrame(done, columns=["text", "removed"])
 
-    result = joined.withColumn("unit_owner", cut(F.col(text_col), F.col("units")))
-    kept = [F.col("unit_owner.text").alias(text_col) if c == text_col else F.col(f"`{c}`") for c in docs.drop("removed").columns]
-    return result.select(*kept, F.col("unit_owner.removed").alias("removed"))
+    result = joined.select("doc", cut(F.col("doc")[text_col], F.col("units")).alias("cut"))
+    kept = [F.col("cut.text").alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in docs.drop("removed").columns]
+    return result.select(*kept, "cut.removed")
 
 
 def cut_words(text: str, marks: list[dict]) -> tuple[str, list[dict]]:

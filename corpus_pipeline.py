@@ -33,12 +33,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, which share four in five
-    of their 5-word shingles: scattered edits make a document of its own. Of rows that repeat an
-    id, those with the same text count as one document and all stay."""
-    groups = near_dedup.near_duplicates(docs, width=5)
-    dropped = stored(groups.where("not kept").select(F.col("id").alias("dropped_id")).distinct(), "dropped")
-    return docs.join(broadcast_up_to(dropped), F.col("doc_id") == F.col("dropped_id"), "left_anti")
+    """One row of each group of near duplicates, which share four in five of
+    their 5-word shingles: scattered edits make a document of its own. Of rows
+    that repeat an id, only those with near-duplicate texts are a group."""
+    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("row"), "text")
+    count, distinct = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    if distinct < count:
+        rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "rows")
+    groups = near_dedup.near_duplicates(rows, "row", width=5)
+    dropped = stored(groups.where("not kept").select(F.col("id").alias("row")), "dropped")
+    return rows.join(broadcast_up_to(dropped), "row", "left_anti").select("doc.*")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
