@@ -63,6 +63,7 @@ def pack_whole(docs: DataFrame, tokenizer_file: str, capacity: Capacity = Capaci
                 part = batch.iloc[low : low + 500]
                 found = [piece for doc, text in zip(part["id"], part["text"]) for piece in _pieces(doc, encoder.encode(text or ""), capacity.tokens)]
                 yield pd.DataFrame(found, columns=["doc_id", "piece", "start", "length", "ids_crc32"]).astype({"doc_id": "Int64"})
+        encoder.forget()
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sequence = TaskContext.get().partitionId() << 40

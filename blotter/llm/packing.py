@@ -72,13 +72,18 @@ class WordEncoder:
             found.append(ids)
         return b"".join(found)
 
+    def forget(self) -> None:
+        """Free the memory of the encoded words, as a task should at its end:
+        its worker goes on to other tasks."""
+        self.chunks.clear()
+        self.words.clear()
+
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
         odd = any(c in text for c in KEPT_SEPARATORS)
         chunks = re.findall(r"[^\x20\x09-\x0D]+", text) if odd else text.split()
         if len(self.chunks) + len(self.words) > REMEMBERED:
-            self.chunks.clear()
-            self.words.clear()
+            self.forget()
         known = self.chunks
         for chunk in set(chunks).difference(known):
             known[chunk] = self._chunk(chunk)
@@ -162,6 +167,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
                     [piece for doc, text in zip(part["id"], part["text"]) for piece in _pieces(doc, encoder.encode(text or ""))],
                     columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens"],
                 ).astype({"doc_id": "Int64"})
+        encoder.forget()
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     pieces = rows.mapInPandas(cut, PIECES)

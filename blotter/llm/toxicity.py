@@ -12,9 +12,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.llm.text import flat_lists
+
 #: Labelled documents that serve as examples, at most.
 EXAMPLES = 6_000
 NEIGHBOURS = 15
@@ -23,8 +26,9 @@ NEIGHBOURS = 15
 SMOOTHING = 3
 #: Terms that more than one in so many examples hold are compared as full rows.
 COMMON = 12
-#: Documents compared with all examples at once.
-TOGETHER = 32
+#: Documents compared with all examples at once, and terms that they hold at most
+#: unless a single one has more.
+TOGETHER, TERMS_TOGETHER = 32, 100_000
 #: Weight of the share of toxic examples in each vote.
 PRIOR_WEIGHT = 0.5
 
@@ -105,12 +109,23 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     scale = _idf(docs, text_col, terms) * _telling(terms, found["terms"], toxic)
     model = ToxicityModel(terms, scale, *[np.zeros(0)] * 5, toxic, found["labelled"].to_numpy(), (toxic.sum() + 1) / (len(toxic) + 20))
     _index(model, found["terms"])
-    parts = [model.nearest(found["terms"][i : i + TOGETHER].tolist(), besides=i) for i in range(0, len(found), TOGETHER)]
-    votes = np.array([model.vote(*near) for part in parts for near in part])
+    votes = np.array([model.vote(*near) for first, docs in _groups(found["terms"]) for near in model.nearest(docs, besides=first)])
     model.slope, model.shift = _logistic(votes, toxic)
     return model
 
 
+def _groups(docs: pd.Series) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """Runs of documents that are compared at once, with the place of the first."""
+    ends = np.cumsum([len(doc) for doc in docs])
+    first = 0
+    while first < len(docs):
+        before = ends[first - 1] if first else 0
+        last = int(np.searchsorted(ends, before + TERMS_TOGETHER, side="right"))
+        last = min(max(last, first + 1), first + TOGETHER, len(docs))
+        yield first, docs.iloc[first:last].tolist()
+        first = last
+
+
 def _positions(terms: np.ndarray, docs: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Document and index in the sorted ``terms`` of every word that is there."""
     hashes = np.concatenate([*docs, np.zeros(0, np.int64)]).astype(np.int64)
@@ -145,16 +160,17 @@ def _telling(terms: np.ndarray, docs: pd.Series, toxic: np.ndarray) -> np.ndarra
 def _idf(docs: DataFrame, text_col: str, terms: np.ndarray) -> np.ndarray:
     """Inverse document frequencies of ``terms`` over all documents."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(terms) + 1, np.int64)
         for batch in batches:
-            total[-1] += len(batch)
-            total[:-1] += _document_counts(terms, batch["terms"].tolist())
+            total[-1] += batch.num_rows
+            for _, _, hashes, offsets in flat_lists(batch, "terms"):
+                total[:-1] += _document_counts(terms, np.split(hashes.view(np.int64), offsets[1:-1]))
         held = np.flatnonzero(total)
-        yield pd.DataFrame({"term": held, "docs": total[held]})
+        yield pa.RecordBatch.from_arrays([pa.array(held.astype(np.int32)), pa.array(total[held])], names=["term", "docs"])
 
     rows = docs.select(term_hashes(F.col(text_col)).alias("terms"))
-    counts = rows.mapInPandas(count, "term int, docs long").groupBy("term").agg(F.sum("docs").alias("docs")).toArrow()
+    counts = rows.mapInArrow(count, "term int, docs long").groupBy("term").agg(F.sum("docs").alias("docs")).toArrow()
     totals = np.zeros(len(terms) + 1)
     totals[counts["term"].to_numpy()] = counts["docs"].to_numpy()
     return np.log((1 + totals[-1]) / (1 + totals[:-1])) + 1
@@ -199,8 +215,7 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
     @F.pandas_udf("score double, predicted int, evidence array<long>")
     def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            parts = [model.nearest(batch[i : i + TOGETHER].tolist()) for i in range(0, len(batch), TOGETHER)]
-            found = [near for part in parts for near in part]
+            found = [near for _, docs in _groups(batch) for near in model.nearest(docs)]
             scores = np.array([model.probability(model.vote(*near)) for near in found], float)
             yield pd.DataFrame({"score": scores, "predicted": (scores >= 0.5).astype("int32"), "evidence": [model.ids[rows[:5]] for rows, _ in found]})
 
