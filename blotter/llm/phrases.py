@@ -7,8 +7,8 @@ chunk. Tasks' automata are cut by ranges of their first words, and those of a
 range are united by adding up the weights of equal arcs. Parts of a phrase are
 then looked up by joining states.
 
-Most word groups are rare. A first pass counts words and pairs of words in the
-same way, without their arcs, so that the automata leave out what can't be frequent.
+Most word groups are rare, and a phrase is rare if any part of it is. So a filter is
+filled first, one phrase length after the other, and only what passes it gets arcs.
 """
 
 from __future__ import annotations
@@ -30,7 +30,10 @@ BREAKS, BLANKS = b".,;:!?\n\x0b\x0c\r", b" \t"
 CHUNK_BYTES, HELD = 1 << 20, 1_500_000
 #: Text whose words share a range of states, on average.
 RANGE_BYTES = 16 << 20
-#: Bits of the filter of frequent words and pairs: 32 MB at every input size.
+#: Text that a task should see at least, so that phrases which repeat meet in it
+#: and are sent once. Fewer tasks than cores are never used for it.
+TASK_BYTES = 128 << 20
+#: Bits of the filter of frequent phrases: 32 MB at every input size.
 FILTER_BITS = 28
 #: An arc: the state it leads to, the one it comes from, its word, the number of
 #: words in the phrase and how often the phrase occurs. The root has no words.
@@ -63,10 +66,15 @@ def mine_phrases(
     rows = docs.select(F.coalesce(F.col(group_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = max(3, (size // RANGE_BYTES).bit_length())
-    frequent = _frequent(rows, least, bits)
-    arcs = rows.mapInArrow(_automata(frequent, longest, bits), "lang string, range long, arcs binary, spelled array<string>")
-    phrases = arcs.groupBy("lang", "range").applyInArrow(_united(least), "lang string, words array<long>, n long, spelled string")
-    return _ranked(stored(phrases, "phrases"), most, covered)
+    rows = rows.coalesce(max(docs.sparkSession.sparkContext.defaultParallelism, size // TASK_BYTES))
+    frequent = np.zeros(1 << FILTER_BITS - 3, np.uint8)
+    for length in range(2, longest + 1):
+        frequent |= _frequent(rows, least, bits, length, frequent)
+    arcs = rows.mapInArrow(_automata(frequent, longest, bits), "lang string, range long, arcs binary")
+    phrases = arcs.groupBy("lang", "range").applyInArrow(_united(least), "lang string, words array<long>, n long")
+    phrases = stored(phrases.withColumn("id", F.xxhash64("words")), "phrases")
+    top = _best(phrases, most, covered)
+    return _ranked(top, _spelled(rows, top), phrases.where(F.size("words") == 0).select("lang", "n"), most)
 
 
 def _pieces(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray]]:
@@ -120,23 +128,32 @@ def _ranges(keys: np.ndarray, bits: int) -> Iterator[tuple[int, slice]]:
             yield int(keys[low] >> np.uint64(64 - bits)), slice(low, high)
 
 
-def _frequent(rows: DataFrame, least: int, bits: int) -> np.ndarray:
-    """A filter that all words and pairs pass which occur ``least`` times, in
-    any group, and few others. Its size is fixed."""
+def _frequent(rows: DataFrame, least: int, bits: int, length: int, known: np.ndarray) -> np.ndarray:
+    """A filter that all phrases of ``length`` words pass which occur ``least``
+    times, in any group, and few others; single words go with the pairs.
+
+    ``known`` is the filter of shorter ones. Of a state only the 32 bits after
+    those of its range are kept, and its count only up to ``least``.
+    """
+    small = np.min_scalar_type(least)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
 
         def sent() -> pa.RecordBatch:
             keys, _, counts = _summed(np.concatenate([k for k, _ in held]), np.concatenate([n for _, n in held]))
-            parts = [(number, keys[part].tobytes(), counts[part].astype("<u4").tobytes()) for number, part in _ranges(keys, bits)]
+            short, counts = (keys >> np.uint64(32 - bits)).astype("<u4"), np.minimum(counts, least).astype(small)
+            parts = [(number, short[part].tobytes(), counts[part].tobytes()) for number, part in _ranges(keys, bits)]
             return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*parts), (pa.int64(), pa.binary(), pa.binary()))], ["range", "keys", "counts"])
 
         for batch in batches:
             for _, data in _pieces(batch):
                 words, _, _, followed = _words(data)
-                pairs = pair_hash(words[:-1], words[1:])[followed[:-1]]
-                held.append(np.unique(np.concatenate([words, pairs]), return_counts=True))
+                if length == 2:
+                    states = np.concatenate([words, pair_hash(words[:-1], words[1:])[followed[:-1]]])
+                else:
+                    states = _phrases(words, followed, known, length)[-1][1]
+                held.append(np.unique(states, return_counts=True))
                 size += len(held[-1][0])
                 if size > 2 * HELD:
                     yield sent()
@@ -144,13 +161,13 @@ def _frequent(rows: DataFrame, least: int, bits: int) -> np.ndarray:
         if size:
             yield sent()
 
-    segment = (1 << FILTER_BITS - bits) if bits < FILTER_BITS - 3 else 8
+    segment = max(8, (1 << FILTER_BITS) >> bits)
 
     def mark(parts: pa.Table) -> pa.Table:
-        keys = np.concatenate([np.frombuffer(x.as_buffer(), "<u8") for x in parts["keys"]])
-        keys, _, counts = _summed(keys, np.concatenate([np.frombuffer(x.as_buffer(), "<u4") for x in parts["counts"]]))
+        keys, _, counts = _summed(*(np.concatenate([np.frombuffer(x.as_buffer(), t) for x in parts[name]]) for name, t in (("keys", "<u4"), ("counts", small))))
+        states = (np.uint64(parts["range"][0].as_py()) << np.uint64(64 - bits)) | (keys[counts >= least].astype(np.uint64) << np.uint64(32 - bits))
         marks = np.zeros(segment, np.uint8)
-        marks[(keys[counts >= least] >> np.uint64(64 - FILTER_BITS)) % np.uint64(segment)] = 1
+        marks[(states >> np.uint64(64 - FILTER_BITS)) % np.uint64(segment)] = 1
         return pa.table({"range": parts["range"][:1], "marks": pa.array([np.packbits(marks, bitorder="little").tobytes()], pa.binary())})
 
     counted = rows.mapInArrow(count, "range long, keys binary, counts binary")
@@ -167,24 +184,32 @@ def _passes(frequent: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (frequent[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def _arcs(words: np.ndarray, followed: np.ndarray, frequent: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
-    """Arcs of all phrases that ``words`` hold, and the state by which each is
-    dealt to a range: that of its first two words."""
-    known = np.flatnonzero(_passes(frequent, words))
-    parts = [(words[known], np.zeros(len(known), np.uint64), words[known], words[known])]
+def _phrases(words: np.ndarray, followed: np.ndarray, frequent: np.ndarray, longest: int) -> list[tuple[np.ndarray, ...]]:
+    """For each length from 2 on the phrases whose shorter parts all pass the
+    filter: start, state, source and the state of the first two words. Those
+    of the last length needn't pass themselves."""
     at = np.flatnonzero(followed)
-    states = pair_hash(words[at], words[at + 1])
-    passing = _passes(frequent, states)
-    at, states = at[passing], states[passing]
-    goes_on = np.zeros(len(words) + longest, bool)
-    goes_on[at] = True
-    prefix, source = states, words[at]
+    source, prefix, found = words[at], None, []
     for size in range(2, longest + 1):
-        parts.append((states, source, words[at + size - 1], prefix))
-        more = goes_on[at + size - 1]
-        at, source, prefix = at[more], states[more], prefix[more]
-        if size < longest:
-            states = pair_hash(source, words[at + size])
+        states = pair_hash(source, words[at + size - 1])
+        prefix = states if prefix is None else prefix
+        found.append((at, states, source, prefix))
+        passing = _passes(frequent, states)
+        ends = np.zeros(len(words) + 1, bool)
+        ends[at[passing]] = True
+        passing &= ends[at + 1]
+        at, source, prefix = at[passing], states[passing], prefix[passing]
+    return found
+
+
+def _arcs(words: np.ndarray, followed: np.ndarray, frequent: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
+    """Arcs of all frequent phrases that ``words`` hold, and the state by which
+    each is dealt to a range: that of its first two words."""
+    known = words[_passes(frequent, words)]
+    parts = [(known, np.zeros(len(known), np.uint64), known, known)]
+    for size, (at, states, source, prefix) in enumerate(_phrases(words, followed, frequent, longest), 2):
+        kept = _passes(frequent, states)
+        parts.append((states[kept], source[kept], words[at[kept] + size - 1], prefix[kept]))
     arcs = np.zeros(sum(len(part[0]) for part in parts) + 1, ARC)
     arcs["count"][1:] = 1
     arcs["count"][0] = len(words)
@@ -199,7 +224,6 @@ def _automata(frequent: np.ndarray, longest: int, bits: int) -> Callable:
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, list] = {}
-        spelled: dict[int, str] = {}
         size = 0
 
         def sent() -> Iterator[pa.RecordBatch]:
@@ -208,16 +232,12 @@ def _automata(frequent: np.ndarray, longest: int, bits: int) -> Callable:
                 order = np.argsort(prefixes, kind="stable")
                 arcs, prefixes = arcs[order], prefixes[order]
                 for number, part in _ranges(prefixes, bits):
-                    texts = [spelled[word] for word in arcs["word"][part][arcs["size"][part] == 1].tolist()]
-                    row = [lang], [number], [arcs[part].tobytes()], [texts]
-                    kinds = pa.string(), pa.int64(), pa.binary(), pa.list_(pa.string())
-                    yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(row, kinds)], ["lang", "range", "arcs", "spelled"])
+                    yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([number]), pa.array([arcs[part].tobytes()])], ["lang", "range", "arcs"])
 
         for batch in batches:
             for lang, data in _pieces(batch):
-                words, starts, ends, followed = _words(data)
+                words, _, _, followed = _words(data)
                 part = _merged([_arcs(words, followed, frequent, longest)])
-                _spell(spelled, part[0], words, starts, ends, data)
                 held.setdefault(lang, []).append(part)
                 size += len(part[0])
                 if size > HELD:
@@ -225,7 +245,7 @@ def _automata(frequent: np.ndarray, longest: int, bits: int) -> Callable:
                     size = sum(len(parts[0][0]) for parts in held.values())
                     if size > HELD // 2:
                         yield from sent()
-                        held, spelled, size = {}, {}, 0
+                        held, size = {}, 0
         yield from sent()
 
     return build
@@ -240,24 +260,11 @@ def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
     return arcs, prefixes[places]
 
 
-def _spell(spelled: dict[int, str], arcs: np.ndarray, words: np.ndarray, starts: np.ndarray, ends: np.ndarray, data: np.ndarray) -> None:
-    """Add the text of every word among the arcs that has none yet."""
-    new = np.array([word for word in arcs["word"][arcs["size"] == 1].tolist() if word not in spelled], np.uint64)
-    if len(new):
-        order = np.argsort(words, kind="stable")
-        for word, at in zip(new.tolist(), order[np.searchsorted(words, new, sorter=order)]):
-            spelled[word] = data[starts[at] : ends[at]].tobytes().lower().decode()
-
-
 def _united(least: int) -> Callable:
     """Unite the automata of a range and list its phrases by their words."""
 
     def unite(parts: pa.Table) -> pa.Table:
-        arrays = [np.frombuffer(x.as_buffer(), ARC) for x in parts["arcs"]]
-        spelled = {}
-        for arcs, texts in zip(arrays, parts["spelled"]):
-            spelled.update(zip(arcs["word"][arcs["size"] == 1].tolist(), texts.as_py()))
-        arcs = np.concatenate(arrays)
+        arcs = np.concatenate([np.frombuffer(x.as_buffer(), ARC) for x in parts["arcs"]])
         _, places, counts = _summed(arcs["state"], arcs["count"])
         kept = (counts >= least) | (arcs["size"][places] == 0)
         arcs, counts = arcs[places[kept]], counts[kept]
@@ -270,45 +277,66 @@ def _united(least: int) -> Callable:
                 words[at] = words[np.searchsorted(arcs["state"], arcs["source"][at])]
             words[at, size - 1] = arcs["word"][at]
         flat = words[np.arange(words.shape[1]) < sizes[:, None]].view(np.int64)
-        texts = [spelled[word] if size == 1 else None for word, size in zip(arcs["word"].tolist(), sizes.tolist())]
         lists = list_array(flat, np.concatenate([[0], np.cumsum(sizes)]))
-        return pa.table({"lang": pa.array([parts["lang"][0].as_py()] * len(arcs), pa.string()), "words": lists, "n": counts, "spelled": pa.array(texts, pa.string())})
+        return pa.table({"lang": pa.array([parts["lang"][0].as_py()] * len(arcs), pa.string()), "words": lists, "n": counts})
 
     return unite
 
 
-def _ranked(phrases: DataFrame, most: int, covered: int) -> DataFrame:
-    """Score, thin out, rank and spell the counted ``phrases``."""
-    counts = phrases.select("lang", "words", "n")
-    found = counts.where(F.size("words") > 1).withColumnRenamed("n", "a")
+def _best(phrases: DataFrame, most: int, covered: int) -> DataFrame:
+    """Score the counted ``phrases``, leave out those within longer ones and keep
+    the ``most`` best of each group, with all that tie for the last place."""
     size = F.size("words")
+    found = phrases.where(size > 1).withColumnRenamed("n", "a")
 
     def count_of(name: str, part: str) -> DataFrame:
-        return broadcast_up_to(counts.where(size > 0).select("lang", F.col("words").alias(part), F.col("n").alias(name)), 200_000)
+        return broadcast_up_to(phrases.where(size > 0).select("lang", F.col("id").alias(part), F.col("n").alias(name)), 200_000)
 
+    first, rest = F.slice("words", F.lit(1), F.col("k")), F.slice("words", F.col("k") + 1, size - F.col("k"))
     cuts = found.withColumn("k", F.explode(F.sequence(F.lit(1), size - 1)))
-    cuts = cuts.select("*", F.slice("words", F.lit(1), F.col("k")).alias("first"), F.slice("words", F.col("k") + 1, size - F.col("k")).alias("rest"))
+    cuts = cuts.select("lang", "id", "a", "k", F.xxhash64(first).alias("first"), F.xxhash64(rest).alias("rest"))
     cuts = cuts.join(count_of("l", "first"), ["lang", "first"]).join(count_of("r", "rest"), ["lang", "rest"])
     score = F.expr("cast(a as decimal(20,0)) * 2000000 div (l + r)").alias("score")
-    scored = cuts.groupBy("lang", "words", "a").agg(F.min(F.struct(score, "k", "l", "r")).alias("cut"))
+    scored = cuts.groupBy("lang", "id", "a").agg(F.min(F.struct(score, "k", "l", "r")).alias("cut"))
 
     def inner(words: Column) -> Column:
         def of_length(m: Column) -> Column:
-            return F.transform(F.sequence(F.lit(1), F.size(words) - m + 1), lambda start: F.slice(words, start, m))
+            return F.transform(F.sequence(F.lit(1), F.size(words) - m + 1), lambda start: F.xxhash64(F.slice(words, start, m)))
 
         return F.flatten(F.transform(F.sequence(F.lit(2), F.size(words) - 1), of_length))
 
-    longer = found.where(size > 2).select("lang", F.explode(inner(F.col("words"))).alias("words"), "a")
-    longer = longer.groupBy("lang", "words").agg(F.max("a").alias("longer"))
-    free = scored.join(longer, ["lang", "words"], "left").where(F.coalesce(100 * F.col("longer") < covered * F.col("a"), F.lit(True)))
-    free = free.select("lang", "words", "a", "cut.*")
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"))
-    top = stored(free.withColumn("place", F.rank().over(best)).where(F.col("place") <= most), "top")
-    texts = phrases.where(size == 1).select("lang", F.element_at("words", 1).alias("word"), "spelled")
-    spelled = top.select("lang", "words", F.posexplode("words").alias("at", "word")).join(texts, ["lang", "word"])
-    phrase = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("at", "spelled"))), lambda x: x["spelled"]), " ")
-    spelled = spelled.groupBy("lang", "words").agg(phrase.alias("phrase"))
-    totals = counts.where(size == 0).select("lang", "n")
-    ranked = top.join(spelled, ["lang", "words"]).join(totals, "lang")
+    longer = found.where(size > 2).select("lang", F.explode(inner(F.col("words"))).alias("id"), "a")
+    longer = longer.groupBy("lang", "id").agg(F.max("a").alias("longer"))
+    free = scored.join(longer, ["lang", "id"], "left").where(F.coalesce(100 * F.col("longer") < covered * F.col("a"), F.lit(True)))
+    place = F.rank().over(Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a")))
+    top = free.withColumn("place", place).where(F.col("place") <= most).select("lang", "id", "a", "cut.*")
+    return stored(top.join(phrases.select("lang", "id", "words"), ["lang", "id"]), "top")
+
+
+def _spelled(rows: DataFrame, top: DataFrame) -> DataFrame:
+    """``word, text`` for every word of the ``top`` phrases, found once more in
+    the texts: far fewer words than all tasks would have to send along."""
+    wanted = np.sort(top.select(F.explode("words").alias("word")).distinct().toArrow()["word"].to_numpy().view(np.uint64))
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        left = wanted
+        for batch in batches:
+            for _, data in _pieces(batch) if len(left) else ():
+                words, starts, ends, _ = _words(data)
+                places = np.searchsorted(left, words) % max(len(left), 1)
+                at = np.flatnonzero(left[places] == words) if len(left) else places
+                found, first = np.unique(words[at], return_index=True)
+                texts = [data[starts[i] : ends[i]].tobytes().lower().decode() for i in at[first]]
+                left = np.setdiff1d(left, found)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(texts, pa.string())], ["word", "text"])
+
+    return rows.mapInArrow(spell, "word long, text string").groupBy("word").agg(F.min("text").alias("text"))
+
+
+def _ranked(top: DataFrame, spelled: DataFrame, totals: DataFrame, most: int) -> DataFrame:
+    """Put the ``top`` phrases into words and number them."""
+    words = top.select("lang", "id", F.posexplode("words").alias("at", "word")).join(spelled, "word")
+    phrase = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("at", "text"))), lambda x: x["text"]), " ")
+    ranked = top.join(words.groupBy("lang", "id").agg(phrase.alias("phrase")), ["lang", "id"]).join(totals, "lang")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")).cast("long")
     return ranked.withColumn("rank", rank).where(F.col("rank") <= most).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
