@@ -164,10 +164,10 @@ def _components(source: DataFrame, sets: DataFrame, least: int, width: int) -> D
     tried = _likeliest(members.where("id <> pivot"), brief, least)
     links = stored(_exact(source, tried, least, width), "links")
     found, apart = _still_apart(members, links)
-    rest = _between(apart.where("not crowded"), "key")
+    rest = _between(apart.where("not crowded"), "key", brief, least)
     crowd = stored(apart.where("crowded").select("id", "component").distinct(), "crowd")
     if not crowd.isEmpty():
-        rest = rest.union(_crowded_pairs(source, apart.where("crowded"), crowd, least, width))
+        rest = rest.union(_crowded_pairs(source, apart.where("crowded"), crowd, brief, least, width))
     rest = _alike(rest.distinct(), brief, least).select("id", "other").join(tried, ["id", "other"], "left_anti")
     rest = stored(rest, "pairs")
     if rest.isEmpty():
@@ -202,13 +202,17 @@ def _still_apart(members: DataFrame, links: DataFrame) -> tuple[DataFrame, DataF
     return found, stored(placed.join(open_keys, "key"), "open-members")
 
 
-def _between(members: DataFrame, shared: str, condition: str = "true") -> DataFrame:
-    """Pairs of members of different components that share a value."""
-    pairs = members.alias("x").join(members.alias("y"), F.expr(f"x.{shared} = y.{shared} and x.component < y.component and {condition}"))
+def _between(members: DataFrame, shared: str, brief: DataFrame, least: int, condition: str = "true") -> DataFrame:
+    """Pairs of members of different components that share a value, unless their
+    set sizes or hash bits rule a link out, which the join itself tests."""
+    known = members.join(brief.withColumnRenamed("n_shingles", "whole"), "id")
+    near = f"100 * least(x.whole, y.whole) >= {least} * greatest(x.whole, y.whole)"
+    alike = f"bit_count(x.bits_a ^ y.bits_a) + bit_count(x.bits_b ^ y.bits_b) <= {MOST_BITS_APART}"
+    pairs = known.alias("x").join(known.alias("y"), F.expr(f"x.{shared} = y.{shared} and x.component < y.component and {near} and {alike} and {condition}"))
     return pairs.select(F.greatest("x.id", "y.id").alias("id"), F.least("x.id", "y.id").alias("other"))
 
 
-def _crowded_pairs(source: DataFrame, members: DataFrame, crowd: DataFrame, least: int, width: int) -> DataFrame:
+def _crowded_pairs(source: DataFrame, members: DataFrame, crowd: DataFrame, brief: DataFrame, least: int, width: int) -> DataFrame:
     """Pairs from crowded table keys, without those that can't link.
 
     A shingle is frequent if more than ``CROWD`` documents of the crowd hold it.
@@ -234,7 +238,7 @@ def _crowded_pairs(source: DataFrame, members: DataFrame, crowd: DataFrame, leas
     span = able.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     able = able.join(span.where("low < high").select("key"), "key")
     reach = f"{100 + least} * least(x.common, y.common) >= {least} * (x.n_shingles + y.n_shingles)"
-    return _between(rare, "shingle").union(_between(able, "key", reach))
+    return _between(rare, "shingle", brief, least).union(_between(able, "key", brief, least, reach))
 
 
 def _alike(pairs: DataFrame, brief: DataFrame, least: int) -> DataFrame:
