@@ -121,19 +121,50 @@ def test_balanced_windows_hold_every_piece_once(sizes):
     assert all(sum(sizes[i] for i in w) <= packing.WINDOW for w in windows)
 
 
-def test_scores_use_exact_word_counts(spark, monkeypatch):
-    monkeypatch.setattr(ngram_lm, "FREQUENT", 500)
+def _tokens(text):
+    return [*re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower()), "\n"]
+
+
+@pytest.mark.parametrize("filter_bytes", [1 << 27, 0])
+@pytest.mark.parametrize("frequent", [1 << 18, 60])
+def test_scores_match_plain_counting(spark, monkeypatch, frequent, filter_bytes):
+    """With a sparse filter, scores are those of a plain model with rounded
+    counts, whether the filter is broadcast or asked block by block."""
+    for name, value in {"FREQUENT": frequent, "FILTER_BYTES": filter_bytes, "BLOCK_WORDS": 300, "ENTRY_BITS": 512}.items():
+        monkeypatch.setattr(ngram_lm, name, value)
     texts = [*ODD, *(" ".join(prose(k, 300)) for k in range(8)), "A b a b a b"]
     docs = documents(spark, texts)
     model = ngram_lm.fit_language_model(docs.where("doc_id < 10"))
-    tokens = [[*re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()), "\n"] for t in texts]
+    held = set(model.words.tolist())
+    hashes = {r.w: r.h % 2**64 for r in spark.createDataFrame([(w,) for t in texts for w in _tokens(t)], "w string").selectExpr("w", "xxhash64(w) h").collect()}
+    tokens = [_tokens(t) for t in texts]
     counts = Counter(w for words in tokens[:10] for w in words)
+    pairs = Counter(pair for words in tokens[:10] for pair in zip(["\n", *words], words))
     size = sum(counts.values()) + 0.1 * (len(counts) + 1)
-    for row in ngram_lm.score_texts(docs, model).collect():
+
+    def rounded(n):
+        return ngram_lm.level_values()[ngram_lm.levels(np.array([n]))[0]] if n else 0
+
+    def count(word):
+        return counts[word] if hashes[word] in held else rounded(counts[word])
+
+    def log(before, word):
+        pair = min(rounded(pairs[before, word]), count(before))
+        return math.log10((pair + ngram_lm.SMOOTHING * (count(word) + 0.1) / size) / (count(before) + ngram_lm.SMOOTHING))
+
+    scores = ngram_lm.score_texts(docs, model).collect()
+    assert len(scores) == len(texts)
+    for row in scores:
         words = tokens[row.id]
         assert row.n_tokens == len(words) and row.n_known == sum(counts[w] > 0 for w in words)
         assert math.isclose(row.base_score, sum(math.log10((counts[w] + 0.1) / size) for w in words), rel_tol=1e-9)
-        assert math.isfinite(row.score)
+        assert math.isclose(row.score, sum(map(log, ["\n", *words], words)), rel_tol=1e-3)
+
+
+def test_scores_without_training_texts(spark):
+    docs = documents(spark, ["a b", None])
+    scores = ngram_lm.score_texts(docs, ngram_lm.fit_language_model(docs.where("false"))).collect()
+    assert sorted((r.id, r.n_tokens, r.n_known, r.base_score, r.score) for r in scores) == [(0, 3, 0, 0.0, 0.0), (1, 1, 0, 0.0, 0.0)]
 
 
 def test_vector_links_match_all_pairs(spark):
