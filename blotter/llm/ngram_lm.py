@@ -127,7 +127,7 @@ def fit_language_model(docs: DataFrame, text_col: str = "text") -> LanguageModel
     that finds every word equally unlikely.
     """
     hashes = docs.select(_tokens(text_col).alias("hashes"))
-    words = stored(hashes.select(F.explode("hashes").alias("word")).groupBy("word").agg(F.count("*").alias("n")), "word-counts")
+    words = stored(hashes.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     frequent = _most_frequent(words).sort_values("word", ignore_index=True)
     known = frequent["word"].to_numpy(np.int64).view(np.uint64)
@@ -146,6 +146,13 @@ def _tokens(text_col: str):
     return F.concat(word_hashes(F.col(text_col)), F.array(F.xxhash64(F.lit(END))))
 
 
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for _, _, words, _ in flat_lists(batch, "hashes", 4_000_000):
+            distinct, n = np.unique(words.view(np.int64), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(distinct), pa.array(n)], names=["word", "n"])
+
+
 def _most_frequent(words: DataFrame) -> pd.DataFrame:
     """All words from the least count on that keeps them to ``FREQUENT``."""
     step = F.floor(F.log2("n") * 8)
