@@ -218,14 +218,16 @@ def _crowded_pairs(source: DataFrame, members: DataFrame, crowd: DataFrame, brie
     A shingle is frequent if more than ``CROWD`` documents of the crowd hold it.
     Two documents either share a rare shingle, or have in common at most the
     frequent shingles of the one with fewer. So the pairs that share a rare one
-    are taken from an index, and the others only if their frequent shingles
+    are taken from an index of those that different components hold, and the others only if their frequent shingles
     alone could reach the similarity asked for. No link is lost.
     """
     sets = _sets_of(source, crowd.withColumnRenamed("component", "other"), width).withColumnRenamed("other", "component")
     sets = sets.withColumn("text_no", F.monotonically_increasing_id())
     held = stored(sets.select("id", "component", "text_no", F.explode("shingles").alias("shingle")), "crowd-shingles")
-    frequent = stored(held.groupBy("shingle").count().where(F.col("count") > CROWD).select("shingle"), "frequent-shingles")
-    rare = stored(held.join(broadcast_up_to(frequent), "shingle", "left_anti"), "rare-shingles")
+    spread = held.groupBy("shingle").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+    spread = stored(spread.where("n > 1"), "shingle-spread")
+    rare = stored(held.join(broadcast_up_to(spread.where(F.col("n") > CROWD).select("shingle")), "shingle", "left_anti"), "rare-shingles")
+    shared = rare.join(broadcast_up_to(spread.where((F.col("n") <= CROWD) & (F.col("low") < F.col("high"))).select("shingle")), "shingle", "left_semi")
 
     texts = held.groupBy("text_no").agg(F.min("id").alias("id"), F.count("*").alias("size"))
     texts = texts.join(rare.groupBy("text_no").agg(F.count("*").alias("rare")), "text_no", "left")
@@ -238,7 +240,7 @@ def _crowded_pairs(source: DataFrame, members: DataFrame, crowd: DataFrame, brie
     span = able.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     able = able.join(span.where("low < high").select("key"), "key")
     reach = f"{100 + least} * least(x.common, y.common) >= {least} * (x.n_shingles + y.n_shingles)"
-    return _between(rare, "shingle", brief, least).union(_between(able, "key", brief, least, reach))
+    return _between(shared, "shingle", brief, least).union(_between(able, "key", brief, least, reach))
 
 
 def _alike(pairs: DataFrame, brief: DataFrame, least: int) -> DataFrame:
@@ -263,9 +265,12 @@ def _sets_of(source: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
 
 
 def _exact(source: DataFrame, pairs: DataFrame, least: int, width: int) -> DataFrame:
-    """The pairs that link by their full shingle sets, as ``a, b``."""
-    others = stored(pairs.select(F.col("other").alias("id")).distinct().withColumn("other", F.col("id")), "pairs")
-    both = _sets_of(source, pairs, width).join(_sets_of(source, others, width).select("other", F.col("shingles").alias("shingles2")), "other")
+    """The pairs that link by their full shingle sets, as ``a, b``. Each text is
+    cut into shingles once, however many pairs it is in."""
+    wanted = pairs.select(F.explode(F.array("id", "other")).alias("id")).distinct().withColumn("other", F.col("id"))
+    sets = stored(_sets_of(source, stored(wanted, "compared"), width).drop("other"), "compared-sets")
+    others = sets.select(F.col("id").alias("other"), F.col("shingles").alias("shingles2"))
+    both = sets.join(broadcast_up_to(pairs), "id").join(others, "other")
     common = F.size(F.array_intersect("shingles", "shingles2"))
     union = F.size("shingles") + F.size("shingles2") - F.col("common")
     return (
