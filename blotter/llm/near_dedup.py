@@ -194,11 +194,15 @@ def _likeliest(pairs: DataFrame, brief: DataFrame, least: int) -> DataFrame:
 
 def _still_apart(members: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The components of the links, and the members of the keys that still hold
-    more than one, with a mark where they are more than ``CROWD``."""
+    more than one, with a mark where they are more than ``CROWD``. Of keys with
+    the same members, one is enough."""
     found = connected_components(links).withColumnRenamed("vertex", "id")
     placed = members.select("key", "id").join(found, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
-    span = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
-    open_keys = span.where("low < high").select("key", (F.col("n") > CROWD).alias("crowded"))
+    span = placed.groupBy("key").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("members")
+    )
+    open_keys = span.where("low < high").groupBy("members", "n", "low", "high").agg(F.min("key").alias("key"))
+    open_keys = open_keys.select("key", (F.col("n") > CROWD).alias("crowded"))
     return found, stored(placed.join(open_keys, "key"), "open-members")
 
 
@@ -233,7 +237,7 @@ def _crowded_pairs(source: DataFrame, members: DataFrame, crowd: DataFrame, brie
     texts = texts.join(rare.groupBy("text_no").agg(F.count("*").alias("rare")), "text_no", "left")
     common = F.col("size") - F.coalesce("rare", F.lit(0))
     sizes = stored(texts.groupBy("id").agg(F.max(common).alias("common"), F.min("size").alias("n_shingles")), "crowd-sizes")
-    able = members.join(broadcast_up_to(sizes), "id")
+    able = members.join(broadcast_up_to(sizes.where(100 * F.col("common") >= least * F.col("n_shingles"))), "id")
     smallest = able.groupBy("key").agg(F.min("n_shingles").alias("smallest"))
     able = able.join(smallest, "key").where((100 + least) * F.col("common") >= least * (F.col("n_shingles") + F.col("smallest")))
     able = stored(able.select("key", "id", "component", "common", "n_shingles"), "able-members")
