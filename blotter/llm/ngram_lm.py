@@ -234,27 +234,28 @@ def _by_broadcast(rows: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _by_blocks(rows: DataFrame, model: LanguageModel) -> DataFrame:
-    """Send each run of texts' distinct entries to their blocks and the levels back."""
+    """Send each run of texts' distinct entries to their blocks and the levels back.
+
+    Texts stay rows of their own, numbered by run: Spark's readers hold thousands
+    of rows at once, which must not be thousands of runs."""
     light = model.local()
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, end, words, offsets in flat_lists(batch, "hashes"):
-                held = [batch.column(k).slice(row, end - row) for k in (0, 1)]
-                lists = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in (*held, pa.array(words.view(np.int64)), pa.array(offsets))]
-                yield pa.RecordBatch.from_arrays([held[0].slice(0, 1), *lists], names=["run", "rows", "ids", "hashes", "offsets"])
-
-    def texts(run: pa.Table | pa.RecordBatch, at: int) -> tuple[np.ndarray, np.ndarray]:
-        words, offsets = (run[k][at].values.to_numpy() for k in ("hashes", "offsets"))
-        return words.view(np.uint64), offsets
+            for row, end, _, _ in flat_lists(batch, "hashes"):
+                part = batch.slice(row, end - row)
+                run = pa.array(np.full(end - row, part.column(0)[0].as_py()))
+                yield pa.RecordBatch.from_arrays([run, *part.columns], names=["run", *part.schema.names])
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(batch.num_rows):
-                words, offsets = texts(batch, at)
-                entries = np.unique(light.entries(words, offsets, light.frequent(words)[1]))
-                asked = [(batch["run"][at].as_py(), block, entries[part].tobytes()) for block, part in _by_block(entries)]
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*asked)], names=["run", "block", "entries"])
+            runs = batch.column(0).to_numpy()
+            cuts = [0, *(np.flatnonzero(np.diff(runs)) + 1), len(runs)]
+            for a, b in zip(cuts[:-1], cuts[1:]):
+                for _, _, words, offsets in flat_lists(batch.slice(a, b - a), "hashes"):
+                    entries = np.unique(light.entries(words, offsets, light.frequent(words)[1]))
+                    asked = [(int(runs[a]), block, entries[part].tobytes()) for block, part in _by_block(entries)]
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*asked)], names=["run", "block", "entries"])
 
     def answer(asked: pa.Table, block: pa.Table) -> pa.Table:
         slots = np.frombuffer(block["slots"][0].as_buffer(), np.uint64) if block.num_rows else np.zeros(1, np.uint64)
@@ -268,16 +269,19 @@ def _by_blocks(rows: DataFrame, model: LanguageModel) -> DataFrame:
         entries = np.frombuffer(b"".join(answers["entries"].to_pylist()), np.uint64)
         found = np.frombuffer(b"".join(answers["levels"].to_pylist()), np.uint8)
         order = np.argsort(entries)
-        words, offsets = texts(run, 0)
-        look_up = lambda wanted: found[order[np.searchsorted(entries, wanted, sorter=order)]]
-        return pa.Table.from_batches([_judged(light, run["rows"][0].values, run["ids"][0].values, words, offsets, look_up)])
+        entries, found = entries[order], found[order]
+        judged = []
+        for batch in run.select(["row", "id", "hashes"]).combine_chunks().to_batches():
+            for row, end, words, offsets in flat_lists(batch, "hashes"):
+                held = (batch.column(k).slice(row, end - row) for k in (0, 1))
+                judged.append(_judged(light, *held, words, offsets, lambda wanted: found[np.searchsorted(entries, wanted)]))
+        return pa.Table.from_batches(judged)
 
-    lists = "rows array<long>, ids array<long>, hashes array<long>, offsets array<long>"
-    runs = stored(rows.mapInArrow(cut, f"run long, {lists}"), "text-runs")
-    asked = runs.mapInArrow(ask, "run long, block long, entries binary")
+    texts = stored(rows.mapInArrow(number, "run long, row long, id long, hashes array<long>"), "text-runs")
+    asked = texts.mapInArrow(ask, "run long, block long, entries binary")
     answers = asked.groupBy("block").cogroup(model.filter.groupBy("block")).applyInArrow(answer, "run long, entries binary, levels binary")
     answered = answers.where("run is not null").groupBy("run")
-    return runs.groupBy("run").cogroup(answered).applyInArrow(judge, PARTS)
+    return texts.groupBy("run").cogroup(answered).applyInArrow(judge, PARTS)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -161,6 +161,22 @@ def test_scores_match_plain_counting(spark, monkeypatch, frequent, filter_bytes)
         assert math.isclose(row.score, sum(map(log, ["\n", *words], words)), rel_tol=1e-3)
 
 
+def test_block_by_block_scores_store_no_row_larger_than_a_text(spark, monkeypatch):
+    widest = []
+
+    def stored(df, name, store=ngram_lm.stored):
+        table = store(df, name)
+        lists = [c for c, kind in table.dtypes if kind.startswith("array")]
+        widest.extend(n or 0 for n in table.agg(*(F.max(F.size(c)) for c in lists)).first()) if lists else None
+        return table
+
+    monkeypatch.setattr(ngram_lm, "FILTER_BYTES", 0)
+    monkeypatch.setattr(ngram_lm, "stored", stored)
+    docs = documents(spark, [" ".join(prose(k, 50)) for k in range(40)]).coalesce(1)
+    assert ngram_lm.score_texts(docs, ngram_lm.fit_language_model(docs)).count() == 40
+    assert max(widest) == 51
+
+
 def test_scores_without_training_texts(spark):
     docs = documents(spark, ["a b", None])
     scores = ngram_lm.score_texts(docs, ngram_lm.fit_language_model(docs.where("false"))).collect()
