@@ -13,6 +13,7 @@ import functools
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.operators.common import materialize
 from blotter.schema import RAW_COLUMNS
 
 # Fields a correction can change; latitude and longitude change together.
@@ -252,13 +253,14 @@ def late_correction_impact(reports: DataFrame, *feeds: DataFrame) -> DataFrame:
 
     A correction is late if one of the same incident that changed after it had
     arrived before it. It undoes that one, if an update, by deleting the
-    incident or by carrying another value. Counted by year of arrival.
+    incident or by carrying another value. Counted by year of arrival. The
+    reports are matched once, before corrections meet each other.
     """
     numbered = [feed.dropDuplicates(["correction_id"]).withColumn("feed", F.lit(i)) for i, feed in enumerate(feeds)]
     every = functools.reduce(DataFrame.unionByName, numbered).withColumn("op", F.lower(F.btrim("op")))
-    every = every.where(F.col("op").isin("update", "delete")).join(reports.select("incident_id").distinct(), "incident_id", "left_semi")
+    every = every.where(F.col("op").isin("update", "delete")).join(reports.select("incident_id"), "incident_id", "left_semi")
     point = F.when(F.col("latitude").isNotNull(), F.struct("latitude", "longitude"))
-    every = every.select("incident_id", "feed", "correction_id", "op", "changed_at", "received_at", *CORRECTED_VALUES, point.alias("point"))
+    every = materialize(every.select("incident_id", "feed", "correction_id", "op", "changed_at", "received_at", *CORRECTED_VALUES, point.alias("point")))
     newer = every.select("incident_id", *(F.col(c).alias(f"newer_{c}") for c in every.columns if c != "incident_id"))
     met = every.join(newer, "incident_id").where("newer_changed_at > changed_at and newer_received_at < received_at")
     other = functools.reduce(Column.__or__, [F.coalesce(F.col(c) != F.col(f"newer_{c}"), F.lit(False)) for c in CORRECTED_VALUES])

@@ -114,3 +114,11 @@ def test_out_of_order_matches_brute_force(spark):
     for cid, inc, _, ch, rc, *_ in rows:
         want = any(o[1] == inc and o[3] > ch and o[4] < rc for o in rows)
         assert got[cid] == want, cid
+
+
+def test_late_corrections_match_reports_once(spark):
+    ensure_utc(spark)
+    feed = spark.createDataFrame(FEED, REPORT_CORRECTIONS)
+    impact = corr.late_correction_impact(golden_raw(spark), feed, feed)
+    assert "LeftSemi" not in impact._jdf.queryExecution().optimizedPlan().toString()
+    assert sum(r.corrections for r in impact.collect()) > 0
