@@ -8,7 +8,7 @@ from pyspark.sql.types import DoubleType, FloatType, StringType
 
 from blotter.functions.text import category_key, is_blank
 from blotter.operators.clean import CLEAN_INCIDENTS_CTE
-from blotter.operators.common import broadcast_if_small
+from blotter.operators.common import broadcast_if_small, union_parts
 from blotter.schema import INCIDENT_REPORTS
 
 
@@ -16,20 +16,15 @@ def null_profile(raw: DataFrame) -> DataFrame:
     """Per column: rows, nulls, NaNs, blank texts and exact distinct values.
 
     One plain aggregate counts everything but the distinct values, and gives a
-    row for each column of an empty table too. For those, rows are unpivoted
-    into (column, value-as-text) pairs whose repeats are removed before the
-    shuffle. Doubles are normalised (-0.0 to 0.0) so their text is one value
-    per number, and NaN is one value.
+    row for each column of an empty table too. Distinct values are counted column
+    by column: each scan reads its own column alone, and a task holds values of
+    one column at a time, in their own type. -0.0 is 0.0, and NaN is one value.
     """
-    cells, counts = [], []
+    counts, distinct = [], []
     for f in raw.schema.fields:
         c, name = F.col(f"`{f.name}`"), F.lit(f.name).alias("column_name")
-        text, nan, blank = c.cast("string"), F.lit(False), F.lit(False)
-        if isinstance(f.dataType, (DoubleType, FloatType)):
-            text, nan = F.when(F.isnan(c), F.lit("NaN")).otherwise((c + F.lit(0.0)).cast("string")), F.isnan(c)
-        if isinstance(f.dataType, StringType):
-            blank = is_blank(c)
-        cells.append(F.struct(name, text.alias("value")))
+        nan = F.isnan(c) if isinstance(f.dataType, (DoubleType, FloatType)) else F.lit(False)
+        blank = is_blank(c) if isinstance(f.dataType, StringType) else F.lit(False)
         counts.append(
             F.struct(
                 name,
@@ -39,10 +34,9 @@ def null_profile(raw: DataFrame) -> DataFrame:
                 F.count_if(blank).alias("blank_count"),
             )
         )
+        distinct.append(raw.agg(F.count_distinct(c).alias("distinct_count")).select(name, "distinct_count"))
     profile = raw.agg(F.array(*counts).alias("c")).select(F.inline("c"))
-    values = raw.select(F.inline(F.array(*cells))).where("value is not null").distinct()
-    distinct = values.groupBy("column_name").agg(F.count("*").alias("distinct_count"))
-    return profile.join(distinct, "column_name", "left").withColumn("distinct_count", F.coalesce("distinct_count", F.lit(0)))
+    return profile.join(F.broadcast(union_parts(*distinct)), "column_name")
 
 
 def validate_reference_keys(

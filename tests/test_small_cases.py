@@ -36,6 +36,12 @@ def test_profile_counts_by_hand_and_of_no_rows(spark):
     assert none == {"t": (0,) * 5, "x": (0,) * 5}
 
 
+def test_profile_holds_values_of_one_column_at_a_time(spark):
+    rows = spark.createDataFrame([("a", 0.0, 1)], "t string, x double, n int")
+    plan = quality.null_profile(rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate") == 1 and "cast(n" not in plan
+
+
 def test_matrix_rows_add_up(spark):
     ensure_utc(spark)
     rows = clean.clean_incidents(golden_raw(spark))
