@@ -79,19 +79,19 @@ def stream_corrections_upsert(
     corrections feed into it as a stream.
 
     By default an id block holds about a million incidents (and the table at
-    least 64 blocks), so a batch rebuilds a bounded amount of data per
-    touched block and each block is one task's work.
+    least 64 blocks), so a batch reads only the range of blocks it touches
+    and each block is one task's work to store.
     """
     root = work_path(spark, "corrections-upsert")
-    base, net, table, ckpt = f"{root}/base", f"{root}/net-log", f"{root}/incidents", f"{root}/checkpoint"
+    base, net, changes, ckpt = f"{root}/base", f"{root}/net-log", f"{root}/changes", f"{root}/checkpoint"
     current = latest_reports(raw_reports(spark, data_dir))
     if block_size is None:
         block_size = default_block_size(raw_reports(spark, data_dir))
-    jobs.store_incident_table(current, base, table, block_size)
+    jobs.store_incident_table(current, base, block_size)
     feed = stage_feed(tables.report_corrections(spark, data_dir), "received_at", f"{root}/feed")
     if stop_after_batches is not None:
         jobs.corrections_upsert_stream(
-            spark, feed, base, net, table, ckpt, block_size, stop_after_batches=stop_after_batches
+            spark, feed, base, net, changes, ckpt, block_size, stop_after_batches=stop_after_batches
         )
-    jobs.corrections_upsert_stream(spark, feed, base, net, table, ckpt, block_size)
-    return jobs.current_incidents(spark, table).select(*RAW_COLUMNS)
+    jobs.corrections_upsert_stream(spark, feed, base, net, changes, ckpt, block_size)
+    return jobs.current_incidents(spark, base, changes).select(*RAW_COLUMNS)

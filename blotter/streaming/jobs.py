@@ -2,7 +2,7 @@
 
 Every job reads a file feed with Structured Streaming, keeps its progress in
 a checkpoint folder and merges each micro-batch into a stored table with an
-idempotent, partition-level write, so a job stopped at any point resumes
+idempotent write, so a job stopped at any point resumes
 from its checkpoint without losing or doubling work, and its final table
 does not depend on how the feed was cut into batches.
 """
@@ -20,10 +20,10 @@ from blotter.config import LATE_AFTER_DAYS
 from blotter.functions.time import delay_days, parse_incident_time
 from blotter.operators import corrections as corr
 from blotter.operators.clean import CLEAN_COLUMNS, CLEAN_INCIDENTS_CTE, clean_incidents, has_point
+from blotter.operators.common import broadcast_if_small
 from blotter.schema import INCIDENT_REPORTS, REPORT_CORRECTIONS
-from blotter.session import path_exists
 from blotter.streaming.feed import read_feed
-from blotter.streaming.sinks import latest_groups, read_log, replace_partitions, write_batch
+from blotter.streaming.sinks import latest_groups, read_log, write_batch
 
 
 def run_stream(query: StreamingQuery, stop_after_batches: int | None = None) -> None:
@@ -143,27 +143,25 @@ def id_block(block_size: int, col: str = "incident_id") -> F.Column:
     return F.floor(F.col(col) / F.lit(int(block_size))).cast("bigint")
 
 
-def store_incident_table(current: DataFrame, base_path: str, table_path: str, block_size: int) -> None:
-    """Store the starting incident rows, partitioned by id block: once as the
-    base that corrections apply to and once as the live incident table, in
-    which deleted incidents are kept as tombstones (``_deleted``)."""
+def store_incident_table(current: DataFrame, base_path: str, block_size: int) -> None:
+    """Store the starting incident rows, partitioned by id block."""
     blocked = current.withColumn("id_block", id_block(block_size))
     blocked.repartition("id_block").write.mode("overwrite").partitionBy("id_block").parquet(base_path)
-    spark = current.sparkSession
-    if not path_exists(spark, table_path):
-        live = spark.read.schema(_blocked(INCIDENT_REPORTS)).parquet(base_path).withColumn("_deleted", F.lit(False))
-        live.repartition("id_block").write.partitionBy("id_block").parquet(table_path)
 
 
-def _blocked(schema: StructType, *more: StructField) -> StructType:
-    """The schema of a table stored by id block, for tables without rows too."""
-    return StructType([*schema.fields, *more, StructField("id_block", LongType())])
+def _starting_rows(spark: SparkSession, base_path: str) -> DataFrame:
+    """The stored starting rows, by their declared schema for a table without any."""
+    return spark.read.schema(StructType([*INCIDENT_REPORTS.fields, StructField("id_block", LongType())])).parquet(base_path)
 
 
-def current_incidents(spark: SparkSession, table_path: str) -> DataFrame:
-    """The live incident table without tombstones."""
-    stored = _blocked(INCIDENT_REPORTS, StructField("_deleted", BooleanType()))
-    return spark.read.schema(stored).parquet(table_path).where(~F.col("_deleted")).drop("_deleted", "id_block")
+def current_incidents(spark: SparkSession, base_path: str, changes_path: str) -> DataFrame:
+    """The live incident table: the latest version of each changed incident,
+    unless deleted, and the starting rows of all others."""
+    versions = StructType([*INCIDENT_REPORTS.fields, StructField("_deleted", BooleanType())])
+    changed = latest_groups(spark, changes_path, versions, ("incident_id",))
+    base = _starting_rows(spark, base_path).drop("id_block")
+    unchanged = base.join(broadcast_if_small(changed.select("incident_id")), "incident_id", "left_anti")
+    return unchanged.unionByName(changed.where(~F.col("_deleted")).drop("_deleted"))
 
 
 def corrections_upsert_stream(
@@ -171,7 +169,7 @@ def corrections_upsert_stream(
     landing_dir: str,
     base_path: str,
     net_log: str,
-    table_path: str,
+    changes_path: str,
     checkpoint: str,
     block_size: int,
     files_per_batch: int = 48,
@@ -179,32 +177,27 @@ def corrections_upsert_stream(
 ) -> None:
     """Merge the corrections feed into the stored incident table batch by batch.
 
-    Each batch is folded per incident and stored in the net-effect log,
-    partitioned by id block so later batches read only the blocks they
-    touch; then every id block the batch touches is rebuilt from its base
-    rows and the merged net effects of that block (maxima over (changed_at,
+    Each batch is folded per incident and stored in the net-effect log. The
+    incidents it touches then get a new version in the stored table: their
+    starting row with all their net effects so far (maxima over (changed_at,
     correction_id), so a re-delivered or late correction cannot undo a later
-    one). Both steps are idempotent, so a replayed batch changes nothing.
+    one). What a batch writes follows its own size, not the table's. Both steps
+    are idempotent, so a replayed batch changes nothing.
     """
     stream = read_feed(spark, landing_dir, REPORT_CORRECTIONS, files_per_batch)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        fold = corr.fold_corrections(batch).withColumn("id_block", id_block(block_size))
-        fold = fold.checkpoint(eager=True)
-        first, last = fold.agg(F.min("id_block"), F.max("id_block")).first()
+        fold = corr.fold_corrections(batch).checkpoint(eager=True)
+        first, last = fold.agg(F.min(id_block(block_size)), F.max(id_block(block_size))).first()
         if first is None:
             return
-        write_batch(fold, net_log, batch_id, partition_by=("id_block",))
-        touched = fold.select("id_block").distinct()
-
-        def in_touched(rows: DataFrame) -> DataFrame:
-            return rows.where(F.col("id_block").between(first, last)).join(touched, "id_block", "left_semi")
-
-        net = corr.merge_folds(in_touched(read_log(session, net_log)).drop("batch"))
-        base = in_touched(session.read.schema(_blocked(INCIDENT_REPORTS)).parquet(base_path))
-        rebuilt = corr.apply_net_effects(base, net, keep_deleted=True)
-        replace_partitions(rebuilt, table_path, "id_block")
+        write_batch(fold, net_log, batch_id)
+        touched = broadcast_if_small(fold.select("incident_id"))
+        net = corr.merge_folds(read_log(session, net_log).drop("batch").join(touched, "incident_id", "left_semi"))
+        base = _starting_rows(session, base_path).where(F.col("id_block").between(first, last)).drop("id_block")
+        changed = corr.apply_net_effects(base.join(touched, "incident_id", "left_semi"), net, keep_deleted=True)
+        write_batch(changed, changes_path, batch_id)
 
     writer = stream.writeStream.foreachBatch(merge)
     run_stream(_start(writer, checkpoint), stop_after_batches)

@@ -1,14 +1,9 @@
 """Idempotent stores for micro-batch results.
 
-Two layouts keep the work of a batch proportional to the batch, not to the
-table:
-
-* a batch log: each batch writes its own folder ``batch=<id>``, replaced as a
-  whole when the batch is replayed after a failure; of groups that several
-  batches changed, readers take the latest version;
-* id-block partitions: a table partitioned by a block of its key is rewritten
-  only in the blocks a batch touches (dynamic partition overwrite), from
-  inputs that do not depend on the table's previous content.
+Each batch writes its own folder ``batch=<id>`` of a log, replaced as a whole when
+the batch is replayed after a failure. Of groups that several batches changed,
+readers take the latest version, so the work of a batch is proportional to the
+batch, not to the table.
 """
 
 from __future__ import annotations
@@ -17,18 +12,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from blotter.session import path_exists
 
 
-def write_batch(batch: DataFrame, log_path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
+def write_batch(batch: DataFrame, log_path: str, batch_id: int) -> None:
     """Store one batch's rows as ``<log_path>/batch=<batch_id>``, replacing an
-    earlier attempt of the same batch; ``partition_by`` splits the folder
-    further, so readers can prune by those columns across all batches."""
-    writer = batch.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{log_path.rstrip('/')}/batch={int(batch_id)}")
+    earlier attempt of the same batch."""
+    batch.write.mode("overwrite").parquet(f"{log_path.rstrip('/')}/batch={int(batch_id)}")
 
 
 def read_log(spark: SparkSession, log_path: str) -> DataFrame:
@@ -36,7 +28,7 @@ def read_log(spark: SparkSession, log_path: str) -> DataFrame:
     return spark.read.parquet(log_path)
 
 
-def latest_groups(spark: SparkSession, log_path: str, schema: str, keys: Sequence[str]) -> DataFrame:
+def latest_groups(spark: SparkSession, log_path: str, schema: str | StructType, keys: Sequence[str]) -> DataFrame:
     """The current row of each group in a log of changed groups: that of the
     latest batch in which it changed. ``schema`` is that of the rows, which a log
     without any batch can't tell."""
@@ -46,20 +38,3 @@ def latest_groups(spark: SparkSession, log_path: str, schema: str, keys: Sequenc
     values = [name for name in rows.columns if name not in (*keys, "batch")]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("latest"))
     return latest.select(*keys, "latest.*")
-
-
-def replace_partitions(rows: DataFrame, table_path: str, partition_col: str) -> None:
-    """Overwrite exactly the partitions present in ``rows`` with ``rows``.
-
-    The rows are checkpointed first, so a table that is read to compute them
-    is not read while it is being replaced, and each partition is written by
-    one task as one file.
-    """
-    rows = rows.checkpoint(eager=True)
-    (
-        rows.repartition(partition_col)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(table_path)
-    )

@@ -1,5 +1,6 @@
 """Streams survive a stop and restart and end where a batch job ends."""
 
+import datetime
 import math
 
 from pyspark.sql import functions as F
@@ -7,9 +8,9 @@ from pyspark.sql import functions as F
 from blotter.operators import clean, corrections
 from blotter.plans import stream_jobs
 from blotter.plans.inputs import raw_reports
-from blotter.schema import INCIDENT_REPORTS
+from blotter.schema import INCIDENT_REPORTS, REPORT_CORRECTIONS
 from blotter.sources import tables
-from blotter.streaming import sinks
+from blotter.streaming import jobs, sinks
 from blotter.streaming.feed import read_feed, stage_feed
 
 
@@ -49,6 +50,24 @@ def test_corrections_stream_equals_batch(spark, sf0001):
     assert _rows(got) == _rows(want.select(*got.columns))
 
 
+def _table(spark, schema, rows):
+    return spark.createDataFrame([tuple(row.get(f.name) for f in schema.fields) for row in rows], schema)
+
+
+def test_a_batch_stores_only_the_incidents_it_touches(spark, scratch):
+    # Made up for the test: 40 incidents of one id block, an update and a delete.
+    day = datetime.datetime(2024, 5, 1)
+    reports = _table(spark, INCIDENT_REPORTS, [{"incident_id": i, "category": "THEFT", "ingested_at": day} for i in range(40)])
+    changes = [{"correction_id": i, "incident_id": i, "op": op, "category": "ARSON", "changed_at": day, "received_at": day} for i, op in ((1, "update"), (2, "delete"))]
+    feed = stage_feed(_table(spark, REPORT_CORRECTIONS, changes), "received_at", f"{scratch}/feed")
+    base, changed = f"{scratch}/base", f"{scratch}/changes"
+    jobs.store_incident_table(reports, base, 1000)
+    jobs.corrections_upsert_stream(spark, feed, base, f"{scratch}/net", changed, f"{scratch}/checkpoint", 1000)
+    assert spark.read.parquet(changed).count() == 2
+    found = {r.incident_id: r.category for r in jobs.current_incidents(spark, base, changed).collect()}
+    assert found == {i: "ARSON" if i == 1 else "THEFT" for i in range(40) if i != 2}
+
+
 def test_latest_version_of_each_group_counts(spark, scratch):
     # Made up for the test: changed groups per batch, with a null key.
     schema = "k string, n bigint"
