@@ -28,6 +28,8 @@ from blotter.session import input_fingerprint, path_exists, shared_root, write_o
 
 #: Training rows per partition, and the most partitions to deal them out to.
 ROWS_PER_PARTITION, MOST_PARTITIONS = 20_000, 10_000
+#: Training rows that stand for all equal ones, at most.
+MOST_COPIES = 4
 
 
 def risk_pipeline(params: ForestParams = ForestParams()) -> Pipeline:
@@ -41,6 +43,7 @@ def risk_pipeline(params: ForestParams = ForestParams()) -> Pipeline:
     forest = RandomForestClassifier(
         labelCol=params.label,
         featuresCol="features",
+        weightCol="weight",
         numTrees=params.num_trees,
         maxDepth=params.max_depth,
         seed=params.seed,
@@ -52,21 +55,31 @@ def risk_pipeline(params: ForestParams = ForestParams()) -> Pipeline:
 
 
 def model_input(features: DataFrame, params: ForestParams = ForestParams()) -> DataFrame:
-    """The columns the model reads, cast to double, checkpointed.
+    """The columns the model reads, cast to double, and a weight, checkpointed.
+
+    Hours, weekdays, months, districts and areas take few values, so the more
+    incidents there are, the more of them have equal features. Those become at most
+    ``MOST_COPIES`` rows that share their number as weight: enough for each
+    tree to draw its own mix, while the forest's passes follow the variety of
+    incidents, not their number.
 
     The forest draws its samples by partition and row position. Rows are
     therefore dealt out by their values, into as many partitions as their
     number asks for, and sorted there: equal rows give the same forest however
     they were stored and however many cores there are.
     """
-    cols = [F.col(c).cast("double").alias(c) for c in params.features]
-    narrow = features.select(*cols, F.col(params.label).cast("double").alias(params.label))
-    partitions = min(max(1, features.count() // ROWS_PER_PARTITION), MOST_PARTITIONS)
-    return materialize(narrow.repartition(partitions, *narrow.columns).sortWithinPartitions(*narrow.columns))
+    cols = [F.col(c).cast("double").alias(c) for c in (*params.features, params.label)]
+    names = [*params.features, params.label]
+    groups = materialize(features.select(*cols).groupBy(*names).agg(F.count(F.lit(1)).alias("n")))
+    copies = F.least("n", F.lit(MOST_COPIES))
+    rows = groups.agg(F.sum(copies)).first()[0] or 0
+    partitions = min(max(1, rows // ROWS_PER_PARTITION), MOST_PARTITIONS)
+    weighted = groups.select(*names, (F.col("n") / copies).alias("weight"), F.explode(F.sequence(F.lit(1), copies.cast("int"))).alias("copy"))
+    return materialize(weighted.drop("copy").repartition(partitions, *names).sortWithinPartitions(*names))
 
 
 def fit_risk_model(features: DataFrame, params: ForestParams = ForestParams()) -> PipelineModel:
-    """Fit the pipeline on every feature row (repeats included)."""
+    """Fit the pipeline on every feature row (repeats included, by weight)."""
     return risk_pipeline(params).fit(model_input(features, params))
 
 

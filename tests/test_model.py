@@ -66,3 +66,10 @@ def test_evaluation_split_and_accuracy(spark, feats):
     n = feats.count()
     assert rows["train"].row_count + rows["test"].row_count == n
     assert rows["train"].accuracy >= 0.95 and rows["test"].accuracy >= 0.9
+
+
+def test_equal_rows_train_by_weight(spark):
+    rows = [(*[float(k)] * len(PARAMS.features), k % 2) for k in range(3) for _ in range((100, 3, 1)[k])]
+    features = spark.createDataFrame(rows, [*PARAMS.features, PARAMS.label])
+    found = risk_model.model_input(features, PARAMS).groupBy("hour").agg(F.count("*").alias("n"), F.sum("weight").alias("w")).collect()
+    assert {r.hour: (r.n, r.w) for r in found} == {0.0: (4, 100.0), 1.0: (3, 3.0), 2.0: (1, 1.0)}
