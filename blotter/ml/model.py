@@ -22,7 +22,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 from blotter.config import ForestParams
 from blotter.functions.hashing import uniform01
 from blotter.functions.risk import final_risk_score, positive_probability
-from blotter.operators.common import materialize
+from blotter.operators.common import broadcast_if_small, materialize
 from blotter.session import input_fingerprint, path_exists, shared_root, write_once
 
 
@@ -121,9 +121,14 @@ def feature_importances(
 def score(model: PipelineModel | None, features: DataFrame, params: ForestParams = ForestParams()) -> DataFrame:
     """Add probability (of label 1; 0.0 for a model that saw only label 0, or
     without one), prediction (probability above 0.5) and risk_score =
-    probability x raw score."""
+    probability x raw score.
+
+    Each combination of inputs goes through the trees once, however many rows
+    have it; rows that lack an input are left out."""
     if model:
-        scored = model.transform(features).withColumn("_p", positive_probability("probability"))
+        inputs = list(params.features)
+        kinds = model.transform(features.select(*inputs).distinct()).select(*inputs, positive_probability("probability").alias("_p"))
+        scored = features.join(broadcast_if_small(materialize(kinds)), inputs)
     else:
         scored = features.withColumn("_p", F.lit(0.0))
     return scored.select(

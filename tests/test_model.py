@@ -1,6 +1,7 @@
 """Invariants of the fitted forest and its scores (sf0.001 tables)."""
 
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from blotter.config import ForestParams
@@ -73,3 +74,21 @@ def test_equal_rows_train_by_weight(spark):
     features = spark.createDataFrame(rows, [*PARAMS.features, PARAMS.label])
     found = risk_model.model_input(features, PARAMS).groupBy("hour").agg(F.count("*").alias("n"), F.sum("weight").alias("w")).collect()
     assert {r.hour: (r.n, r.w) for r in found} == {0.0: (4, 100.0), 1.0: (3, 3.0), 2.0: (1, 1.0)}
+
+
+class CountingModel:
+    """Gives every row the same probability and counts the rows it was given."""
+
+    def transform(self, df):
+        self.rows = df.count()
+        return df.withColumn("probability", array_to_vector(F.array(F.lit(0.25), F.lit(0.75))))
+
+
+def test_equal_inputs_are_scored_once(spark):
+    rows = [(i, *[float(i % 2)] * len(PARAMS.features), 0.5) for i in range(20)]
+    features = spark.createDataFrame(rows, ["incident_id", *PARAMS.features, "risk_score_raw"])
+    model = CountingModel()
+    scored = risk_model.score(model, features.union(features.limit(1)), PARAMS)
+    assert model.rows == 2
+    assert scored.count() == 21 and scored.columns[: len(features.columns)] == features.columns
+    assert {tuple(r) for r in scored.select("probability", "prediction", "risk_score").collect()} == {(0.75, 1, 0.375)}
