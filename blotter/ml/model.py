@@ -151,7 +151,8 @@ def evaluate(
     """Accuracy and ROC AUC on training and held-out rows.
 
     Rows are split by a seeded hash of incident_id, so every copy of an
-    incident falls on the same side. AUC is null on a side with one label.
+    incident falls on the same side. AUC is null on a side with one label. Rows
+    of equal label and probability are counted first, and measured by their number.
     """
     keyed = features.withColumn("_u", uniform01(params.seed + 1, "incident_id"))
     train = keyed.where(F.col("_u") >= F.lit(holdout)).drop("_u")
@@ -159,18 +160,19 @@ def evaluate(
     model = None if train.isEmpty() else fit_risk_model(train, params)
     rows = []
     for name, part in (("train", train), ("test", test)):
-        scored = materialize(score(model, part, params).select(params.label, "probability", "prediction"))
+        scored = materialize(score(model, part, params).groupBy(params.label, "probability", "prediction").agg(F.count(F.lit(1)).alias("n")))
+        right = F.when(F.col("prediction") == F.col(params.label), F.col("n")).otherwise(F.lit(0))
         stats = scored.agg(
-            F.count(F.lit(1)).alias("n"),
-            F.avg((F.col("prediction") == F.col(params.label)).cast("double")).alias("acc"),
+            F.coalesce(F.sum("n"), F.lit(0)).alias("n"),
+            (F.sum(right) / F.sum("n")).alias("acc"),
             F.count_distinct(params.label).alias("labels"),
         ).collect()[0]
         auc = None
         if stats["labels"] == 2:
             evaluator = BinaryClassificationEvaluator(
-                rawPredictionCol="probability", labelCol=params.label, metricName="areaUnderROC"
+                rawPredictionCol="probability", labelCol=params.label, weightCol="n", metricName="areaUnderROC"
             )
-            auc = float(evaluator.evaluate(scored.withColumn(params.label, F.col(params.label).cast("double"))))
+            auc = float(evaluator.evaluate(scored.withColumns({c: F.col(c).cast("double") for c in (params.label, "n")})))
         rows.append((name, int(stats["n"]), None if stats["acc"] is None else float(stats["acc"]), auc))
     schema = StructType(
         [

@@ -100,3 +100,12 @@ def test_equal_inputs_are_scored_once(spark):
     assert model.rows == 2
     assert scored.count() == 21 and scored.columns[: len(features.columns)] == features.columns
     assert {tuple(r) for r in scored.select("probability", "prediction", "risk_score").collect()} == {(0.75, 1, 0.375)}
+
+
+def test_evaluation_weighs_equal_scores_by_their_number(spark):
+    params = ForestParams(num_trees=3, max_depth=1, seed=3)
+    rows = [(i, *[float(i % 10 > 6)] * len(PARAMS.features), int(i % 10 > 4), 0.5) for i in range(400)]
+    features = spark.createDataFrame(rows, ["incident_id", *PARAMS.features, PARAMS.label, "risk_score_raw"])
+    for row in risk_model.evaluate(spark, features, 0.5, params).collect():
+        assert 0.7 < row.accuracy < 0.9 and 0.7 < row.auc < 0.9
+    assert sum(r.row_count for r in risk_model.evaluate(spark, features, 0.5, params).collect()) == 400
