@@ -123,9 +123,10 @@ def dashboard_report(selected: DataFrame, bins: int = 50, top: int = 20) -> Data
 
     Sections ``category``, ``district`` and ``histogram`` have a row per group,
     ``kpis`` one for all (mean and largest risk rounded), ``top`` the riskiest
-    incidents. Columns a section doesn't use are null. The predictions are
-    grouped once, by all keys together; each section sums up those groups.
+    incidents. Columns a section doesn't use are null. The predictions are read
+    once and grouped once, by all keys together; each section sums up those groups.
     """
+    selected = materialize(selected.select("category", "district", "incident_id", "risk_score"))
     b = F.least(F.floor(F.col("risk_score") * F.lit(float(bins))), F.lit(bins - 1)).cast("int")
     risk = F.count(F.lit(1)).alias("n"), F.sum("risk_score").alias("risk"), F.max("risk_score").alias("max_risk")
     groups = materialize(selected.groupBy("category", "district", b.alias("bin")).agg(*risk))
