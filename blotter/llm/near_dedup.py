@@ -14,7 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.graph import connected_components
@@ -31,8 +31,8 @@ MOST_BITS_APART = 20
 ORDERS = 4
 #: Likeliest partners that each document is compared with first.
 TRIED = 3
-#: Documents that may be compared pair by pair for sharing one table key or one
-#: shingle; a larger group goes through bounds that rule most pairs out unseen.
+#: Documents that may be compared pair by pair for sharing a table key; a larger
+#: crowd is searched by the edits that its texts have in common.
 CROWD = 100
 SKETCH = "id long, n_shingles long, set_a long, set_b long, bands array<long>, bits_a long, bits_b long"
 
@@ -121,10 +121,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Equal sets are grouped first and compared once. The documents that share a
     table key are then held against one of them, by one of ``ORDERS`` orders of the
     ids, which joins most of those that belong together. What is still apart is
-    compared pair by pair, only between different components; in crowded tables,
-    only pairs that their frequent and rare shingles leave a chance. Null, empty and blank texts have no shingles and
-    link with nothing; a row without an id stays alone and is kept. Other
-    columns are ignored. Rows that repeat an id are grouped by their texts.
+    compared pair by pair, only between different components; in large crowds,
+    only pairs that have enough edits in common. Null, empty and blank texts have
+    no shingles and link with nothing; a row without an id stays alone and is
+    kept. Other columns are ignored. Rows that repeat an id are grouped by their
+    texts.
     """
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sketches = stored(
@@ -164,10 +165,11 @@ def _components(source: DataFrame, sets: DataFrame, least: int, width: int) -> D
     tried = _likeliest(members.where("id <> pivot"), brief, least)
     links = stored(_exact(source, tried, least, width), "links")
     found, apart = _still_apart(members, links)
-    rest = _between(apart.where("not crowded"), "key", brief, least)
-    crowd = stored(apart.where("crowded").select("id", "component").distinct(), "crowd")
-    if not crowd.isEmpty():
-        rest = rest.union(_crowded_pairs(source, apart.where("crowded"), crowd, brief, least, width))
+    crowds = stored(apart.select("crowd", "id", "component").distinct(), "crowds")
+    large = stored(crowds.groupBy("crowd").agg(F.count("*").alias("n")).where(F.col("n") > CROWD).select("crowd"), "large-crowds")
+    rest = _between(apart.join(broadcast_up_to(large), "crowd", "left_anti"), ["key"], brief, least)
+    if not large.isEmpty():
+        rest = rest.union(_crowded_pairs(source, crowds.join(broadcast_up_to(large), "crowd"), brief, least, width))
     rest = _alike(rest.distinct(), brief, least).select("id", "other").join(tried, ["id", "other"], "left_anti")
     rest = stored(rest, "pairs")
     if rest.isEmpty():
@@ -194,57 +196,66 @@ def _likeliest(pairs: DataFrame, brief: DataFrame, least: int) -> DataFrame:
 
 def _still_apart(members: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The components of the links, and the members of the keys that still hold
-    more than one, with a mark where they are more than ``CROWD``. Of keys with
-    the same members, one is enough."""
+    more than one. Of keys with the same members, one is enough. Keys in which
+    the same component has most members are one ``crowd``, named after it."""
     found = connected_components(links).withColumnRenamed("vertex", "id")
     placed = members.select("key", "id").join(found, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
-    span = placed.groupBy("key").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("members")
+    parts = placed.groupBy("key", "component").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("members"))
+    span = parts.groupBy("key").agg(
+        F.count("*").alias("parts"), F.sum("n").alias("n"), F.bit_xor("members").alias("members"), F.max_by("component", F.struct("n", "component")).alias("crowd")
     )
-    open_keys = span.where("low < high").groupBy("members", "n", "low", "high").agg(F.min("key").alias("key"))
-    open_keys = open_keys.select("key", (F.col("n") > CROWD).alias("crowded"))
-    return found, stored(placed.join(open_keys, "key"), "open-members")
+    open_keys = span.where("parts > 1").groupBy("members", "n", "parts", "crowd").agg(F.min("key").alias("key"))
+    return found, stored(placed.join(open_keys.select("key", "crowd"), "key"), "open-members")
 
 
-def _between(members: DataFrame, shared: str, brief: DataFrame, least: int, condition: str = "true") -> DataFrame:
-    """Pairs of members of different components that share a value, unless their
+def _between(members: DataFrame, shared: list[str], brief: DataFrame, least: int, condition: str = "true") -> DataFrame:
+    """Pairs of members of different components that share some values, unless their
     set sizes or hash bits rule a link out, which the join itself tests."""
     known = members.join(brief.withColumnRenamed("n_shingles", "whole"), "id")
+    same = " and ".join(f"x.{c} = y.{c}" for c in shared)
     near = f"100 * least(x.whole, y.whole) >= {least} * greatest(x.whole, y.whole)"
     alike = f"bit_count(x.bits_a ^ y.bits_a) + bit_count(x.bits_b ^ y.bits_b) <= {MOST_BITS_APART}"
-    pairs = known.alias("x").join(known.alias("y"), F.expr(f"x.{shared} = y.{shared} and x.component < y.component and {near} and {alike} and {condition}"))
+    pairs = known.alias("x").join(known.alias("y"), F.expr(f"{same} and x.component < y.component and {near} and {alike} and {condition}"))
     return pairs.select(F.greatest("x.id", "y.id").alias("id"), F.least("x.id", "y.id").alias("other"))
 
 
-def _crowded_pairs(source: DataFrame, members: DataFrame, crowd: DataFrame, brief: DataFrame, least: int, width: int) -> DataFrame:
-    """Pairs from crowded table keys, without those that can't link.
+def _crowded_pairs(source: DataFrame, members: DataFrame, brief: DataFrame, least: int, width: int) -> DataFrame:
+    """Pairs of a crowd's members that may link, without comparing all of them.
 
-    A shingle is frequent if more than ``CROWD`` documents of the crowd hold it.
-    Two documents either share a rare shingle, or have in common at most the
-    frequent shingles of the one with fewer. So the pairs that share a rare one
-    are taken from an index of those that different components hold, and the others only if their frequent shingles
-    alone could reach the similarity asked for. No link is lost.
+    Each text is described by its edits: the shingles in which it differs from
+    the crowd's base, those that more than half of the members hold. Two texts
+    differ in the edits that only one of them has, and link if these are few
+    for their sizes. A text's ``excess`` is the number of its edits above its
+    share of that bound, so two texts link for certain if their excesses add up to
+    zero or less; each such text also links with the one of least excess. All
+    others must have half of the sum in common. Their edits are put in one
+    order, rare ones first, and the first one in common has to leave enough
+    edits behind it in both texts. No link is lost.
     """
-    sets = _sets_of(source, crowd.withColumnRenamed("component", "other"), width).withColumnRenamed("other", "component")
-    sets = sets.withColumn("text_no", F.monotonically_increasing_id())
-    held = stored(sets.select("id", "component", "text_no", F.explode("shingles").alias("shingle")), "crowd-shingles")
-    spread = held.groupBy("shingle").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
-    spread = stored(spread.where("n > 1"), "shingle-spread")
-    rare = stored(held.join(broadcast_up_to(spread.where(F.col("n") > CROWD).select("shingle")), "shingle", "left_anti"), "rare-shingles")
-    shared = rare.join(broadcast_up_to(spread.where((F.col("n") <= CROWD) & (F.col("low") < F.col("high"))).select("shingle")), "shingle", "left_semi")
-
-    texts = held.groupBy("text_no").agg(F.min("id").alias("id"), F.count("*").alias("size"))
-    texts = texts.join(rare.groupBy("text_no").agg(F.count("*").alias("rare")), "text_no", "left")
-    common = F.col("size") - F.coalesce("rare", F.lit(0))
-    sizes = stored(texts.groupBy("id").agg(F.max(common).alias("common"), F.min("size").alias("n_shingles")), "crowd-sizes")
-    able = members.join(broadcast_up_to(sizes.where(100 * F.col("common") >= least * F.col("n_shingles"))), "id")
-    smallest = able.groupBy("key").agg(F.min("n_shingles").alias("smallest"))
-    able = able.join(smallest, "key").where((100 + least) * F.col("common") >= least * (F.col("n_shingles") + F.col("smallest")))
-    able = stored(able.select("key", "id", "component", "common", "n_shingles"), "able-members")
-    span = able.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    able = able.join(span.where("low < high").select("key"), "key")
-    reach = f"{100 + least} * least(x.common, y.common) >= {least} * (x.n_shingles + y.n_shingles)"
-    return _between(shared, "shingle", brief, least).union(_between(able, "key", brief, least, reach))
+    wanted = stored(members.select("id").distinct().withColumn("other", F.col("id")), "crowd")
+    sets = stored(_sets_of(source, wanted, width).drop("other"), "crowd-sets")
+    texts = members.join(sets, "id")
+    counted = texts.select("crowd", F.explode("shingles").alias("shingle")).groupBy("crowd", "shingle").agg(F.count("*").alias("n"))
+    half = texts.groupBy("crowd").agg((F.count("*") / 2).alias("half"))
+    base = counted.join(half, "crowd").where("n > half").groupBy("crowd").agg(F.collect_list("shingle").alias("base"))
+    edits = texts.join(stored(base, "crowd-bases"), "crowd", "left")
+    edits = edits.withColumn("base", F.coalesce("base", F.array().cast("array<long>")))
+    edits = edits.withColumn("edits", F.concat(F.array_except("shingles", "base"), F.array_except("base", "shingles")))
+    excess = (100 + least) * F.size("edits") - (100 - least) * F.size("shingles")
+    edits = edits.select("crowd", "id", "component", excess.alias("excess"), "edits", F.monotonically_increasing_id().alias("text_no"))
+    edits = stored(edits, "crowd-edits")
+
+    centre = edits.groupBy("crowd").agg(F.min(F.struct("excess", "id", "component")).alias("centre"))
+    edits = edits.join(stored(centre, "crowd-centres"), "crowd").withColumn("central", F.col("excess") + F.col("centre.excess") <= 0)
+    certain = edits.where("central and component <> centre.component")
+    certain = certain.select(F.greatest("id", "centre.id").alias("id"), F.least("id", "centre.id").alias("other"))
+
+    held = edits.select("crowd", "id", "component", "excess", "central", "text_no", F.explode("edits").alias("edit"))
+    spread = held.groupBy("crowd", "edit").agg(F.count("*").alias("n")).where("n > 1")
+    order = Window.partitionBy("text_no").orderBy(F.desc("n"), "edit")
+    held = held.join(spread, ["crowd", "edit"]).withColumn("behind", F.row_number().over(order)).drop("n", "text_no")
+    enough = f"not (x.central and y.central) and {2 * (100 + least)} * least(x.behind, y.behind) >= x.excess + y.excess"
+    return certain.union(_between(stored(held, "crowd-index"), ["crowd", "edit"], brief, least, enough))
 
 
 def _alike(pairs: DataFrame, brief: DataFrame, least: int) -> DataFrame:

@@ -56,6 +56,28 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch, crowd):
     assert all(r.kept == (r.id == r.component_id) for r in found.values())
 
 
+def test_a_large_group_of_edited_copies_needs_few_comparisons(spark, monkeypatch):
+    base, random = prose(1, 150), np.random.default_rng(5)
+    texts = []
+    for k in range(400):
+        changed = list(base)
+        for place in random.choice(150, k % 13, replace=False):
+            changed[place] = f"new{random.integers(3000)}"
+        texts.append(" ".join(changed))
+    sets = [{tuple(words[i : i + 5]) for i in range(len(words) - 4)} for words in map(str.split, texts)]
+    links = [(a, b) for b in range(400) for a in range(b) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    component = list(range(400))
+    while (lower := [min(component[a], component[b]) for a, b in links]) != [component[b] for _, b in links] or lower != [component[a] for a, _ in links]:
+        for (a, b), low in zip(links, lower):
+            component[a], component[b] = min(component[a], low), min(component[b], low)
+    compared, exact = [], near_dedup._exact
+    monkeypatch.setattr(near_dedup, "_exact", lambda source, pairs, *rest: compared.append(pairs.count()) or exact(source, pairs, *rest))
+    found = {r.id: r.component_id for r in near_dedup.near_duplicates(documents(spark, texts), width=5).collect()}
+    assert [found[i] for i in range(400)] == component
+    assert len(set(component)) > 50
+    assert sum(compared) < 10 * len(texts)
+
+
 def test_pipeline_keeps_documents_with_scattered_edits(spark):
     base = prose(1, 200)
     texts = [" ".join(base)]
