@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.graph import connected_components
-from blotter.llm.storage import broadcast_up_to, stored
+from blotter.llm.storage import broadcast_up_to, stored, stored_in_batches
 from blotter.llm.text import MIX, flat_lists, list_array, mix, pair_hash, word_hashes
 
 #: Bands in each of the two collections, and hash functions in a band.
@@ -128,7 +128,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts.
     """
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sketches = stored(
+    sketches = stored_in_batches(
         source.select("id", word_hashes(F.col("text")).alias("hashes")).mapInArrow(partial(_sketches, width=width), SKETCH), "sketches"
     )
     sets = stored(
@@ -233,7 +233,7 @@ def _crowded_pairs(source: DataFrame, members: DataFrame, brief: DataFrame, leas
     edits behind it in both texts. No link is lost.
     """
     wanted = stored(members.select("id").distinct().withColumn("other", F.col("id")), "crowd")
-    sets = stored(_sets_of(source, wanted, width).drop("other"), "crowd-sets")
+    sets = stored_in_batches(_sets_of(source, wanted, width).drop("other"), "crowd-sets")
     texts = members.join(sets, "id")
     counted = texts.select("crowd", F.explode("shingles").alias("shingle")).groupBy("crowd", "shingle").agg(F.count("*").alias("n"))
     half = texts.groupBy("crowd").agg((F.count("*") / 2).alias("half"))
@@ -283,7 +283,7 @@ def _exact(source: DataFrame, pairs: DataFrame, least: int, width: int) -> DataF
     """The pairs that link by their full shingle sets, as ``a, b``. Each text is
     cut into shingles once, however many pairs it is in."""
     wanted = pairs.select(F.explode(F.array("id", "other")).alias("id")).distinct().withColumn("other", F.col("id"))
-    sets = stored(_sets_of(source, stored(wanted, "compared"), width).drop("other"), "compared-sets")
+    sets = stored_in_batches(_sets_of(source, stored(wanted, "compared"), width).drop("other"), "compared-sets")
     others = sets.select(F.col("id").alias("other"), F.col("shingles").alias("shingles2"))
     both = sets.join(broadcast_up_to(pairs), "id").join(others, "other")
     common = F.size(F.array_intersect("shingles", "shingles2"))

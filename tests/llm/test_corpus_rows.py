@@ -78,6 +78,21 @@ def test_a_large_group_of_edited_copies_needs_few_comparisons(spark, monkeypatch
     assert sum(compared) < 10 * len(texts)
 
 
+def test_near_duplicates_hand_few_texts_to_python_at_once(spark, monkeypatch):
+    sketches, setting = near_dedup._sketches, "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+    def few(batches, width):
+        for batch in batches:
+            assert batch.num_rows <= 1000
+            yield from sketches(iter([batch]), width)
+
+    monkeypatch.setattr(near_dedup, "_sketches", few)
+    before = spark.conf.get(setting)
+    docs = spark.range(3000, numPartitions=1).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text"))
+    assert near_dedup.near_duplicates(docs).where("kept").count() == 3000
+    assert spark.conf.get(setting) == before
+
+
 def test_pipeline_keeps_documents_with_scattered_edits(spark):
     base = prose(1, 200)
     texts = [" ".join(base)]
