@@ -14,7 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.graph import connected_components
@@ -165,7 +165,7 @@ def _components(source: DataFrame, sets: DataFrame, least: int, width: int) -> D
     tried = _likeliest(members.where("id <> pivot"), brief, least)
     links = stored(_exact(source, tried, least, width), "links")
     found, apart = _still_apart(members, links)
-    crowds = stored(apart.select("crowd", "id", "component").distinct(), "crowds")
+    crowds = stored(apart.groupBy("crowd", "id", "component").agg(F.count("*").alias("keys")), "crowds")
     large = stored(crowds.groupBy("crowd").agg(F.count("*").alias("n")).where(F.col("n") > CROWD).select("crowd"), "large-crowds")
     rest = _between(apart.join(broadcast_up_to(large), "crowd", "left_anti"), ["key"], brief, least)
     if not large.isEmpty():
@@ -223,25 +223,30 @@ def _crowded_pairs(source: DataFrame, members: DataFrame, brief: DataFrame, leas
     """Pairs of a crowd's members that may link, without comparing all of them.
 
     Each text is described by its edits: the shingles in which it differs from
-    the crowd's base, those that more than half of the members hold. Two texts
-    differ in the edits that only one of them has, and link if these are few
-    for their sizes. A text's ``excess`` is the number of its edits above its
-    share of that bound, so two texts link for certain if their excesses add up to
-    zero or less; each such text also links with the one of least excess. All
-    others must have half of the sum in common. Their edits are put in one
+    the crowd's base, those that most members hold. To find the base, all texts
+    are held against the one that shares most table keys, and only differences
+    are counted; those that most texts have are the base's own. Two texts differ
+    in the edits that only one of them has, and link if these are few for their
+    sizes. A text's ``excess`` is the number of its edits above its share of that
+    bound, so two texts link for certain if their excesses add up to zero or
+    less; each such text also links with the one of least excess. All others
+    must have half of the sum in common. Their edits are put in one
     order, rare ones first, and the first one in common has to leave enough
     edits behind it in both texts. No link is lost.
     """
     wanted = stored(members.select("id").distinct().withColumn("other", F.col("id")), "crowd")
     sets = stored_in_batches(_sets_of(source, wanted, width).drop("other"), "crowd-sets")
-    texts = members.join(sets, "id")
-    counted = texts.select("crowd", F.explode("shingles").alias("shingle")).groupBy("crowd", "shingle").agg(F.count("*").alias("n"))
-    half = texts.groupBy("crowd").agg((F.count("*") / 2).alias("half"))
-    base = counted.join(half, "crowd").where("n > half").groupBy("crowd").agg(F.collect_list("shingle").alias("base"))
-    edits = texts.join(stored(base, "crowd-bases"), "crowd", "left")
-    edits = edits.withColumn("base", F.coalesce("base", F.array().cast("array<long>")))
-    edits = edits.withColumn("edits", F.concat(F.array_except("shingles", "base"), F.array_except("base", "shingles")))
-    excess = (100 + least) * F.size("edits") - (100 - least) * F.size("shingles")
+    model = members.groupBy("crowd").agg(F.max_by("id", F.struct("keys", F.negative("id"))).alias("id"), (F.count("*") / 2).alias("half"))
+    model = model.join(sets, "id").groupBy("crowd", "half").agg(F.first("shingles").alias("model"))
+    model = stored(model, "crowd-models")
+    texts = members.join(sets, "id").join(model, "crowd")
+    texts = texts.select("crowd", "id", "component", "half", F.size("shingles").alias("whole"), _differences("shingles", "model").alias("edits"))
+    texts = stored(texts, "crowd-differences")
+    counted = texts.select("crowd", "half", F.explode("edits").alias("edit")).groupBy("crowd", "half", "edit").agg(F.count("*").alias("n"))
+    usual = stored(counted.where("n > half").groupBy("crowd").agg(F.collect_list("edit").alias("usual")), "crowd-bases")
+    edits = texts.join(usual, "crowd", "left").withColumn("usual", F.coalesce("usual", F.array().cast("array<long>")))
+    edits = edits.withColumn("edits", _differences("edits", "usual"))
+    excess = (100 + least) * F.size("edits") - (100 - least) * F.col("whole")
     edits = edits.select("crowd", "id", "component", excess.alias("excess"), "edits", F.monotonically_increasing_id().alias("text_no"))
     edits = stored(edits, "crowd-edits")
 
@@ -258,6 +263,11 @@ def _crowded_pairs(source: DataFrame, members: DataFrame, brief: DataFrame, leas
     return certain.union(_between(stored(held, "crowd-index"), ["crowd", "edit"], brief, least, enough))
 
 
+def _differences(one: str, other: str) -> Column:
+    """The values that only one of two array columns holds."""
+    return F.concat(F.array_except(one, other), F.array_except(other, one))
+
+
 def _alike(pairs: DataFrame, brief: DataFrame, least: int) -> DataFrame:
     """Drop the pairs whose set sizes or hash bits rule a link out."""
     other = brief.select(*(F.col(c).alias("other" if c == "id" else f"{c}2") for c in brief.columns))

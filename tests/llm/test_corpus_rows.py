@@ -78,6 +78,30 @@ def test_a_large_group_of_edited_copies_needs_few_comparisons(spark, monkeypatch
     assert sum(compared) < 10 * len(texts)
 
 
+def test_a_large_group_of_edited_copies_is_listed_by_its_differences(spark, monkeypatch):
+    """What is counted follows the edits of the texts, and grows in step with them."""
+    base, random = prose(1, 150), np.random.default_rng(5)
+    listed, stored = {}, near_dedup.stored
+
+    def spy(df, name):
+        out = stored(df, name)
+        if name == "crowd-differences":
+            listed[len(texts)] = out.agg(F.sum(F.size("edits"))).first()[0]
+        return out
+
+    monkeypatch.setattr(near_dedup, "stored", spy)
+    for count in (200, 400):
+        texts = []
+        for k in range(count):
+            changed = list(base)
+            for place in random.choice(150, k % 13, replace=False):
+                changed[place] = f"new{random.integers(3000)}"
+            texts.append(" ".join(changed))
+        near_dedup.near_duplicates(documents(spark, texts), width=5)
+    assert listed[400] < 400 * 146 / 2
+    assert listed[400] < 2.5 * listed[200]
+
+
 def test_near_duplicates_hand_few_texts_to_python_at_once(spark, monkeypatch):
     sketches, setting = near_dedup._sketches, "spark.sql.execution.arrow.maxRecordsPerBatch"
 
