@@ -9,6 +9,7 @@ then looked up by joining states.
 
 Most word groups are rare, and a phrase is rare if any part of it is. So a filter is
 filled first, one phrase length after the other, and only what passes it gets arcs.
+Few of its bits are set, so it travels compressed between the tasks and the driver.
 """
 
 from __future__ import annotations
@@ -135,10 +136,10 @@ def _frequent(rows: DataFrame, least: int, bits: int, length: int, known: np.nda
     ``known`` is the filter of shorter ones. Of a state only the 32 bits after
     those of its range are kept, and its count only up to ``least``.
     """
-    small = np.min_scalar_type(least)
+    small, shorter = np.min_scalar_type(least), _packed(known)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        held, size, passing = [], 0, _unpacked(shorter)
 
         def sent() -> pa.RecordBatch:
             keys, _, counts = _summed(np.concatenate([k for k, _ in held]), np.concatenate([n for _, n in held]))
@@ -152,7 +153,7 @@ def _frequent(rows: DataFrame, least: int, bits: int, length: int, known: np.nda
                 if length == 2:
                     states = np.concatenate([words, pair_hash(words[:-1], words[1:])[followed[:-1]]])
                 else:
-                    states = _phrases(words, followed, known, length)[-1][1]
+                    states = _phrases(words, followed, passing, length)[-1][1]
                 held.append(np.unique(states, return_counts=True))
                 size += len(held[-1][0])
                 if size > 2 * HELD:
@@ -168,17 +169,25 @@ def _frequent(rows: DataFrame, least: int, bits: int, length: int, known: np.nda
         states = (np.uint64(parts["range"][0].as_py()) << np.uint64(64 - bits)) | (keys[counts >= least].astype(np.uint64) << np.uint64(32 - bits))
         marks = np.zeros(segment, np.uint8)
         marks[(states >> np.uint64(64 - FILTER_BITS)) % np.uint64(segment)] = 1
-        return pa.table({"range": parts["range"][:1], "marks": pa.array([np.packbits(marks, bitorder="little").tobytes()], pa.binary())})
+        return pa.table({"range": parts["range"][:1], "marks": pa.array([_packed(np.packbits(marks, bitorder="little"))], pa.binary())})
 
     counted = rows.mapInArrow(count, "range long, keys binary, counts binary")
     marked = counted.groupBy("range").applyInArrow(mark, "range long, marks binary").toArrow()
     found = np.zeros(1 << FILTER_BITS - 3, np.uint8)
     for number, marks in zip(marked["range"].to_pylist(), marked["marks"]):
         start = (number << FILTER_BITS >> bits) // 8
-        found[start : start + segment // 8] |= np.frombuffer(marks.as_buffer(), np.uint8)
+        found[start : start + segment // 8] |= _unpacked(marks.as_buffer(), segment // 8)
     return found
 
 
+def _packed(marks: np.ndarray) -> bytes:
+    return pa.compress(marks, codec="zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes | pa.Buffer, size: int = 1 << FILTER_BITS - 3) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed, size, codec="zstd"), np.uint8)
+
+
 def _passes(frequent: np.ndarray, keys: np.ndarray) -> np.ndarray:
     places = keys >> np.uint64(64 - FILTER_BITS)
     return (frequent[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
@@ -221,10 +230,11 @@ def _arcs(words: np.ndarray, followed: np.ndarray, frequent: np.ndarray, longest
 
 def _automata(frequent: np.ndarray, longest: int, bits: int) -> Callable:
     """Build the automata of a task, one for each group and range."""
+    packed = _packed(frequent)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, list] = {}
-        size = 0
+        size, passing = 0, _unpacked(packed)
 
         def sent() -> Iterator[pa.RecordBatch]:
             for lang, parts in held.items():
@@ -237,7 +247,7 @@ def _automata(frequent: np.ndarray, longest: int, bits: int) -> Callable:
         for batch in batches:
             for lang, data in _pieces(batch):
                 words, _, _, followed = _words(data)
-                part = _merged([_arcs(words, followed, frequent, longest)])
+                part = _merged([_arcs(words, followed, passing, longest)])
                 held.setdefault(lang, []).append(part)
                 size += len(part[0])
                 if size > HELD:

@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
 from blotter.llm import phrases
 
@@ -71,3 +72,16 @@ def test_phrases_match_plain_counts(spark, monkeypatch, chunk, held, ranged):
 def test_no_text_gives_no_phrases(spark):
     assert phrases.mine_phrases(spark.createDataFrame([], "lang string, text string")).collect() == []
     assert phrases.mine_phrases(spark.createDataFrame([(None, None), ("en", "")], "lang string, text string")).collect() == []
+
+
+def test_the_filter_of_frequent_phrases_travels_small(spark, monkeypatch):
+    table = spark.createDataFrame(made_up(60), "lang string, text string")
+    sizes, run = [], type(table).mapInArrow
+
+    def spy(df, function, *rest):
+        sizes.append(len(cloudpickle.dumps(function)))
+        return run(df, function, *rest)
+
+    monkeypatch.setattr(type(table), "mapInArrow", spy)
+    assert phrases.mine_phrases(table, least=12, most=25).count()
+    assert len(sizes) == 5 and max(sizes) < 1 << 20
